@@ -1,0 +1,74 @@
+"""Compare a Spark result with a DuckDB query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+from mfpulse.sources.schemas import RAW_TABLES
+
+
+def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name in RAW_TABLES:
+        path = os.path.join(data_dir, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).fetchdf()
+
+
+def _norm(value):
+    if value is None or value is pd.NaT:
+        return None
+    if isinstance(value, float) and math.isnan(value):
+        return "NaN"
+    if isinstance(value, pd.Timestamp):
+        return value.to_pydatetime().replace(tzinfo=None)
+    if isinstance(value, dt.datetime):
+        return value.replace(tzinfo=None)
+    if hasattr(value, "item") and not isinstance(value, (list, tuple)):
+        return _norm(value.item())
+    if isinstance(value, (list, tuple)) or (hasattr(value, "tolist") and not isinstance(value, str)):
+        return tuple(_norm(v) for v in list(value))
+    try:
+        if pd.isna(value):
+            return None
+    except (TypeError, ValueError):
+        pass
+    return value
+
+
+def _rows(df: pd.DataFrame) -> list[tuple]:
+    rows = [tuple(_norm(v) for v in row) for row in df.itertuples(index=False, name=None)]
+    return sorted(rows, key=lambda r: tuple((v is None, str(type(v)), str(v)) for v in r))
+
+
+def _close(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        try:
+            return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
+        except (TypeError, ValueError):
+            return a == b
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
+    if isinstance(a, dt.datetime) and isinstance(b, dt.date) and not isinstance(b, dt.datetime):
+        return a.date() == b
+    if isinstance(b, dt.datetime) and isinstance(a, dt.date) and not isinstance(a, dt.datetime):
+        return b.date() == a
+    return a == b
+
+
+def assert_same(spark_df, sql: str, data_dir: str, rel: float = 1e-9, abs_tol: float = 1e-9) -> None:
+    expected = duckdb_frame(sql, data_dir)
+    got = spark_df.toPandas()
+    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
+    g, e = _rows(got), _rows(expected)
+    assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
+    bad = [(x, y) for x, y in zip(g, e) if not _close(x, y, rel, abs_tol)]
+    assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
