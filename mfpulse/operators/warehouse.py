@@ -64,8 +64,14 @@ def fact_nav(filled_nav: DataFrame) -> DataFrame:
 
 
 def fact_transactions(clean_tx: DataFrame) -> DataFrame:
-    """Clean transactions numbered 1..N in arrival order, with a date key."""
-    order = ["received_at", "investor_id", "amfi_code", "transaction_date", "transaction_type", "amount_inr"]
+    """Clean transactions numbered 1..N in arrival order, with a date key.
+
+    The order is arrival time, then investor, fund, date, type and amount;
+    the remaining columns break any further tie so ids are reproducible.
+    """
+    order = ["received_at", "investor_id", "amfi_code", "transaction_date", "transaction_type", "amount_inr",
+             "state", "city", "city_tier", "age_group", "gender", "annual_income_lakh", "payment_mode",
+             "kyc_status"]
     numbered = with_row_numbers(clean_tx, [F.col(c).asc() for c in order], "transaction_id")
     return numbered.select(
         "transaction_id", "investor_id", "amfi_code", date_key(F.col("transaction_date")).alias("date_key"),

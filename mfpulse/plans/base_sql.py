@@ -112,3 +112,18 @@ def with_base(select_sql: str, extra_ctes: str = "") -> str:
     """A full query: the shared CTEs, optional extra CTEs, then the final select."""
     extra = f",\n{extra_ctes.strip()}" if extra_ctes.strip() else ""
     return f"WITH {BASE_CTES.strip()}{extra}\n{select_sql.strip()}\n"
+
+
+def half_up(expr: str, digits: int) -> str:
+    """Round the decimal form of a double, halves away from zero."""
+    return f"CAST(round(CAST({expr} AS DECIMAL(38,12)), {digits}) AS DOUBLE)"
+
+
+def half_even(expr: str, digits: int) -> str:
+    """Round like numpy: scale, round half to even, scale back."""
+    scale = 10 ** digits
+    return f"(round_even(CAST({expr} AS DOUBLE) * {scale}, 0) / {scale})"
+
+
+def date_key_sql(expr: str) -> str:
+    return f"CAST(year({expr}) * 10000 + month({expr}) * 100 + day({expr}) AS INTEGER)"

@@ -12,13 +12,14 @@ import pandas as pd
 from mfpulse.sources.schemas import RAW_TABLES
 
 
-def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
+def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in RAW_TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    return [d[0] for d in cur.description], cur.fetchall()
 
 
 def _norm(value):
@@ -32,6 +33,8 @@ def _norm(value):
         return value.replace(tzinfo=None)
     if hasattr(value, "item") and not isinstance(value, (list, tuple)):
         return _norm(value.item())
+    if isinstance(value, dict):
+        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)) or (hasattr(value, "tolist") and not isinstance(value, str)):
         return tuple(_norm(v) for v in list(value))
     try:
@@ -42,9 +45,9 @@ def _norm(value):
     return value
 
 
-def _rows(df: pd.DataFrame) -> list[tuple]:
-    rows = [tuple(_norm(v) for v in row) for row in df.itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((v is None, str(type(v)), str(v)) for v in r))
+def _rows(rows) -> list[tuple]:
+    rows = [tuple(_norm(v) for v in row) for row in rows]
+    return sorted(rows, key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
 def _close(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
@@ -65,10 +68,9 @@ def _close(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
 
 
 def assert_same(spark_df, sql: str, data_dir: str, rel: float = 1e-9, abs_tol: float = 1e-9) -> None:
-    expected = duckdb_frame(sql, data_dir)
-    got = spark_df.toPandas()
-    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    g, e = _rows(got), _rows(expected)
+    columns, expected = duckdb_rows(sql, data_dir)
+    assert spark_df.columns == columns, (spark_df.columns, columns)
+    g, e = _rows(spark_df.collect()), _rows(expected)
     assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
     bad = [(x, y) for x, y in zip(g, e) if not _close(x, y, rel, abs_tol)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
