@@ -16,6 +16,17 @@ from pyspark.sql import functions as F
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
+# Inputs proven to hold at most this many rows are ordered in a single task.
+SINGLE_TASK_ROWS = 100_000
+
+
+def fits_one_task(df: DataFrame, limit: int = SINGLE_TASK_ROWS) -> bool:
+    """True when ``df`` has at most ``limit`` rows (reads at most limit + 1 rows).
+
+    Meant for already materialized inputs, where the check is cheap.
+    """
+    return df.limit(limit + 1).count() <= limit
+
 
 def _columns(cols) -> list[Column]:
     return [c if isinstance(c, Column) else F.col(c) for c in cols]
@@ -28,13 +39,17 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def with_row_numbers(df: DataFrame, order: Sequence, name: str = "row_number",
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, small: bool = False) -> DataFrame:
     """Add ``name`` = 1..N following ``order``; rows tied on it take any order.
 
     The range exchange is shared by the counting and numbering branches, so
-    both see the same partition contents.
+    both see the same partition contents.  ``small=True`` states that the
+    input is proven to fit one task (see :func:`fits_one_task`), and a plain
+    window is used instead.
     """
     order_cols = _columns(order)
+    if small:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order_cols)).cast("long"))
     ranged = (df.repartitionByRange(_partitions(df, partitions), *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_mf_mid", F.monotonically_increasing_id()))
@@ -49,27 +64,53 @@ def with_row_numbers(df: DataFrame, order: Sequence, name: str = "row_number",
             .drop("_mf_mid", "_mf_part", "_mf_local", "_mf_offset"))
 
 
-def _ranked_values(df: DataFrame, value: str, descending: bool) -> DataFrame:
-    present = df.filter(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))
-    sort = F.col(value).desc() if descending else F.col(value).asc()
-    return with_row_numbers(present.select(value), [sort], "_mf_pos")
+def metric_ranks(df: DataFrame, keys: Sequence[str], metrics: dict[str, tuple[str, bool]],
+                 small: bool = False) -> DataFrame:
+    """Ranks of every row on several metrics in one global numbering pass.
 
-
-def average_rank(df: DataFrame, value: str, name: str, descending: bool = False) -> DataFrame:
-    """Position of ``value`` in sorted order, tied values sharing the mean position.
-
-    NULL and NaN values are left out and get a NULL rank.
+    ``metrics`` maps an output prefix to (column, descending).  The values
+    are stacked into (metric, value) rows and numbered in that order, so each
+    metric is a contiguous run of positions.  For every row and metric the
+    result has ``<prefix>_avg`` (mean position of tied values),
+    ``<prefix>_min`` (lowest position of tied values) and ``<prefix>_n`` (how
+    many values were ranked).  NULL and NaN values are not ranked.
+    ``small=True`` (input proven to fit one task) ranks with windows instead.
     """
-    ties = (_ranked_values(df, value, descending).groupBy(value)
-            .agg(((F.min("_mf_pos") + F.max("_mf_pos")) / 2.0).alias(name)))
-    return df.join(ties, value, "left")
-
-
-def min_rank(df: DataFrame, value: str, name: str, descending: bool = True) -> DataFrame:
-    """1 + the number of values ranked strictly before (ties share the lowest rank)."""
-    ties = (_ranked_values(df, value, descending).groupBy(value)
-            .agg(F.min("_mf_pos").cast("int").alias(name)))
-    return df.join(ties, value, "left")
+    keys = list(keys)
+    if small:
+        return _window_ranks(df, keys, metrics)
+    stacked = F.array(*[F.struct(F.lit(name).alias("_g"),
+                                 (-F.col(col) if desc else F.col(col)).cast("double").alias("_v"))
+                        for name, (col, desc) in metrics.items()])
+    long = (df.select(*keys, F.explode(stacked).alias("_m")).select(*keys, "_m._g", "_m._v")
+            .filter(F.col("_v").isNotNull() & ~F.isnan("_v")))
+    numbered = with_row_numbers(long.select("_g", "_v"), ["_g", "_v"], "_mf_pos")
+    groups = numbered.groupBy("_g").agg(F.min("_mf_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    ties = (numbered.groupBy("_g", "_v").agg(F.min("_mf_pos").alias("_lo"), F.max("_mf_pos").alias("_hi"))
+            .join(groups, "_g")
+            .select("_g", "_v", ((F.col("_lo") + F.col("_hi")) / 2.0 - F.col("_first") + 1).alias("_avg"),
+                    (F.col("_lo") - F.col("_first") + 1).alias("_min"), "_n"))
+    ranked = long.join(ties, ["_g", "_v"])
+    wide = ranked.groupBy(*keys).agg(*[
+        agg for name in metrics for agg in (
+            F.max(F.when(F.col("_g") == name, F.col("_avg"))).alias(f"{name}_avg"),
+            F.max(F.when(F.col("_g") == name, F.col("_min"))).alias(f"{name}_min"),
+            F.max(F.when(F.col("_g") == name, F.col("_n"))).alias(f"{name}_n"))])
+    return df.select(*keys).distinct().join(wide, keys, "left")
+
+
+def _window_ranks(df: DataFrame, keys: list[str], metrics: dict[str, tuple[str, bool]]) -> DataFrame:
+    cols = []
+    for name, (col, desc) in metrics.items():
+        v = F.col(col)
+        present = v.isNotNull() & ~F.isnan(v.cast("double"))
+        order = v.desc() if desc else v.asc()
+        by_presence = Window.partitionBy(present).orderBy(order)
+        ties = Window.partitionBy(present, v)
+        cols += [F.when(present, F.rank().over(by_presence) + (F.count(F.lit(1)).over(ties) - 1) / 2.0).alias(f"{name}_avg"),
+                 F.when(present, F.rank().over(by_presence)).alias(f"{name}_min"),
+                 F.when(present, F.sum(present.cast("long")).over(Window.partitionBy())).alias(f"{name}_n")]
+    return df.select(*keys, *cols)
 
 
 def exact_quantiles(df: DataFrame, value: str, probabilities: dict[str, float],

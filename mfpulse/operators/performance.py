@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mfpulse.functions.ordering import average_rank, exact_quantiles, min_rank, with_row_numbers
+from mfpulse.functions.ordering import exact_quantiles, metric_ranks, with_row_numbers
 from mfpulse.functions.stats import (
     ANNUAL_RISK_FREE, COMPOUNDED_DAILY_RF, SQRT_TRADING_DAYS, TRADING_DAYS, flat_safe_std, is_finite,
     nan_to_null, round_half_even, safe_ratio, slope_p_value,
@@ -195,40 +195,53 @@ def max_drawdown(series: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- scoring
 
+PERCENTILE_METRICS = {
+    "score_3yr_return_rank": ("cagr_3yr", False),
+    "score_sharpe_rank": ("sharpe_ratio", False),
+    "score_alpha_rank": ("annualized_alpha", False),
+    "score_expense_rank": ("expense_ratio_pct", True),
+    "score_drawdown_rank": ("max_drawdown", False),
+}
+RATIO_METRICS = {"sharpe_rank": ("sharpe_ratio", True), "sortino_rank": ("sortino_ratio", True)}
+
+
+def _score_ranks(ranked: DataFrame) -> list:
+    return [(100.0 * F.col(f"{name}_avg") / F.col(f"{name}_n")).alias(name) for name in PERCENTILE_METRICS]
+
+
+def _ratio_ranks(ranked: DataFrame) -> list:
+    return [F.col(f"{name}_min").cast("int").alias(name) for name in RATIO_METRICS]
+
+
 def percentile_ranks(metrics: DataFrame) -> DataFrame:
     """100 * average position / count per metric, best value highest; NULL stays NULL.
 
     ``metrics`` has amfi_code, cagr_3yr, sharpe_ratio, annualized_alpha,
     max_drawdown (higher is better) and expense_ratio_pct (lower is better).
+    Position 1 is the worst value; tied values share their mean position.
     """
-    specs = (("cagr_3yr", "score_3yr_return_rank", False),
-             ("sharpe_ratio", "score_sharpe_rank", False),
-             ("annualized_alpha", "score_alpha_rank", False),
-             ("expense_ratio_pct", "score_expense_rank", True),
-             ("max_drawdown", "score_drawdown_rank", False))
-    counts = metrics.agg(*[F.count_if(is_finite(F.col(m))).alias(f"_n_{m}") for m, _, _ in specs])
-    out = metrics.select("amfi_code", *[m for m, _, _ in specs])
-    for metric, name, lower_better in specs:
-        out = average_rank(out, metric, f"_r_{metric}", descending=lower_better)
-    out = attach_scalars(out, counts)
-    return out.select("amfi_code", *[
-        (100.0 * F.col(f"_r_{m}") / F.col(f"_n_{m}")).alias(name) for m, name, _ in specs])
+    ranked = metric_ranks(metrics, ["amfi_code"], PERCENTILE_METRICS)
+    return ranked.select("amfi_code", *_score_ranks(ranked))
 
 
 def ratio_ranks(ratios: DataFrame) -> DataFrame:
     """1 + the number of funds with a strictly greater ratio; NULL/NaN ratios get NULL."""
-    out = ratios.select("amfi_code", nan_to_null(F.col("sharpe_ratio")).alias("sharpe_ratio"),
-                        nan_to_null(F.col("sortino_ratio")).alias("sortino_ratio"))
-    out = min_rank(out, "sharpe_ratio", "sharpe_rank")
-    out = min_rank(out, "sortino_ratio", "sortino_rank")
-    return out.select("amfi_code", "sharpe_ratio", "sharpe_rank", "sortino_ratio", "sortino_rank")
+    ranked = metric_ranks(ratios, ["amfi_code"], RATIO_METRICS)
+    clean = ratios.select("amfi_code", nan_to_null(F.col("sharpe_ratio")).alias("sharpe_ratio"),
+                          nan_to_null(F.col("sortino_ratio")).alias("sortino_ratio"))
+    return clean.join(ranked.select("amfi_code", *_ratio_ranks(ranked)), "amfi_code").select(
+        "amfi_code", "sharpe_ratio", "sharpe_rank", "sortino_ratio", "sortino_rank")
 
 
-def fund_scorecard(funds: DataFrame, cagr: DataFrame, drawdown: DataFrame, regression: DataFrame,
-                   sharpe: DataFrame, sortino: DataFrame, as_of: DataFrame) -> DataFrame:
-    """One row per fund with returns that is in the fund dimension, scored and ranked."""
+def scorecard_metrics(funds: DataFrame, cagr: DataFrame, drawdown: DataFrame, regression: DataFrame,
+                      sharpe: DataFrame, sortino: DataFrame) -> DataFrame:
+    """Per-fund growth, drawdown, regression and ratio metrics joined one-to-one.
+
+    The population is the funds with returns that are in the fund
+    dimension.  Every input has one row per fund, so the joins never fan out.
+    """
     population = sharpe.select("amfi_code").join(funds.select("amfi_code"), "amfi_code")
-    base = (population
+    return (population
             .join(funds.select("amfi_code", "scheme_name", "fund_house", "category", "plan", "expense_ratio_pct"),
                   "amfi_code")
             .join(cagr, "amfi_code", "left")
@@ -236,25 +249,38 @@ def fund_scorecard(funds: DataFrame, cagr: DataFrame, drawdown: DataFrame, regre
             .join(regression.drop("scheme_name", "fund_house", "category", "plan"), "amfi_code", "left")
             .join(sharpe.drop("observations"), "amfi_code", "left")
             .join(sortino.drop("negative_observations"), "amfi_code", "left"))
-    ranks = percentile_ranks(base.select("amfi_code", "cagr_3yr", "sharpe_ratio", "annualized_alpha",
-                                         "max_drawdown", "expense_ratio_pct"))
-    ratio = ratio_ranks(base.select("amfi_code", "sharpe_ratio", "sortino_ratio")).select(
-        "amfi_code", "sharpe_rank", "sortino_rank")
+
+
+SCORECARD_COLUMNS = (
+    "amfi_code", "scheme_name", "fund_house", "category", "plan", "expense_ratio_pct",
+    "cagr_1yr", "cagr_1yr_start_date", "cagr_3yr", "cagr_3yr_start_date", "cagr_5yr", "cagr_5yr_start_date",
+    "max_drawdown", "drawdown_peak_date", "drawdown_trough_date", "drawdown_recovery_date",
+    "drawdown_recovered", "beta", "daily_alpha", "annualized_alpha", "regression_r_squared",
+    "regression_p_value", "beta_std_err", "observations", "sharpe_ratio", "sortino_ratio",
+    "daily_return_mean", "daily_return_std", "annual_risk_free_rate", "as_of_date",
+    *SCORE_WEIGHTS, "fund_score", "sharpe_rank", "sortino_rank", "score_rank")
+
+
+def score_funds(metrics: DataFrame, as_of: DataFrame, small: bool = False) -> DataFrame:
+    """Percentile ranks, weighted score and score/ratio ranks of per-fund metrics.
+
+    ``small=True`` states that ``metrics`` is proven to fit one task.
+    """
+    ranked = metric_ranks(metrics, ["amfi_code"], {**PERCENTILE_METRICS, **RATIO_METRICS}, small=small)
+    ranks = ranked.select("amfi_code", *_score_ranks(ranked), *_ratio_ranks(ranked))
     weighted = sum(F.col(name) * w for name, w in SCORE_WEIGHTS.items())
-    scored = (attach_scalars(base.join(ranks, "amfi_code").join(ratio, "amfi_code"), as_of)
+    scored = (attach_scalars(metrics.join(ranks, "amfi_code"), as_of)
               .withColumn("annual_risk_free_rate", F.lit(ANNUAL_RISK_FREE))
               .withColumn("fund_score", round_half_even(weighted, 2)))
     ranked = with_row_numbers(scored, [F.col("fund_score").desc_nulls_last(), F.col("scheme_name").asc(),
-                                       F.col("amfi_code").asc()], "score_rank")
-    return ranked.select(
-        "amfi_code", "scheme_name", "fund_house", "category", "plan", "expense_ratio_pct",
-        "cagr_1yr", "cagr_1yr_start_date", "cagr_3yr", "cagr_3yr_start_date", "cagr_5yr", "cagr_5yr_start_date",
-        "max_drawdown", "drawdown_peak_date", "drawdown_trough_date", "drawdown_recovery_date",
-        "drawdown_recovered", "beta", "daily_alpha", "annualized_alpha", "regression_r_squared",
-        "regression_p_value", "beta_std_err", "observations", "sharpe_ratio", "sortino_ratio",
-        "daily_return_mean", "daily_return_std", "annual_risk_free_rate", "as_of_date",
-        *SCORE_WEIGHTS, "fund_score", "sharpe_rank", "sortino_rank",
-        F.col("score_rank").cast("int").alias("score_rank"))
+                                       F.col("amfi_code").asc()], "score_rank", small=small)
+    return ranked.withColumn("score_rank", F.col("score_rank").cast("int")).select(*SCORECARD_COLUMNS)
+
+
+def fund_scorecard(funds: DataFrame, cagr: DataFrame, drawdown: DataFrame, regression: DataFrame,
+                   sharpe: DataFrame, sortino: DataFrame, as_of: DataFrame) -> DataFrame:
+    """One row per fund with returns that is in the fund dimension, scored and ranked."""
+    return score_funds(scorecard_metrics(funds, cagr, drawdown, regression, sharpe, sortino), as_of)
 
 
 # --------------------------------------------------------------- tracking

@@ -7,7 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mfpulse.functions.ordering import fits_one_task
 from mfpulse.operators import cleaning, investors, performance, portfolio, reporting, risk, warehouse
+from mfpulse.session import run_folder
 from mfpulse.sources.tables import RawTables
 
 
@@ -23,6 +25,23 @@ class FundData:
         self.spark = spark
         self.data_dir = data_dir
         self.raw = RawTables(spark, data_dir)
+        self._run_dir: str | None = None
+        self._materialized = 0
+
+    def materialize(self, df: DataFrame) -> DataFrame:
+        """Cut the lineage of a result that many later plans reuse.
+
+        The rows are written once to the shared checkpoint folder
+        (``spark.checkpoint.dir``), so later plans read them back instead of
+        re-deriving them, and a lost executor re-reads files rather than
+        recomputing the whole chain.
+        """
+        if self._run_dir is None:
+            self._run_dir = run_folder(self.spark, "intermediate")
+        self._materialized += 1
+        path = f"{self._run_dir}/part{self._materialized:03d}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     # cleaning
     @cached_property
@@ -132,8 +151,10 @@ class FundData:
 
     @cached_property
     def scorecard(self) -> DataFrame:
-        return performance.fund_scorecard(self.dim_fund, self.cagr, self.max_drawdown, self.regression,
-                                          self.sharpe, self.sortino, self.as_of)
+        metrics = self.materialize(performance.scorecard_metrics(
+            self.dim_fund, self.cagr, self.max_drawdown, self.regression, self.sharpe, self.sortino))
+        as_of = self.materialize(self.as_of)
+        return self.materialize(performance.score_funds(metrics, as_of, small=fits_one_task(metrics)))
 
     def tracking_series(self, top: int = 5, years: int = 3, min_dates: int = 500):
         chosen = self.scorecard.filter(F.col("score_rank") <= top).select("amfi_code")
