@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mfpulse.functions.ordering import fits_one_task
 from mfpulse.operators import cleaning, investors, performance, portfolio, reporting, risk, warehouse
 from mfpulse.session import run_folder
+from mfpulse.sources import payloads
 from mfpulse.sources.tables import RawTables
 
 
@@ -178,6 +179,10 @@ class FundData:
     def continuity(self) -> DataFrame:
         return investors.sip_continuity(self.transactions)
 
+    @cached_property
+    def payloads(self) -> DataFrame:
+        return payloads.parse_payloads(self.raw.nav_payloads)
+
     # dashboard
     @cached_property
     def screen(self) -> DataFrame:
