@@ -69,51 +69,59 @@ def as_of_date(panel: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- growth
 
-def trailing_cagr(panel: DataFrame, years=(1, 3, 5)) -> DataFrame:
-    """Growth from the last panel NAV on or before each anniversary to the fund's last NAV.
-
-    The as-of lookup is a conditional ``max`` of (date, nav) structs, so
-    each fund is reduced in one aggregation with no join to a calendar.
-    """
-    staged = attach_scalars(panel, as_of_date(panel))
+def _cagr_aggs(years) -> list:
     point = F.struct("date", "nav")
     aggs = [F.max(point).alias("_end")]
     for n in years:
         target = F.add_months(F.col("as_of_date"), -12 * n)
         aggs.append(F.max(F.when(F.col("date") <= target, point)).alias(f"_start{n}"))
-    reduced = staged.groupBy("amfi_code").agg(*aggs)
-    cols = ["amfi_code"]
+    return aggs
+
+
+def _cagr_columns(years) -> list:
+    cols = []
     for n in years:
         start = F.col(f"_start{n}")
         days = F.datediff(F.col("_end.date"), start.getField("date"))
         growth = F.when(start.isNotNull() & (days > 0),
                         F.pow(F.col("_end.nav") / start.getField("nav"), CAGR_DAYS_PER_YEAR / days) - 1)
         cols += [growth.alias(f"cagr_{n}yr"), start.getField("date").alias(f"cagr_{n}yr_start_date")]
-    return reduced.select(*cols)
+    return cols
+
+
+def trailing_cagr(panel: DataFrame, years=(1, 3, 5)) -> DataFrame:
+    """Growth from the last panel NAV on or before each anniversary to the fund's last NAV.
+
+    The as-of lookup is a conditional ``max`` of (date, nav) structs, so
+    each fund is reduced in one aggregation with no join to a calendar.
+    """
+    staged = attach_scalars(panel, as_of_date(panel))
+    return staged.groupBy("amfi_code").agg(*_cagr_aggs(years)).select("amfi_code", *_cagr_columns(years))
 
 
 # ----------------------------------------------------------------- ratios
 
+def _sharpe_aggs(r: F.Column, x: F.Column) -> list:
+    return [(safe_ratio(F.avg(x), flat_safe_std(x)) * SQRT_TRADING_DAYS).alias("sharpe_ratio"),
+            F.avg(r).alias("daily_return_mean"), flat_safe_std(r).alias("daily_return_std"),
+            F.count(r).alias("observations")]
+
+
+def _sortino_aggs(x: F.Column) -> list:
+    negative = F.when(x < 0, x)
+    return [(safe_ratio(F.avg(x), flat_safe_std(negative)) * SQRT_TRADING_DAYS).alias("sortino_ratio"),
+            F.count(negative).alias("negative_observations")]
+
+
 def sharpe_effective_rf(returns: DataFrame, daily_rf: float = COMPOUNDED_DAILY_RF) -> DataFrame:
-    excess = F.col("fund_return") - F.lit(daily_rf)
-    staged = returns.select("amfi_code", "fund_return", excess.alias("_x"))
-    return staged.groupBy("amfi_code").agg(
-        (safe_ratio(F.avg("_x"), flat_safe_std(F.col("_x"))) * SQRT_TRADING_DAYS).alias("sharpe_ratio"),
-        F.avg("fund_return").alias("daily_return_mean"),
-        flat_safe_std(F.col("fund_return")).alias("daily_return_std"),
-        F.count(F.lit(1)).alias("observations"))
+    r = F.col("fund_return")
+    return returns.groupBy("amfi_code").agg(*_sharpe_aggs(r, r - F.lit(daily_rf)))
 
 
 def sortino_ratio(returns: DataFrame, daily_rf: float = COMPOUNDED_DAILY_RF) -> DataFrame:
     """Mean excess return over the sample std of only the negative excess returns."""
-    staged = returns.select("amfi_code", (F.col("fund_return") - F.lit(daily_rf)).alias("_x"))
-    negative = F.when(F.col("_x") < 0, F.col("_x"))
-    return staged.groupBy("amfi_code").agg(
-        (safe_ratio(F.avg("_x"), flat_safe_std(negative)) * SQRT_TRADING_DAYS).alias("sortino_ratio"),
-        F.count(negative).alias("negative_observations"))
-
+    return returns.groupBy("amfi_code").agg(*_sortino_aggs(F.col("fund_return") - F.lit(daily_rf)))
 
-# ------------------------------------------------------------- regression
 
 def index_returns(benchmarks: DataFrame, calendar: DataFrame, index_name: str = REGRESSION_INDEX) -> DataFrame:
     """Index return on each market date against the previous market date.
@@ -130,38 +138,58 @@ def index_returns(benchmarks: DataFrame, calendar: DataFrame, index_name: str =
                                    F.col("close_value") / F.col("_prev") - 1).alias("index_return")))
 
 
-def alpha_beta(returns: DataFrame, index_ret: DataFrame, funds: DataFrame, min_obs: int = 30) -> DataFrame:
-    """OLS of fund return on index return per fund, with fit quality and significance."""
-    pairs = returns.select("amfi_code", "date", F.col("fund_return").alias("y")).join(
-        F.broadcast(index_ret.select("date", F.col("index_return").alias("x"))), "date", "left")
-    y, x = F.col("y"), F.col("x")
+def _with_index(returns: DataFrame, index_ret: DataFrame) -> DataFrame:
+    """Fund returns with the same-date index return (NULL when missing); the index side is broadcast."""
+    return returns.join(F.broadcast(index_ret.select("date", F.col("index_return").alias("_x"))), "date", "left")
+
+
+def _regression_aggs(y: F.Column, x: F.Column) -> list:
     paired_y = F.when(x.isNotNull(), y)
-    stats = pairs.groupBy("amfi_code").agg(
-        F.regr_count(y, x).alias("n"),
-        F.regr_slope(y, x).alias("_beta"),
-        F.regr_intercept(y, x).alias("_alpha"),
-        F.regr_r2(y, x).alias("_r2"),
-        F.regr_sxx(y, x).alias("_sxx"),
-        F.regr_syy(y, x).alias("_syy"),
-        (F.min(paired_y) == F.max(paired_y)).alias("_flat_y"))
-    enough = F.col("n") >= min_obs
+    return [F.regr_count(y, x).alias("_n"), F.regr_slope(y, x).alias("_beta"),
+            F.regr_intercept(y, x).alias("_alpha"), F.regr_r2(y, x).alias("_r2"),
+            F.regr_sxx(y, x).alias("_sxx"), F.regr_syy(y, x).alias("_syy"),
+            (F.min(paired_y) == F.max(paired_y)).alias("_flat_y")]
+
+
+REGRESSION_COLUMNS = ("beta", "daily_alpha", "annualized_alpha", "regression_r_squared", "regression_p_value",
+                      "beta_std_err", "observations")
+
+
+def _regression_columns(min_obs: int, observations: str = "observations") -> list:
+    n = F.col("_n")
+    enough = n >= min_obs
     r2 = F.when(enough & ~F.col("_flat_y"), F.col("_r2"))
     sse = F.greatest(F.col("_syy") * (1 - F.col("_r2")), F.lit(0.0))
-    se = F.when(enough & (F.col("n") > 2) & (F.col("_sxx") > 0),
-                F.sqrt(sse / F.col("_sxx") / (F.col("n") - 2)))
-    fitted = stats.select(
-        "amfi_code",
-        F.when(enough, F.col("_beta")).alias("beta"),
-        F.when(enough, F.col("_alpha")).alias("daily_alpha"),
-        F.when(enough, F.col("_alpha") * TRADING_DAYS).alias("annualized_alpha"),
-        r2.alias("regression_r_squared"),
-        slope_p_value(r2, F.col("n")).alias("regression_p_value"),
-        se.alias("beta_std_err"),
-        F.col("n").cast("long").alias("observations"))
+    se = F.when(enough & (n > 2) & (F.col("_sxx") > 0), F.sqrt(sse / F.col("_sxx") / (n - 2)))
+    return [F.when(enough, F.col("_beta")).alias("beta"),
+            F.when(enough, F.col("_alpha")).alias("daily_alpha"),
+            F.when(enough, F.col("_alpha") * TRADING_DAYS).alias("annualized_alpha"),
+            r2.alias("regression_r_squared"),
+            slope_p_value(r2, n).alias("regression_p_value"),
+            se.alias("beta_std_err"),
+            n.cast("long").alias(observations)]
+
+
+def alpha_beta(returns: DataFrame, index_ret: DataFrame, funds: DataFrame, min_obs: int = 30) -> DataFrame:
+    """OLS of fund return on index return per fund, with fit quality and significance."""
+    pairs = _with_index(returns.select("amfi_code", "date", "fund_return"), index_ret)
+    stats = pairs.groupBy("amfi_code").agg(*_regression_aggs(F.col("fund_return"), F.col("_x")))
+    fitted = stats.select("amfi_code", *_regression_columns(min_obs))
     attrs = funds.select("amfi_code", "scheme_name", "fund_house", "category", "plan")
     return fitted.join(attrs, "amfi_code", "left").select(
-        "amfi_code", "scheme_name", "fund_house", "category", "plan", "beta", "daily_alpha",
-        "annualized_alpha", "regression_r_squared", "regression_p_value", "beta_std_err", "observations")
+        "amfi_code", "scheme_name", "fund_house", "category", "plan", *REGRESSION_COLUMNS)
+
+
+def return_metrics(returns: DataFrame, index_ret: DataFrame, daily_rf: float = COMPOUNDED_DAILY_RF,
+                   min_obs: int = 30) -> DataFrame:
+    """Sharpe, Sortino and regression statistics of every fund in one aggregation."""
+    r = F.col("fund_return")
+    x = r - F.lit(daily_rf)
+    pairs = _with_index(returns.select("amfi_code", "date", "fund_return"), index_ret)
+    stats = pairs.groupBy("amfi_code").agg(*_sharpe_aggs(r, x), *_sortino_aggs(x),
+                                           *_regression_aggs(r, F.col("_x")))
+    return stats.select("amfi_code", "sharpe_ratio", "daily_return_mean", "daily_return_std", "sortino_ratio",
+                        *_regression_columns(min_obs))
 
 
 # --------------------------------------------------------------- drawdown
@@ -173,24 +201,41 @@ def drawdown_series(panel: DataFrame) -> DataFrame:
         "drawdown", F.col("nav") / F.col("running_peak") - 1)
 
 
+def _with_trough(series: DataFrame) -> DataFrame:
+    """Add each fund's trough (least drawdown, first date, peak) on the existing fund partitioning."""
+    whole = Window.partitionBy("amfi_code")
+    return series.withColumn("_t", F.min(F.struct("drawdown", "date", "running_peak")).over(whole))
+
+
+def _drawdown_aggs() -> list:
+    t_date, peak = F.col("_t.date"), F.col("_t.running_peak")
+    return [F.first("_t").alias("_t"),
+            F.max(F.when((F.col("date") <= t_date) & (F.col("nav") == peak), F.col("date"))).alias("drawdown_peak_date"),
+            F.min(F.when((F.col("date") >= t_date) & (F.col("nav") >= peak), F.col("date")))
+            .alias("drawdown_recovery_date")]
+
+
+def _drawdown_columns() -> list:
+    return [F.col("_t.drawdown").alias("max_drawdown"), "drawdown_peak_date",
+            F.col("_t.date").alias("drawdown_trough_date"), "drawdown_recovery_date",
+            F.col("drawdown_recovery_date").isNotNull().alias("drawdown_recovered")]
+
+
 def max_drawdown(series: DataFrame) -> DataFrame:
     """Deepest drawdown with peak, trough and recovery dates, one pass per fund.
 
     The trough is found with a whole-fund window on the existing fund
     partitioning, so the final aggregation needs no second shuffle.
     """
-    whole = Window.partitionBy("amfi_code")
-    trough = F.min(F.struct("drawdown", "date", "running_peak")).over(whole)
-    staged = series.withColumn("_t", trough)
-    t_date, peak = F.col("_t.date"), F.col("_t.running_peak")
-    reduced = staged.groupBy("amfi_code").agg(
-        F.first("_t").alias("_t"),
-        F.max(F.when((F.col("date") <= t_date) & (F.col("nav") == peak), F.col("date"))).alias("drawdown_peak_date"),
-        F.min(F.when((F.col("date") >= t_date) & (F.col("nav") >= peak), F.col("date"))).alias("drawdown_recovery_date"))
-    return reduced.select(
-        "amfi_code", F.col("_t.drawdown").alias("max_drawdown"), "drawdown_peak_date",
-        F.col("_t.date").alias("drawdown_trough_date"), "drawdown_recovery_date",
-        F.col("drawdown_recovery_date").isNotNull().alias("drawdown_recovered"))
+    return (_with_trough(series).groupBy("amfi_code").agg(*_drawdown_aggs())
+            .select("amfi_code", *_drawdown_columns()))
+
+
+def panel_metrics(panel: DataFrame, as_of: DataFrame, years=(1, 3, 5)) -> DataFrame:
+    """Trailing CAGR and deepest drawdown of every fund in one aggregation over the panel."""
+    staged = attach_scalars(_with_trough(drawdown_series(panel)), as_of)
+    return (staged.groupBy("amfi_code").agg(*_cagr_aggs(years), *_drawdown_aggs())
+            .select("amfi_code", *_cagr_columns(years), *_drawdown_columns()))
 
 
 # ---------------------------------------------------------------- scoring
@@ -233,22 +278,15 @@ def ratio_ranks(ratios: DataFrame) -> DataFrame:
         "amfi_code", "sharpe_ratio", "sharpe_rank", "sortino_ratio", "sortino_rank")
 
 
-def scorecard_metrics(funds: DataFrame, cagr: DataFrame, drawdown: DataFrame, regression: DataFrame,
-                      sharpe: DataFrame, sortino: DataFrame) -> DataFrame:
+def scorecard_metrics(funds: DataFrame, panel_stats: DataFrame, return_stats: DataFrame) -> DataFrame:
     """Per-fund growth, drawdown, regression and ratio metrics joined one-to-one.
 
-    The population is the funds with returns that are in the fund
-    dimension.  Every input has one row per fund, so the joins never fan out.
+    ``panel_stats`` comes from :func:`panel_metrics` and ``return_stats``
+    from :func:`return_metrics`.  The population is the funds with returns
+    that are in the fund dimension; every input has one row per fund.
     """
-    population = sharpe.select("amfi_code").join(funds.select("amfi_code"), "amfi_code")
-    return (population
-            .join(funds.select("amfi_code", "scheme_name", "fund_house", "category", "plan", "expense_ratio_pct"),
-                  "amfi_code")
-            .join(cagr, "amfi_code", "left")
-            .join(drawdown, "amfi_code", "left")
-            .join(regression.drop("scheme_name", "fund_house", "category", "plan"), "amfi_code", "left")
-            .join(sharpe.drop("observations"), "amfi_code", "left")
-            .join(sortino.drop("negative_observations"), "amfi_code", "left"))
+    attrs = funds.select("amfi_code", "scheme_name", "fund_house", "category", "plan", "expense_ratio_pct")
+    return (return_stats.join(attrs, "amfi_code").join(panel_stats, "amfi_code", "left"))
 
 
 SCORECARD_COLUMNS = (
@@ -277,10 +315,11 @@ def score_funds(metrics: DataFrame, as_of: DataFrame, small: bool = False) -> Da
     return ranked.withColumn("score_rank", F.col("score_rank").cast("int")).select(*SCORECARD_COLUMNS)
 
 
-def fund_scorecard(funds: DataFrame, cagr: DataFrame, drawdown: DataFrame, regression: DataFrame,
-                   sharpe: DataFrame, sortino: DataFrame, as_of: DataFrame) -> DataFrame:
+def fund_scorecard(funds: DataFrame, panel: DataFrame, returns: DataFrame, index_ret: DataFrame,
+                   as_of: DataFrame) -> DataFrame:
     """One row per fund with returns that is in the fund dimension, scored and ranked."""
-    return score_funds(scorecard_metrics(funds, cagr, drawdown, regression, sharpe, sortino), as_of)
+    metrics = scorecard_metrics(funds, panel_metrics(panel, as_of), return_metrics(returns, index_ret))
+    return score_funds(metrics, as_of)
 
 
 # --------------------------------------------------------------- tracking

@@ -152,9 +152,10 @@ class FundData:
 
     @cached_property
     def scorecard(self) -> DataFrame:
-        metrics = self.materialize(performance.scorecard_metrics(
-            self.dim_fund, self.cagr, self.max_drawdown, self.regression, self.sharpe, self.sortino))
         as_of = self.materialize(self.as_of)
+        metrics = self.materialize(performance.scorecard_metrics(
+            self.dim_fund, performance.panel_metrics(self.panel, as_of),
+            performance.return_metrics(self.aligned_returns, self.index_returns)))
         return self.materialize(performance.score_funds(metrics, as_of, small=fits_one_task(metrics)))
 
     def tracking_series(self, top: int = 5, years: int = 3, min_dates: int = 500):
