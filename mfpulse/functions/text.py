@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits, optional fraction.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
+# Whitespace removed around values: space, tab, newline, vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
+
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing whitespace (tabs and newlines too)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def decimal_value(col: Column) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mfpulse.functions import with_computed_once
 from mfpulse.functions.dates import parse_mixed_date, month_start, valid_month
 from mfpulse.functions.stats import is_finite
 from mfpulse.functions.text import category_token, decimal_value, lookup
@@ -46,8 +47,8 @@ def fund_window() -> Window:
 
 def nav_usable(nav_history: DataFrame) -> DataFrame:
     """Rows with a fund, a date and a readable NAV, with the NAV as a double."""
-    return (nav_history
-            .select("amfi_code", "date", decimal_value(F.col("nav")).alias("nav"), "published_at")
+    return (with_computed_once(nav_history, ["amfi_code", "date", "published_at"], nav=decimal_value(F.col("nav")))
+            .select("amfi_code", "date", "nav", "published_at")
             .filter(F.col("amfi_code").isNotNull() & F.col("date").isNotNull() & F.col("nav").isNotNull()))
 
 
@@ -151,9 +152,8 @@ def classify_transactions(transactions: DataFrame) -> DataFrame:
     date = parse_mixed_date(F.col("transaction_date"))
     ttype = lookup(category_token(F.col("transaction_type")), TRANSACTION_TYPE_TOKENS)
     kyc = lookup(category_token(F.col("kyc_status")), KYC_STATUS_TOKENS)
-    staged = transactions.select(
-        *[F.col(c) for c in TRANSACTION_COLUMNS],
-        amount.alias("_amount"), date.alias("_date"), ttype.alias("_type"), kyc.alias("_kyc"))
+    staged = with_computed_once(transactions, [F.col(c) for c in TRANSACTION_COLUMNS],
+                                _amount=amount, _date=date, _type=ttype, _kyc=kyc)
     reason = (F.when(F.col("_amount").isNull() | (F.col("_amount") <= 0), F.lit("bad_amount"))
               .when(F.col("_date").isNull(), F.lit("bad_date"))
               .when(F.col("_type").isNull(), F.lit("unknown_type"))

@@ -21,6 +21,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+# Feeds that grow with the data; a scan of them that yields fewer splits than
+# the cluster has cores is spread round-robin before the row-level parsing.
+GROWING_FEEDS = ("investor_transactions",)
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer input splits than cores (e.g. one large row group).
+
+    A scan over many files already has enough splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class RawTables:
     """Lazily scanned raw tables of one data folder.
 
@@ -36,7 +52,8 @@ class RawTables:
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_SCHEMAS:
             if name not in self._frames:
-                self._frames[name] = read_table(self.spark, self.data_dir, name)
+                df = read_table(self.spark, self.data_dir, name)
+                self._frames[name] = spread_narrow_scan(df) if name in GROWING_FEEDS else df
             return self._frames[name]
         raise AttributeError(name)
 
