@@ -150,17 +150,23 @@ class FundData:
     def max_drawdown(self) -> DataFrame:
         return performance.max_drawdown(self.drawdowns)
 
+    @cached_property
+    def stored_panel(self) -> DataFrame:
+        """The panel written once, for plans that read it several times."""
+        return self.materialize(self.panel)
+
     @cached_property
     def scorecard(self) -> DataFrame:
-        as_of = self.materialize(self.as_of)
+        panel = self.stored_panel
+        as_of = self.materialize(performance.as_of_date(panel))
         metrics = self.materialize(performance.scorecard_metrics(
-            self.dim_fund, performance.panel_metrics(self.panel, as_of),
-            performance.return_metrics(self.aligned_returns, self.index_returns)))
+            self.dim_fund, performance.panel_metrics(panel, as_of),
+            performance.return_metrics(performance.market_aligned_returns(panel), self.index_returns)))
         return self.materialize(performance.score_funds(metrics, as_of, small=fits_one_task(metrics)))
 
     def tracking_series(self, top: int = 5, years: int = 3, min_dates: int = 500):
         chosen = self.scorecard.filter(F.col("score_rank") <= top).select("amfi_code")
-        return performance.tracking_window(self.panel, self.raw.benchmark_indices, self.calendar, chosen,
+        return performance.tracking_window(self.stored_panel, self.raw.benchmark_indices, self.calendar, chosen,
                                            years=years, min_dates=min_dates)
 
     # risk, investors, portfolio
