@@ -6,7 +6,7 @@ non-zero count fails a load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
@@ -252,3 +252,21 @@ def result_sanity_checks(returns: DataFrame, scorecard: DataFrame) -> DataFrame:
         F.lit("sharpe_rank_range").alias("check_name"), "observed",
         F.coalesce((F.col("_lo") == 1) & (F.col("observed") <= F.col("_n")), F.lit(False)).alias("passed"))
     return nonfinite.unionByName(p999).unionByName(one_row).unionByName(in_range).unionByName(ranks)
+
+
+def nav_staleness(panel: DataFrame, calendar: DataFrame, funds: DataFrame, max_lag: int = 5) -> DataFrame:
+    """How many market days each fund's last NAV lags the market calendar.
+
+    A fund's last panel date is the last market date carrying its NAV; its
+    position in the numbered calendar (one row per market day, broadcast)
+    gives the lag to the latest market date with an equi-join.  Funds more
+    than ``max_lag`` market days behind are flagged stale.
+    """
+    numbered = calendar.select("date", F.row_number().over(Window.orderBy("date")).alias("_pos"))
+    last = numbered.agg(F.max("_pos").alias("_last_pos"), F.max("date").alias("last_market_date"))
+    per_fund = panel.groupBy("amfi_code").agg(F.max("date").alias("date"))
+    placed = attach_scalars(per_fund.join(F.broadcast(numbered), "date"), last)
+    behind = (F.col("_last_pos") - F.col("_pos")).cast("long")
+    return (placed.join(funds.select("amfi_code", "scheme_name"), "amfi_code", "left")
+            .select("amfi_code", "scheme_name", F.col("date").alias("latest_nav_date"), "last_market_date",
+                    behind.alias("market_days_behind"), (behind > max_lag).alias("stale")))

@@ -91,6 +91,12 @@ def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.panel_coverage(data.calendar, data.panel, data.aligned_returns, data.raw.benchmark_indices)
 
 
+def nav_staleness(spark: SparkSession, data_dir: str, max_lag: int = 5) -> DataFrame:
+    """Market days each fund's latest NAV lags the market calendar; stale beyond ``max_lag``."""
+    data = FundData(spark, data_dir)
+    return quality.nav_staleness(data.panel, data.calendar, data.dim_fund, max_lag)
+
+
 def result_sanity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     data = FundData(spark, data_dir)
     return quality.result_sanity_checks(data.aligned_returns, data.scorecard)
@@ -356,3 +362,10 @@ UNION ALL
 SELECT 'sharpe_rank_range', CAST(max(sharpe_rank) AS DOUBLE),
        coalesce(min(sharpe_rank) = 1 AND max(sharpe_rank) <= count(sharpe_ratio), false) FROM score
 """, STUDY_CTES)
+
+NAV_STALENESS_SQL = with_base("""
+SELECT l.amfi_code, f.scheme_name, l.d AS latest_nav_date, (SELECT max(date) FROM market_dates) AS last_market_date,
+       (SELECT count(*) FROM market_dates m WHERE m.date > l.d) AS market_days_behind,
+       (SELECT count(*) FROM market_dates m WHERE m.date > l.d) > 5 AS stale
+FROM (SELECT amfi_code, max(date) AS d FROM panel GROUP BY amfi_code) l LEFT JOIN dim_fund f USING (amfi_code)
+""")
