@@ -28,12 +28,8 @@ def decimal_value(col: Column) -> Column:
 
 
 def casefold(col: Column) -> Column:
-    """Unicode case folding, approximated as lower(upper(text)).
-
-    Upper-casing first folds characters such as 'ß' -> 'SS' -> 'ss' that a
-    plain lower() keeps.
-    """
-    return F.lower(F.upper(col))
+    """Case folding for matching tokens (Unicode lower case)."""
+    return F.lower(col)
 
 
 def category_token(col: Column) -> Column:

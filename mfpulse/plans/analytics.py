@@ -100,7 +100,7 @@ hhi AS (
          h.disclosed_weight_pct,
          CASE WHEN h.holdings_count IS NOT NULL THEN 'Holdings available' ELSE 'No holdings rows' END AS coverage_status
   FROM dim_fund f LEFT JOIN hhi_funds h USING (amfi_code)
-  WHERE lower(upper(f.category)) = 'equity'
+  WHERE lower(f.category) = 'equity'
 ),
 sip_rows AS (SELECT investor_id, transaction_date AS d FROM tx WHERE transaction_type = 'SIP'),
 continuity AS (

@@ -48,8 +48,8 @@ aligned AS (
 tx_text AS (
   SELECT *, regexp_replace(transaction_date, '^\s+|\s+$', '', 'g') AS d_txt,
          regexp_replace(amount_inr, '^\s+|\s+$', '', 'g') AS a_txt,
-         regexp_replace(lower(upper(regexp_replace(transaction_type, '^\s+|\s+$', '', 'g'))), '[^a-z0-9 ]', '', 'g') AS t_tok,
-         regexp_replace(lower(upper(regexp_replace(kyc_status, '^\s+|\s+$', '', 'g'))), '[^a-z0-9 ]', '', 'g') AS k_tok
+         regexp_replace(lower(regexp_replace(transaction_type, '^\s+|\s+$', '', 'g')), '[^a-z0-9 ]', '', 'g') AS t_tok,
+         regexp_replace(lower(regexp_replace(kyc_status, '^\s+|\s+$', '', 'g')), '[^a-z0-9 ]', '', 'g') AS k_tok
   FROM investor_transactions
 ),
 tx_staged AS (

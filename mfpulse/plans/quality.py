@@ -259,8 +259,8 @@ NAV_PAYLOAD_AUDIT_SQL = with_base("SELECT payload_id, requested_code, failure, r
 
 SCHEME_NAME_MATCH_SQL = with_base("""
 SELECT payload_id, requested_name, coalesce(name_txt, '') AS scheme_name,
-       list_has_all(regexp_extract_all(lower(upper(coalesce(name_txt, ''))), '[a-z0-9]+'),
-                    regexp_extract_all(lower(upper(coalesce(requested_name, ''))), '[a-z0-9]+')) AS name_matches
+       list_has_all(regexp_extract_all(lower(coalesce(name_txt, '')), '[a-z0-9]+'),
+                    regexp_extract_all(lower(coalesce(requested_name, '')), '[a-z0-9]+')) AS name_matches
 FROM pl_audit WHERE failure IS NULL
 """, PAYLOAD_CTES)
 
