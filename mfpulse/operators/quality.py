@@ -270,3 +270,10 @@ def nav_staleness(panel: DataFrame, calendar: DataFrame, funds: DataFrame, max_l
     return (placed.join(funds.select("amfi_code", "scheme_name"), "amfi_code", "left")
             .select("amfi_code", "scheme_name", F.col("date").alias("latest_nav_date"), "last_market_date",
                     behind.alias("market_days_behind"), (behind > max_lag).alias("stale")))
+
+
+def normalize_codes(df: DataFrame, column: str) -> DataFrame:
+    """Distinct fund ids read from text: trimmed, blanks and NULLs dropped, '123.00' read as '123'."""
+    text = F.btrim(F.col(column).cast("string"), F.lit(" \t\n\x0b\f\r"))
+    code = F.regexp_replace(text, r"^([0-9]+)\.0+$", "$1")
+    return df.select(code.alias("code")).filter(F.col("code").isNotNull() & (F.col("code") != "")).distinct()

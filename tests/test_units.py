@@ -217,3 +217,9 @@ def test_recommendation_rejects_unknown_appetite(spark):
     with pytest.raises(ValueError):
         risk.recommend_funds(sharpe, "aggressive")
     assert risk.appetite_grades("  high ") == ("Moderately High", "High", "Very High")
+
+
+def test_normalize_codes(spark):
+    from mfpulse.operators.quality import normalize_codes
+    df = spark.createDataFrame([(" 123 ",), ("123.0",), ("123.5",), ("",), (None,), ("\t0042.00",)], "c string")
+    assert sorted(r.code for r in normalize_codes(df, "c").collect()) == ["0042", "123", "123.5"]
