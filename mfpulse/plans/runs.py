@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from mfpulse.operators import cleaning, investors, quality, reporting
+from mfpulse.operators import cleaning, investors, quality, reporting, validation
 from mfpulse.operators import performance as perf_ops
 from mfpulse.operators import risk as risk_ops
 from mfpulse.plans import quality as quality_jobs
@@ -18,6 +18,7 @@ from mfpulse.plans.base_sql import with_base
 from mfpulse.plans.context import FundData
 from mfpulse.plans.quality import STAR_CTES
 from mfpulse.session import run_folder
+from mfpulse.sources import payloads
 from mfpulse.sources.sinks import VersionedTables, write_csv, write_parquet
 
 SUMMARY_SCHEMA = "report string, rows bigint, path string"
@@ -60,6 +61,7 @@ def load_warehouse(spark: SparkSession, data_dir: str, warehouse_root: str) -> D
     """
     data = FundData(spark, data_dir)
     raw = data.raw
+    validation.require_rows(data.nav_clean, "clean NAV history")
     sources = {
         "src_nav_history": data.nav_filled,
         "src_investor_transactions": data.transactions,
@@ -74,6 +76,8 @@ def load_warehouse(spark: SparkSession, data_dir: str, warehouse_root: str) -> D
         expected[name] = _counted_write(df, tables.table_path(version, name), "parquet")
     _counted_write(cleaning.rejected_transactions(raw.investor_transactions),
                    f"{warehouse_root}/quarantine/{version}/rejected_transactions", "parquet")
+    _counted_write(validation.cleaning_errors(raw.investor_transactions, raw.scheme_performance, raw.all()),
+                   f"{warehouse_root}/quarantine/{version}/cleaning_errors", "parquet")
     written = {name: spark.read.parquet(tables.table_path(version, name)) for name in expected}
     counts = {name: df.count() for name, df in written.items()}
     mismatched = [n for n in expected if expected[n] != counts[n]]
@@ -238,6 +242,26 @@ def final_report_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_figures(FundData(spark, data_dir))
 
 
+# ---------------------------------------------------------- payload landing
+
+def ingest_nav_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land NAV service payloads: flattened rows in one folder per scheme,
+    failed payloads quarantined with their first failure, and name
+    mismatches written as warnings.  Returns (report, rows, path).
+    """
+    root = output_dir or run_folder(spark, "nav-payloads")
+    parsed = FundData(spark, data_dir).payloads
+    rows = [
+        ("nav_records", _counted_write(payloads.nav_payload_records(parsed), f"{root}/nav_records", "parquet",
+                                       partition_by="scheme_code"), f"{root}/nav_records"),
+        ("failed_payloads", _counted_write(payloads.failed_payloads(parsed), f"{root}/quarantine", "parquet"),
+         f"{root}/quarantine"),
+        ("name_warnings", _counted_write(payloads.scheme_name_match(parsed).filter(~F.col("name_matches")),
+                                         f"{root}/name_warnings", "parquet"), f"{root}/name_warnings"),
+    ]
+    return spark.createDataFrame(rows, SUMMARY_SCHEMA)
+
+
 # ------------------------------------------------------------- full refresh
 
 RUN_SCHEMA = "stage string, status string, detail string, path string"

@@ -223,3 +223,27 @@ def test_normalize_codes(spark):
     from mfpulse.operators.quality import normalize_codes
     df = spark.createDataFrame([(" 123 ",), ("123.0",), ("123.5",), ("",), (None,), ("\t0042.00",)], "c string")
     assert sorted(r.code for r in normalize_codes(df, "c").collect()) == ["0042", "123", "123.5"]
+
+
+def test_validation_report_and_strict_check(spark, sf001):
+    from mfpulse.operators import validation
+    from mfpulse.sources.tables import RawTables
+    raw = RawTables(spark, sf001)
+    errors = validation.cleaning_errors(raw.investor_transactions, raw.scheme_performance, raw.all())
+    checks = {r.check for r in errors.collect()}
+    assert {"transaction_type", "kyc_status", "month:monthly_sip_inflows"} <= checks
+    with pytest.raises(validation.DataValidationError):
+        validation.raise_on_errors(errors)
+    with pytest.raises(validation.DataValidationError):
+        validation.require_rows(spark.range(0), "nothing")
+
+
+def test_payload_landing_writes_per_scheme_folders(spark, sf001):
+    import os
+    import tempfile
+    from mfpulse.plans.runs import ingest_nav_payloads
+    out = os.path.join(tempfile.mkdtemp(prefix="payloads-"), "landing")
+    summary = {r.report: r.rows for r in ingest_nav_payloads(spark, sf001, out).collect()}
+    folders = [f for f in os.listdir(os.path.join(out, "nav_records")) if f.startswith("scheme_code=")]
+    assert summary["nav_records"] > 0 and summary["failed_payloads"] > 0 and len(folders) >= 1
+    assert spark.read.parquet(os.path.join(out, "nav_records")).count() == summary["nav_records"]
