@@ -8,7 +8,7 @@ import pytest
 
 from tests.oracle import assert_same
 
-PLAN_MODULES = ("cleaning", "warehouse", "performance", "analytics", "dashboard", "quality")
+PLAN_MODULES = ("cleaning", "warehouse", "performance", "analytics", "dashboard", "quality", "runs")
 
 
 def _pairs():
