@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from mfpulse.operators import cleaning, performance
 
+# Made-up NAV texts for the test, valid and deliberately malformed.
 NAV_TEXTS = ["10", "10.5", " 11.25 ", "\t12\n", "0", "-3", "N.A.", "", "1,234.5", "NaN", "7.", None]
 START = dt.date(2024, 1, 1)
 

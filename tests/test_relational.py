@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from tests.oracle import assert_same
+from tests.duckdb_check import assert_same
 
 PLAN_MODULES = ("cleaning", "warehouse", "performance", "analytics", "dashboard", "quality", "runs")
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from mfpulse.plans.cleaning import NAV_DEDUP_SQL
 from mfpulse.streaming import nav_latest, nav_upsert, transaction_flows
-from tests.oracle import assert_same
+from tests.duckdb_check import assert_same
 
 
 def _split(data_dir, name, order_column, parts, target):

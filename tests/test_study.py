@@ -9,7 +9,7 @@ import pandas as pd
 from mfpulse.plans import analytics, performance
 from mfpulse.plans.base_sql import with_base
 from mfpulse.plans.performance import STUDY_CTES
-from tests.oracle import assert_same, duckdb_rows
+from tests.duckdb_check import assert_same, duckdb_rows
 
 
 def _betacf(a, b, x, iters=300, eps=1e-15):

@@ -1,4 +1,8 @@
-"""Hand-computed cases for the operators, on small frames built here."""
+"""Hand-computed cases for the operators, on small frames built here.
+
+All rows below are made up for the tests, including the deliberately
+malformed NAV, date, amount and category text.
+"""
 
 import datetime as dt
 import math
