@@ -31,10 +31,12 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
 
     A scan over many files already has enough splits and is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (remote clients) keep the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 class RawTables:
