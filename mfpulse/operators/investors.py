@@ -24,23 +24,31 @@ def investor_cohort_years(clean_tx: DataFrame) -> DataFrame:
 
 
 def investor_cohorts(clean_tx: DataFrame, funds: DataFrame) -> DataFrame:
-    """Per first-transaction year: investors, SIP habits, money invested and the top SIP fund."""
+    """Per first-transaction year: investors, SIP habits, money invested and the top SIP fund.
+
+    One map-side-combined pass reduces the transactions to (investor, fund)
+    pairs; investor cohorts and per-cohort SIP counts of each fund are both
+    derived from that pair table.
+    """
     invest = F.col("transaction_type").isin("SIP", "Lumpsum")
-    per_investor = clean_tx.groupBy("investor_id").agg(
-        F.year(F.min("transaction_date")).alias("cohort_year"),
+    pairs = clean_tx.groupBy("investor_id", "amfi_code").agg(
+        F.min("transaction_date").alias("_first"),
         F.sum(_typed_amount("SIP")).alias("_sip_sum"),
         F.count(_typed_amount("SIP")).alias("_sip_n"),
         F.sum(F.when(invest, F.col("amount_inr"))).alias("_inv_sum"),
         F.count(F.when(invest, F.lit(1))).alias("_inv_n"))
+    per_investor = pairs.groupBy("investor_id").agg(
+        F.year(F.min("_first")).alias("cohort_year"),
+        F.sum("_sip_sum").alias("_sip_sum"), F.sum("_sip_n").alias("_sip_n"),
+        F.sum("_inv_sum").alias("_inv_sum"), F.sum("_inv_n").alias("_inv_n"))
     cohorts = per_investor.groupBy("cohort_year").agg(
         F.count(F.lit(1)).alias("investor_count"),
         (F.sum("_sip_sum") / F.when(F.sum("_sip_n") > 0, F.sum("_sip_n"))).alias("avg_sip_amount_inr"),
         F.sum("_inv_sum").alias("total_invested_inr"),
         F.sum("_inv_n").alias("investment_transactions"))
-    sip_pairs = (clean_tx.filter(F.col("transaction_type") == "SIP")
-                 .groupBy("investor_id", "amfi_code").agg(F.count(F.lit(1)).alias("_n")))
-    fund_counts = (sip_pairs.join(per_investor.select("investor_id", "cohort_year"), "investor_id")
-                   .groupBy("cohort_year", "amfi_code").agg(F.sum("_n").alias("_n")))
+    fund_counts = (pairs.filter(F.col("_sip_n") > 0).select("investor_id", "amfi_code", "_sip_n")
+                   .join(per_investor.select("investor_id", "cohort_year"), "investor_id")
+                   .groupBy("cohort_year", "amfi_code").agg(F.sum("_sip_n").alias("_n")))
     named = fund_counts.join(funds.select("amfi_code", "scheme_name"), "amfi_code", "left")
     best = named.groupBy("cohort_year").agg(F.min(F.struct(
         (-F.col("_n")).alias("neg_n"), F.col("scheme_name").isNull().alias("no_name"),
