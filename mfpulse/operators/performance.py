@@ -443,13 +443,14 @@ def box_stats(values: DataFrame, groups: list[str], value: str = "v",
     quartiles = quartiles.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
+    # A value lies outside the whiskers exactly when it lies outside the fences
+    # (each whisker is the most extreme value inside its fence), so one pass
+    # finds both the whiskers and the outliers.
     whiskers = values.select(*groups, v).join(quartiles, groups).groupBy(*groups).agg(
         F.min(F.when(v >= lo_fence, v)).alias("lower_whisker"),
-        F.max(F.when(v <= hi_fence, v)).alias("upper_whisker"))
-    joined = values.select(*groups, v).join(whiskers, groups)
-    outliers = joined.groupBy(*groups).agg(
-        F.count_if((v < F.col("lower_whisker")) | (v > F.col("upper_whisker"))).alias("outliers"))
-    return quartiles.join(whiskers, groups).join(outliers, groups).select(
+        F.max(F.when(v <= hi_fence, v)).alias("upper_whisker"),
+        F.count_if((v < lo_fence) | (v > hi_fence)).alias("outliers"))
+    return quartiles.join(whiskers, groups).select(
         *groups, "observations", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers")
 
 
