@@ -132,3 +132,27 @@ def approx_distinct_investors_by_state(clean_tx: DataFrame, rsd: float = 0.01) -
     return clean_tx.groupBy("state").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.approx_count_distinct("investor_id", rsd).cast("long").alias("approx_investors"))
+
+
+def fund_flow_concentration(flows: DataFrame) -> DataFrame:
+    """How concentrated each month's investor inflows (SIP + lump sum) are across funds.
+
+    ``flows`` is the output of :func:`fund_flow_by_month`.  Per month: funds
+    with inflows, total inflow, the largest fund (smallest code on ties) and
+    its share, and the Herfindahl index of fund shares (0-10,000).  Every
+    figure is one partially aggregated reduction per month, so no task
+    gathers all funds of a month.
+    """
+    inflow = (F.col("sip_inflow_inr") + F.col("lumpsum_inflow_inr")).alias("inflow")
+    positive = flows.select("amfi_code", "month", inflow).filter(F.col("inflow") > 0)
+    per_month = positive.groupBy("month").agg(
+        F.count(F.lit(1)).alias("funds"),
+        F.sum("inflow").alias("inflow_inr"),
+        F.sum(F.col("inflow").cast("double") * F.col("inflow")).alias("_sq"),
+        F.min(F.struct((-F.col("inflow")).alias("neg"), F.col("amfi_code").alias("code"))).alias("_top"))
+    total = F.col("inflow_inr").cast("double")
+    return per_month.select(
+        "month", "funds", "inflow_inr", F.col("_top.code").alias("top_fund"),
+        (-F.col("_top.neg")).alias("top_fund_inflow_inr"),
+        (100.0 * -F.col("_top.neg") / total).alias("top_fund_share_pct"),
+        (10000.0 * F.col("_sq") / (total * total)).alias("flow_hhi"))

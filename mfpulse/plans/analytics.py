@@ -58,6 +58,12 @@ def fund_flow_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return investors.fund_flow_by_month(FundData(spark, data_dir).transactions)
 
 
+def fund_flow_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly concentration of investor inflows across funds: top fund share and Herfindahl index."""
+    flows = investors.fund_flow_by_month(FundData(spark, data_dir).transactions)
+    return investors.fund_flow_concentration(flows)
+
+
 def approx_distinct_investors_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return investors.approx_distinct_investors_by_state(FundData(spark, data_dir).transactions)
 
@@ -202,3 +208,16 @@ SELECT amfi_code, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
        count(*) AS transactions
 FROM tx GROUP BY 1, 2
 """)
+
+FUND_FLOW_CONCENTRATION_SQL = with_base("""
+SELECT month, count(*) AS funds, CAST(sum(inflow) AS BIGINT) AS inflow_inr,
+       arg_min(amfi_code, (-inflow, amfi_code)) AS top_fund, max(inflow) AS top_fund_inflow_inr,
+       100.0 * max(inflow) / CAST(sum(inflow) AS DOUBLE) AS top_fund_share_pct,
+       10000.0 * sum(CAST(inflow AS DOUBLE) * inflow) / (CAST(sum(inflow) AS DOUBLE) * CAST(sum(inflow) AS DOUBLE))
+         AS flow_hhi
+FROM (SELECT amfi_code, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+             CAST(sum(amount_inr) FILTER (WHERE transaction_type IN ('SIP', 'Lumpsum')) AS BIGINT) AS inflow
+      FROM tx GROUP BY 1, 2)
+WHERE inflow > 0
+GROUP BY month
+""")
