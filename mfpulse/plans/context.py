@@ -17,9 +17,11 @@ from mfpulse.sources.tables import RawTables
 class FundData:
     """Raw tables of one folder plus every derived DataFrame the jobs share.
 
-    Properties are lazy plans; nothing is computed until an action runs.
-    A caller that reuses one derived frame across several actions can
-    ``persist`` it (or write it) itself.
+    Properties are lazy plans, except the scorecard path: the panel, the
+    per-fund metrics and the scorecard are written once (see
+    :meth:`materialize`) because many later plans read them.  A caller that
+    reuses another derived frame across several actions can ``persist`` it
+    (or write it) itself.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):

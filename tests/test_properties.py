@@ -135,3 +135,22 @@ def test_transaction_cleaning_matches_brute_force(spark, rows):
     got = {r.investor_id: (r.transaction_date, r.transaction_type, r.amount_inr, r.kyc_status)
            for r in cleaning.clean_transactions(frame).collect()}
     assert got == expected
+
+
+def test_results_ignore_partitioning(spark, sf001):
+    from mfpulse.plans import analytics, dashboard, performance, warehouse
+    jobs = [warehouse.fact_transactions, performance.return_distribution, dashboard.sip_box_by_age,
+            analytics.investor_cohorts, dashboard.aum_latest_ranking]
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for partitions in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append([sorted(map(tuple, job(spark, sf001).collect()), key=repr) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    for first, second in zip(*results):
+        assert len(first) == len(second)
+        for a, b in zip(first, second):
+            assert all(x == y or (isinstance(x, float) and abs(x - y) <= 1e-9 * max(1.0, abs(x)))
+                       for x, y in zip(a, b))
