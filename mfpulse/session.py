@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,26 +37,15 @@ def build_session(master: str | None = None, app_name: str = "mfpulse",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables.
 
-    On a cluster this setting must name storage every executor can reach.
-    Only a local-mode session without the setting gets a private folder, and
-    the setting is then recorded on the session so later calls agree.
+    It is ``spark.checkpoint.dir``, or a folder in the session's warehouse
+    where that is unset.  On a cluster every executor reaches both.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
-    if root:
-        return root.rstrip("/")
-    master = spark.conf.get("spark.master", "")
-    if not master.startswith("local"):
-        raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="mfpulse-checkpoints-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    return root
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints").rstrip("/")
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run's outputs under the shared checkpoint root."""
-    path = f"{checkpoint_root(spark)}/mfpulse/{purpose}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A new path for one run's tables under the shared folder; Spark creates it on the first write."""
+    return f"{checkpoint_root(spark)}/mfpulse/{purpose}/{uuid.uuid4().hex}"
