@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ CAPACITY = 2048
 #: attention costs about 2 n^2 d and everything else 24 n d^2 operations.
 PAIR_COST = 1 / (12 * 2048)
 BLOCK_TOKENS = 1 << 21
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 
 PACKED = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -46,14 +47,22 @@ class WordIds:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.alphabet = _byte_alphabet()
+        self.packed = [n.to_bytes(4, "little") for n in range(self.tokenizer.get_vocab_size())]
         self.known: dict[bytes, bytes] = {}
+        self.letters: dict[bytes, bytes | None] = {}
 
     def _letters(self, word: bytes) -> bytes | None:
-        text = word.decode("utf-8", "replace")
-        if not text.isalpha() or text != text.lower() or not unicodedata.is_normalized("NFC", text):
-            return None
-        spelled = text if text.isascii() else word.decode("latin-1").translate(self.alphabet)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
+        if word.isalpha():
+            spelled = word.lower().decode()
+        else:
+            text = word.decode("utf-8", "replace")
+            if not text.isalpha() or not unicodedata.is_normalized("NFC", text):
+                return None
+            lowered = "".join(map(str.lower, text))
+            if not lowered.isalpha():
+                return None
+            spelled = lowered.encode().decode("latin-1").translate(self.alphabet)
+        return b"".join([self.packed[t.id] for t in self.tokenizer.model.tokenize(spelled)])
 
     def _whole(self, word: bytes) -> bytes:
         ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
@@ -61,26 +70,34 @@ class WordIds:
 
     def _word(self, word: bytes) -> bytes:
         core = word.rstrip(self.CLOSING)
-        if core != word and core:
-            ids = self.known.get(core) or self._letters(core)
-            if ids is not None and core.decode("utf-8", "replace").isalpha():
-                self.known[core] = ids
+        if len(core) < len(word):
+            if core and core not in self.letters:
+                self.letters[core] = self._letters(core)
+            ids = self.letters[core] if core else None
+            if ids is not None:
                 tail = word[len(core):]
                 if tail not in self.known:
                     self.known[tail] = self._whole(tail)
                 return ids + self.known[tail]
-        ids = self._letters(word)
+        ids = self.letters[word] if word in self.letters else self._letters(word)
         return self._whole(word) if ids is None else ids
 
     def encode(self, text: bytes) -> bytes:
         words = text.split()
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
+            self.letters.clear()
         for word in set(words).difference(self.known):
             self.known[word] = self._word(word)
         return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """One per Python worker, so that its tasks share the words already seen."""
+    return WordIds(path)
+
+
 def assign(lengths: np.ndarray, capacity: int, pair_cost: float) -> list[tuple[int, int, int, int]]:
     """Place documents of the given token counts; returns (document, start, length, sequence) pieces.
 
@@ -129,7 +146,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_i
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first = WordIds(tokenizer_path), TaskContext.get().partitionId() << 40
+        encoder, first = word_ids(tokenizer_path), TaskContext.get().partitionId() << 40
 
         def packed(ids: list[int], tokens: list[bytes], first: int) -> tuple[int, pa.RecordBatch]:
             lengths = np.array([len(t) // 4 for t in tokens], np.int64)
