@@ -28,7 +28,7 @@ from mfpulse.llm.tables import keep
 from mfpulse.llm.words import LOWER, mix, span_hashes, text_slices, word_spans
 
 #: Tokens of one block and, on average, of one shard.
-BLOCK_TOKENS = 1 << 21
+BLOCK_TOKENS = 1 << 20
 #: Weight of the word's own frequency in the smoothing, in tokens.
 PRIOR_TOKENS = 200.0
 #: Steps of the quantised probabilities in a unit of log10.

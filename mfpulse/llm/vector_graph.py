@@ -152,7 +152,8 @@ def build_index(vectors: DataFrame, id_column: str, vector_column: str, copies:
     points = keep(able.withColumn("place", place).where(F.col("place") <= copies)
                   .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")), "graph-points")
     shards = max(1, -(-points.count() // SHARD_VECTORS))
-    return keep(points.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)))
+    # a fixed number of partitions: by their bytes alone, Spark would put many shards into one long task
+    return keep(points.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards))).repartition(shards, "shard")
                 .groupBy("shard").applyInArrow(_index_shard, INDEX), "graph-index")
 
 
@@ -203,7 +204,9 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, id_column: str = "ve
     block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block")
     spread = asked.select("*", block, F.explode(F.expr(f"sequence(0L, {shards}L)")).alias("shard"))
     copies = index.select("*", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")).alias("block"))
-    found = (copies.groupBy("shard", "block").cogroup(spread.groupBy("shard", "block"))
+    tasks = (shards + 1) * blocks
+    found = (copies.repartition(tasks, "shard", "block").groupBy("shard", "block")
+             .cogroup(spread.repartition(tasks, "shard", "block").groupBy("shard", "block"))
              .applyInArrow(_search(nearest), "query_id long, vec_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")
