@@ -10,14 +10,14 @@ from mfpulse.functions.text import strip_ws
 # Accepted transaction date layouts, tried in this order.  Each is gated by
 # a pattern so that day and month must have their stated digits.
 TRANSACTION_DATE_FORMATS = (
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
-    (r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$", "dd-MM-yyyy"),
-    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "dd/MM/yyyy"),
-    (r"^[0-9]{1,2} [A-Za-z]{3} [0-9]{4}$", "d MMM yyyy"),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd"),
+    (r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z", "dd-MM-yyyy"),
+    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z", "dd/MM/yyyy"),
+    (r"^[0-9]{1,2} [A-Za-z]{3} [0-9]{4}\z", "d MMM yyyy"),
 )
 
 # A month key: four digits, a hyphen and a month 01-12.
-MONTH_KEY = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+MONTH_KEY = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 
 def parse_mixed_date(col: Column, formats=TRANSACTION_DATE_FORMATS) -> Column:

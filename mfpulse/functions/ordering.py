@@ -1,10 +1,11 @@
 """Global ordering without a single-task window.
 
 A window with no ``partitionBy`` pulls every row into one task.  These
-helpers number rows in a global order the distributed way: range-partition
-on the order, sort inside each partition, number rows locally, and add the
-row count of all earlier partitions (one small row per partition, broadcast).
-Ranks with ties and exact order statistics are built on the same numbering.
+helpers total up rows in a global order the distributed way: range-partition
+on the order, keep the rows with the number of their partition as a table,
+total up inside each partition, and add the total of all earlier partitions
+(one small row per partition, broadcast).  Row numbers, ranks with ties and
+exact order statistics are built on the same totals.
 """
 
 from __future__ import annotations
@@ -14,18 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
-
-# Inputs proven to hold at most this many rows are ordered in a single task.
-SINGLE_TASK_ROWS = 100_000
-
-
-def fits_one_task(df: DataFrame, limit: int = SINGLE_TASK_ROWS) -> bool:
-    """True when ``df`` has at most ``limit`` rows (reads at most limit + 1 rows).
-
-    Meant for already materialized inputs, where the check is cheap.
-    """
-    return df.limit(limit + 1).count() <= limit
+from mfpulse.session import run_folder
 
 
 def _columns(cols) -> list[Column]:
@@ -38,34 +28,35 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_row_numbers(df: DataFrame, order: Sequence, name: str = "row_number",
-                     partitions: int | None = None, small: bool = False) -> DataFrame:
-    """Add ``name`` = 1..N following ``order``; rows tied on it take any order.
+def running_total(df: DataFrame, order: Sequence, weight: Column, name: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``name``, the sum of ``weight`` over all rows up to this one in ``order``.
 
-    The range exchange is shared by the counting and numbering branches, so
-    both see the same partition contents.  ``small=True`` states that the
-    input is proven to fit one task (see :func:`fits_one_task`), and a plain
-    window is used instead.
+    The partitioned rows are written before they are counted, so every later
+    reading of them, also after a lost executor, finds the same partitions.
     """
     order_cols = _columns(order)
-    if small:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order_cols)).cast("long"))
     ranged = (df.repartitionByRange(_partitions(df, partitions), *order_cols)
-              .sortWithinPartitions(*order_cols)
-              .withColumn("_mf_mid", F.monotonically_increasing_id()))
-    tagged = (ranged
-              .withColumn("_mf_part", F.shiftright("_mf_mid", _LOCAL_BITS))
-              .withColumn("_mf_local", F.col("_mf_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
-    sizes = tagged.groupBy("_mf_part").agg(F.count(F.lit(1)).alias("_mf_size"))
+              .withColumn("_mf_part", F.spark_partition_id()).withColumn("_mf_weight", weight.cast("long")))
+    path = run_folder(df.sparkSession, "ordering")
+    ranged.write.parquet(path)
+    placed = df.sparkSession.read.schema(ranged.schema).parquet(path)
+    sizes = placed.groupBy("_mf_part").agg(F.sum("_mf_weight").alias("_mf_size"))
     before = Window.orderBy("_mf_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_mf_part", F.coalesce(F.sum("_mf_size").over(before), F.lit(0)).alias("_mf_offset"))
-    return (tagged.join(F.broadcast(offsets), "_mf_part")
-            .withColumn(name, (F.col("_mf_offset") + F.col("_mf_local") + 1).cast("long"))
-            .drop("_mf_mid", "_mf_part", "_mf_local", "_mf_offset"))
+    local = F.sum("_mf_weight").over(Window.partitionBy("_mf_part").orderBy(*order_cols)
+                                     .rowsBetween(Window.unboundedPreceding, 0))
+    return (placed.withColumn(name, local).join(F.broadcast(offsets), "_mf_part")
+            .withColumn(name, F.col("_mf_offset") + F.col(name)).drop("_mf_part", "_mf_weight", "_mf_offset"))
 
 
-def metric_ranks(df: DataFrame, keys: Sequence[str], metrics: dict[str, tuple[str, bool]],
-                 small: bool = False) -> DataFrame:
+def with_row_numbers(df: DataFrame, order: Sequence, name: str = "row_number",
+                     partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1..N following ``order``; rows tied on it take any order."""
+    return running_total(df, order, F.lit(1), name, partitions)
+
+
+def metric_ranks(df: DataFrame, keys: Sequence[str], metrics: dict[str, tuple[str, bool]]) -> DataFrame:
     """Ranks of every row on several metrics in one global numbering pass.
 
     ``metrics`` maps an output prefix to (column, descending).  The values
@@ -74,11 +65,8 @@ def metric_ranks(df: DataFrame, keys: Sequence[str], metrics: dict[str, tuple[st
     result has ``<prefix>_avg`` (mean position of tied values),
     ``<prefix>_min`` (lowest position of tied values) and ``<prefix>_n`` (how
     many values were ranked).  NULL and NaN values are not ranked.
-    ``small=True`` (input proven to fit one task) ranks with windows instead.
     """
     keys = list(keys)
-    if small:
-        return _window_ranks(df, keys, metrics)
     stacked = F.array(*[F.struct(F.lit(name).alias("_g"),
                                  (-F.col(col) if desc else F.col(col)).cast("double").alias("_v"))
                         for name, (col, desc) in metrics.items()])
@@ -99,52 +87,36 @@ def metric_ranks(df: DataFrame, keys: Sequence[str], metrics: dict[str, tuple[st
     return df.select(*keys).distinct().join(wide, keys, "left")
 
 
-def _window_ranks(df: DataFrame, keys: list[str], metrics: dict[str, tuple[str, bool]]) -> DataFrame:
-    cols = []
-    for name, (col, desc) in metrics.items():
-        v = F.col(col)
-        present = v.isNotNull() & ~F.isnan(v.cast("double"))
-        order = v.desc() if desc else v.asc()
-        by_presence = Window.partitionBy(present).orderBy(order)
-        ties = Window.partitionBy(present, v)
-        cols += [F.when(present, F.rank().over(by_presence) + (F.count(F.lit(1)).over(ties) - 1) / 2.0).alias(f"{name}_avg"),
-                 F.when(present, F.rank().over(by_presence)).alias(f"{name}_min"),
-                 F.when(present, F.sum(present.cast("long")).over(Window.partitionBy())).alias(f"{name}_n")]
-    return df.select(*keys, *cols)
-
-
 def exact_quantiles(df: DataFrame, value: str, probabilities: dict[str, float],
                     groups: Sequence[str] = ()) -> DataFrame:
     """Exact linearly interpolated quantiles (position p*(n-1)) per group.
 
-    Values are numbered in (group, value) order, so each group is a
-    contiguous run of positions; only the two order statistics around each
-    requested position are fetched.  No group is gathered into one task,
-    however large.  NULL, NaN and infinite values are left out.
+    Equal values are counted first, so only one row per distinct value is
+    ordered and a common value never fills a task.  The totals up to each
+    value then tell which two values stand around a wanted position.  NULL,
+    NaN and infinite values are left out.
     """
     groups = list(groups)
     v = F.col(value)
     finite = df.filter(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
-    numbered = with_row_numbers(finite.select(*groups, v.alias("_mf_v")),
-                                [*groups, "_mf_v"], "_mf_pos")
-    bounds = numbered.groupBy(*groups).agg(F.min("_mf_pos").alias("_mf_first"),
-                                           F.count(F.lit(1)).alias("_mf_n"))
+    counts = finite.groupBy(*groups, v.alias("_mf_v")).agg(F.count(F.lit(1)).alias("_mf_times"))
+    placed = running_total(counts, [*groups, "_mf_v"], F.col("_mf_times"), "_mf_end").withColumn(
+        "_mf_begin", F.col("_mf_end") - F.col("_mf_times"))
     wanted = F.array(*[F.struct(F.lit(k).alias("q"), F.lit(float(p)).alias("p"))
                        for k, p in probabilities.items()])
-    targets = (bounds.select(*groups, "_mf_first", "_mf_n", F.inline(wanted))
-               .withColumn("_mf_h", F.col("p") * (F.col("_mf_n") - 1))
-               .withColumn("_mf_lo", F.col("_mf_first") + F.floor("_mf_h"))
-               .withColumn("_mf_hi", F.col("_mf_first") + F.ceil("_mf_h"))
-               .withColumn("_mf_frac", F.col("_mf_h") - F.floor("_mf_h")))
-    needed = (targets.select(F.col("_mf_lo").alias("_mf_pos"))
-              .union(targets.select(F.col("_mf_hi").alias("_mf_pos"))).distinct())
-    picked = numbered.join(needed, "_mf_pos", "left_semi").select("_mf_pos", "_mf_v")
-    lo = picked.select(F.col("_mf_pos").alias("_mf_lo"), F.col("_mf_v").alias("_mf_lo_v"))
-    hi = picked.select(F.col("_mf_pos").alias("_mf_hi"), F.col("_mf_v").alias("_mf_hi_v"))
-    interpolated = (targets.join(lo, "_mf_lo").join(hi, "_mf_hi")
-                    .withColumn("_mf_q", F.col("_mf_lo_v")
-                                + F.col("_mf_frac") * (F.col("_mf_hi_v") - F.col("_mf_lo_v"))))
-    aggs = [F.max(F.when(F.col("q") == k, F.col("_mf_q"))).alias(k) for k in probabilities]
-    if groups:
-        return interpolated.groupBy(*groups).agg(F.max("_mf_n").alias("observations"), *aggs)
-    return interpolated.agg(F.max("_mf_n").alias("observations"), *aggs)
+    targets = (placed.groupBy(*[F.col(g).alias(f"_mf_{g}") for g in groups])
+               .agg(F.min("_mf_begin").alias("_mf_first"), F.sum("_mf_times").alias("_mf_n"))
+               .select(*[f"_mf_{g}" for g in groups], "_mf_first", "_mf_n", F.inline(wanted))
+               .withColumn("_mf_h", F.col("p") * (F.col("_mf_n") - 1)))
+    low, high = F.col("_mf_first") + F.floor("_mf_h"), F.col("_mf_first") + F.ceil("_mf_h")
+    holds = lambda at: (F.col("_mf_begin") <= at) & (at < F.col("_mf_end"))
+    same_group = F.lit(True)
+    for g in groups:
+        same_group = same_group & F.col(g).eqNullSafe(F.col(f"_mf_{g}"))
+    around = placed.join(targets, same_group & (holds(low) | holds(high)))
+    share = F.col("_mf_h") - F.floor("_mf_h")
+    found = around.groupBy(*groups, "q", "_mf_n", share.alias("_mf_share")).agg(
+        F.min("_mf_v").alias("_mf_low"), F.max("_mf_v").alias("_mf_high"))
+    value_at = F.col("_mf_low") + F.col("_mf_share") * (F.col("_mf_high") - F.col("_mf_low"))
+    aggs = [F.max(F.when(F.col("q") == k, value_at)).alias(k) for k in probabilities]
+    return found.groupBy(*groups).agg(F.max("_mf_n").alias("observations"), *aggs)

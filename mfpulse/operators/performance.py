@@ -299,19 +299,16 @@ SCORECARD_COLUMNS = (
     *SCORE_WEIGHTS, "fund_score", "sharpe_rank", "sortino_rank", "score_rank")
 
 
-def score_funds(metrics: DataFrame, as_of: DataFrame, small: bool = False) -> DataFrame:
-    """Percentile ranks, weighted score and score/ratio ranks of per-fund metrics.
-
-    ``small=True`` states that ``metrics`` is proven to fit one task.
-    """
-    ranked = metric_ranks(metrics, ["amfi_code"], {**PERCENTILE_METRICS, **RATIO_METRICS}, small=small)
+def score_funds(metrics: DataFrame, as_of: DataFrame) -> DataFrame:
+    """Percentile ranks, weighted score and score/ratio ranks of per-fund metrics."""
+    ranked = metric_ranks(metrics, ["amfi_code"], {**PERCENTILE_METRICS, **RATIO_METRICS})
     ranks = ranked.select("amfi_code", *_score_ranks(ranked), *_ratio_ranks(ranked))
     weighted = sum(F.col(name) * w for name, w in SCORE_WEIGHTS.items())
     scored = (attach_scalars(metrics.join(ranks, "amfi_code"), as_of)
               .withColumn("annual_risk_free_rate", F.lit(ANNUAL_RISK_FREE))
               .withColumn("fund_score", round_half_even(weighted, 2)))
     ranked = with_row_numbers(scored, [F.col("fund_score").desc_nulls_last(), F.col("scheme_name").asc(),
-                                       F.col("amfi_code").asc()], "score_rank", small=small)
+                                       F.col("amfi_code").asc()], "score_rank")
     return ranked.withColumn("score_rank", F.col("score_rank").cast("int")).select(*SCORECARD_COLUMNS)
 
 
@@ -346,9 +343,10 @@ def tracking_window(panel: DataFrame, benchmarks: DataFrame, calendar: DataFrame
     end = common.agg(F.max("date").alias("_end"))
     kept = attach_scalars(common, end).filter(F.col("date") >= F.add_months(F.col("_end"), -12 * years)).select("date")
     size = kept.agg(F.count(F.lit(1)).alias("_kept"))
-    checked = F.when(F.col("_kept") < min_dates, F.raise_error(
-        F.lit(f"fewer than {min_dates} common dates in the tracking window")).cast("date")).otherwise(F.col("date"))
-    kept = attach_scalars(kept, size).select(checked.alias("date"))
+    # the count has one row even where no date is left, so this fails for an empty window too
+    too_few = size.filter(F.col("_kept") < min_dates).select(F.raise_error(
+        F.lit(f"fewer than {min_dates} common dates in the tracking window")).cast("date").alias("date"))
+    kept = kept.unionByName(too_few)
     funds_on = fund_values.join(F.broadcast(kept), "date").select(
         F.col("amfi_code").cast("string").alias("series"), "amfi_code", "date", F.col("nav").alias("value"))
     index_on = closes.join(F.broadcast(kept), "date").select(

@@ -46,30 +46,12 @@ def var_cvar(returns: DataFrame, performance: DataFrame, confidence: float = 0.9
 
 
 def rolling_sharpe(returns: DataFrame, window: int = 90) -> DataFrame:
-    """mean / std * sqrt(252) over each fund's last ``window`` returns; NULL until full or flat.
-
-    Window sums come from running sums minus the running sums ``window``
-    rows earlier, so each row costs O(1) instead of re-aggregating its whole
-    frame.  A frame is flat when no return in it differs from the one
-    before it, counted the same way.
-    """
-    ordered = Window.partitionBy("amfi_code").orderBy("date")
-    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    """mean / std * sqrt(252) over each fund's last ``window`` returns; NULL until full or flat."""
+    frame = Window.partitionBy("amfi_code").orderBy("date").rowsBetween(1 - window, 0)
     r = F.col("daily_return")
-    changed = F.when(F.lag(r).over(ordered).isNull() | (r != F.lag(r).over(ordered)), 1).otherwise(0)
-    staged = returns.select(
-        "amfi_code", "date", "daily_return",
-        F.row_number().over(ordered).alias("_i"),
-        F.sum(r).over(running).alias("_s1"), F.sum(r * r).over(running).alias("_s2"),
-        F.sum(changed).over(running).alias("_c"))
-    back = lambda c, k: F.coalesce(F.lag(c, k).over(ordered), F.lit(0))
-    s1 = F.col("_s1") - back("_s1", window)
-    s2 = F.col("_s2") - back("_s2", window)
-    changes = F.col("_c") - back("_c", window - 1)
-    mean = s1 / window
-    var = F.greatest((s2 - s1 * s1 / window) / (window - 1), F.lit(0.0))
-    ratio = F.when((F.col("_i") >= window) & (changes > 0) & (var > 0), mean / F.sqrt(var) * SQRT_TRADING_DAYS)
-    return staged.select("amfi_code", "date", "daily_return", ratio.alias("rolling_sharpe_90d"))
+    full = (F.count(r).over(frame) == window) & (F.min(r).over(frame) < F.max(r).over(frame))
+    ratio = F.when(full, F.avg(r).over(frame) / F.stddev_samp(r).over(frame) * SQRT_TRADING_DAYS)
+    return returns.select("amfi_code", "date", "daily_return", ratio.alias("rolling_sharpe_90d"))
 
 
 def sharpe_by_scheme(returns: DataFrame, performance: DataFrame, daily_rf: float = SIMPLE_DAILY_RF) -> DataFrame:

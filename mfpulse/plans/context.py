@@ -7,7 +7,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mfpulse.functions.ordering import fits_one_task
 from mfpulse.operators import cleaning, investors, performance, portfolio, reporting, risk, warehouse
 from mfpulse.session import run_folder
 from mfpulse.sources import payloads
@@ -164,7 +163,7 @@ class FundData:
         metrics = self.materialize(performance.scorecard_metrics(
             self.dim_fund, performance.panel_metrics(panel, as_of),
             performance.return_metrics(performance.market_aligned_returns(panel), self.index_returns)))
-        return self.materialize(performance.score_funds(metrics, as_of, small=fits_one_task(metrics)))
+        return self.materialize(performance.score_funds(metrics, as_of))
 
     def tracking_series(self, top: int = 5, years: int = 3, min_dates: int = 500):
         chosen = self.scorecard.filter(F.col("score_rank") <= top).select("amfi_code")

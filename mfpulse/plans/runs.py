@@ -7,6 +7,7 @@ shared checkpoint root) and returns a small summary DataFrame.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -295,9 +296,9 @@ def full_refresh_run(spark: SparkSession, data_dir: str, output_dir: str | None
         try:
             summary = action(path)
             results.append((stage, "ok", f"{summary.count()} outputs", path))
-        except (RunFailed, ValueError) as exc:
+        except (RunFailed, ValueError, PySparkException) as exc:
             failed = True
-            results.append((stage, "failed", str(exc)[:500], path))
+            results.append((stage, "failed", str(exc), path))
     return spark.createDataFrame(results, RUN_SCHEMA)
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from mfpulse.functions.text import decimal_value, name_tokens, strip_ws
 
-RECORD_DATE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
-WHOLE_NUMBER = r"^-?[0-9]+$"
+RECORD_DATE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
+WHOLE_NUMBER = r"^-?[0-9]+\z"
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:

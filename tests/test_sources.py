@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mfpulse.sources.schemas import RAW_TABLES, column_types
-from mfpulse.sources.sinks import VersionedTables, write_csv
+from mfpulse.sources.sinks import VersionedTables, upsert_batch, write_csv
 from mfpulse.sources.tables import csv_dataset_scan, dataset_name, read_table
 
 TEXT_SAFE = ("fund_master", "aum_by_fund_house", "benchmark_indices", "monthly_sip_inflows", "category_inflows",
@@ -49,3 +49,16 @@ def test_versioned_tables_publish_all_or_nothing(spark):
     tables.commit(second, 2)
     assert tables.current_version() == second and tables.read("a").count() == 10
     assert tables.is_committed(2) and not tables.is_committed(3)
+
+
+def test_half_written_commit_is_done_again(spark):
+    """A commit record that broke off leaves only the writer's temporary folder."""
+    root = tempfile.mkdtemp(prefix="versions-")
+    os.makedirs(f"{root}/commits/{7:020d}/_temporary/0")
+    tables = VersionedTables(spark, root)
+    assert not tables.is_committed(7)
+    updates = spark.createDataFrame([(1, "new")], "id int, v string")
+    upsert_batch(tables, "t", updates, ["id"], 7, "id int, v string")
+    assert tables.is_committed(7) and tables.read("t").collect() == updates.collect()
+    upsert_batch(tables, "t", updates.limit(0), ["id"], 7, "id int, v string")
+    assert tables.read("t").count() == 1

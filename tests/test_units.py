@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from mfpulse.functions.dates import month_start
 from mfpulse.functions.ordering import exact_quantiles, metric_ranks, with_row_numbers
 from mfpulse.functions.stats import COMPOUNDED_DAILY_RF
 from mfpulse.operators import cleaning, investors, performance, portfolio, reporting, risk
@@ -137,10 +138,9 @@ def test_max_drawdown(spark, navs, expected):
     assert got == expected
 
 
-@pytest.mark.parametrize("small", [True, False])
-def test_average_and_lowest_ranks(spark, small):
+def test_average_and_lowest_ranks(spark):
     df = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 2.0), (4, 3.0), (5, None)], "amfi_code bigint, v double")
-    ranked = metric_ranks(df, ["amfi_code"], {"up": ("v", False), "down": ("v", True)}, small=small)
+    ranked = metric_ranks(df, ["amfi_code"], {"up": ("v", False), "down": ("v", True)})
     got = {r.amfi_code: (r.up_avg and 100 * r.up_avg / r.up_n, r.down_min) for r in ranked.collect()}
     assert got == {1: (25.0, 4), 2: (62.5, 2), 3: (62.5, 2), 4: (100.0, 1), 5: (None, None)}
 
@@ -251,3 +251,47 @@ def test_payload_landing_writes_per_scheme_folders(spark, sf001):
     folders = [f for f in os.listdir(os.path.join(out, "nav_records")) if f.startswith("scheme_code=")]
     assert summary["nav_records"] > 0 and summary["failed_payloads"] > 0 and len(folders) >= 1
     assert spark.read.parquet(os.path.join(out, "nav_records")).count() == summary["nav_records"]
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_row_numbers_with_columns_outside_the_order(spark, reuse):
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        df = spark.range(0, 120_000, 1, 9).select((F.col("id") * 7919 % 120_011).alias("k"), F.rand(3).alias("other"))
+        got = with_row_numbers(df, ["k"], "n").agg(F.count_distinct("n"), F.min("n"), F.max("n")).first()
+        assert tuple(got) == (120_000, 1, 120_000)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_quantiles_with_common_values_and_missing_groups(spark):
+    values = {"a": [5.0] * 500 + [1.0, 9.0, 7.5], None: [2.0, 4.0], "b": [3.0]}
+    df = spark.createDataFrame([(g, v) for g, vs in values.items() for v in vs + [None, float("nan")]], "g string, v double")
+    got = {r.g: r for r in exact_quantiles(df, "v", {"q1": 0.25, "high": 0.999}, ["g"]).collect()}
+    for group, numbers in values.items():
+        assert got[group].observations == len(numbers)
+        assert (got[group].q1, got[group].high) == pytest.approx(tuple(np.quantile(numbers, [0.25, 0.999])))
+
+
+def test_rolling_sharpe_recovers_from_a_very_large_return(spark):
+    returns = np.random.default_rng(1).normal(0.001, 0.01, 300)
+    returns[5] = 1e6
+    rows = [(1, D(2024, 1, 1) + dt.timedelta(days=i), float(r)) for i, r in enumerate(returns)]
+    got = risk.rolling_sharpe(spark.createDataFrame(rows, "amfi_code long, date date, daily_return double")).toPandas()
+    last = returns[-90:]
+    assert got.sort_values("date").rolling_sharpe_90d.iloc[-1] == pytest.approx(last.mean() / last.std(ddof=1) * 252 ** 0.5)
+
+
+def test_month_key_ends_with_the_text(spark):
+    df = spark.createDataFrame([("2024-01",), ("2024-01\n",)], "m string")
+    assert [r[0] is None for r in df.select(month_start(F.col("m"))).collect()] == [False, True]
+
+
+def test_tracking_without_common_dates_is_an_error(spark):
+    day = D(2024, 1, 1)
+    panel = spark.createDataFrame([(1, day, 10.0)], "amfi_code long, date date, nav double")
+    closes = spark.createDataFrame([(day + dt.timedelta(days=1), "NIFTY50", 1.0)],
+                                   "date date, index_name string, close_value double")
+    series, _ = performance.tracking_window(panel, closes, panel.select("date"), panel.select("amfi_code"))
+    with pytest.raises(Exception, match="common dates"):
+        series.collect()
