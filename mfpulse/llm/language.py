@@ -18,6 +18,8 @@ DIMENSION = 16
 EPOCHS = 8
 LEARNING_RATE = 0.5
 SAMPLE_PER_LANGUAGE = 800
+#: More names of languages than there are in use; the rarest beyond that are not learned.
+MOST_LANGUAGES = 10_000
 #: Share of rightly identified texts that calibration may reject.
 REJECTED_SHARE = 0.001
 
@@ -120,7 +122,7 @@ def _bags(texts: pa.Array) -> pa.Array:
         for a, b in zip(first, first[1:]):
             buckets, counts = np.unique(found[a:b], return_counts=True)
             bags.append({"buckets": buckets, "counts": counts})
-    return pa.array(bags, pa.struct([("buckets", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))]))
+    return pa.array(bags, pa.struct([("buckets", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))]))
 
 
 def train(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
@@ -135,21 +137,25 @@ def train(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
     rows = docs.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where(
         "text is not null and lang is not null")
     picked = F.rand(seed=11) < sample_per_language / F.col("rows")
-    sample = rows.join(rows.groupBy("lang").agg(F.count("*").alias("rows")), "lang").where(picked)
+    languages = rows.groupBy("lang").agg(F.count("*").alias("rows")).orderBy(F.desc("rows"), "lang").limit(MOST_LANGUAGES)
+    sample = rows.join(F.broadcast(languages), "lang").where(picked)
     words = F.filter(F.split("text", r"\s+"), lambda w: w != "")
     excerpt = lambda part, length: F.array_join(
         F.slice(words, 1 + F.floor(F.size(words) * part).cast("int"), F.lit(length)), " ")
     pieces = F.explode(F.array("text", excerpt(1 / 3, 2), excerpt(2 / 3, 6)))
-    bag = F.arrow_udf(_bags, "buckets array<bigint>, counts array<bigint>")
+    bag = F.arrow_udf(_bags, "buckets array<int>, counts array<int>")
     table = (sample.select("lang", F.xxhash64("text").alias("source"), pieces.alias("piece"))
              .select("lang", "source", bag("piece").alias("bag")).select("lang", "source", "bag.*")
-             .where(F.size("buckets") > 0).toPandas().sort_values(["source", "lang"], kind="stable"))
-    languages = sorted(table.lang.unique())
-    if not languages:
+             .where(F.size("buckets") > 0).toArrow().combine_chunks().sort_by([("source", "ascending"), ("lang", "ascending")]))
+    if not table.num_rows:
         return LanguageModel([], np.zeros((1, 1)))
-    wanted = np.searchsorted(languages, table.lang.to_numpy(dtype=str))
-    bags = [(np.asarray(b), np.asarray(c) / np.sum(c)) for b, c in zip(table.buckets, table.counts)]
-    aside = table.source.to_numpy() % 5 == 0
+    languages, wanted = np.unique(table["lang"].to_numpy().astype(str), return_inverse=True)
+    languages = languages.tolist()
+    lists = [table[n].combine_chunks() for n in ("buckets", "counts")]
+    cuts = np.cumsum(lists[0].value_lengths().to_numpy())[:-1]
+    buckets, counts = (np.split(column.flatten().to_numpy(), cuts) for column in lists)
+    bags = [(b, c / c.sum()) for b, c in zip(buckets, counts)]
+    aside = table["source"].to_numpy() % 5 == 0
     learned = np.flatnonzero(~aside) if not aside.all() else np.arange(len(bags))
     model = LanguageModel(languages, _descend([bags[i] for i in learned], wanted[learned], len(languages)))
     if aside.any():

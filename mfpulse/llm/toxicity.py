@@ -164,15 +164,33 @@ def _entries(column: pa.Array) -> pa.Array:
     parts = [(b - a, *word_counts(data, bounds)) for rows, data, bounds in text_slices(column)
              for a, b in [(rows.start, rows.stop)]]
     if not parts:
-        return pa.array([], pa.struct([("words", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))]))
+        return pa.array([], pa.struct([("words", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32()))]))
     ends = np.cumsum(np.concatenate([np.bincount(row, minlength=size) for size, row, _, _ in parts]))
     bounds = np.concatenate(([0], ends)).astype(np.int32)
     words = np.concatenate([word for _, _, word, _ in parts]).view(np.int64)
-    counts = np.concatenate([count for *_, count in parts])
+    counts = np.concatenate([count for *_, count in parts]).astype(np.int32)
     return pa.StructArray.from_arrays(
         [pa.ListArray.from_arrays(bounds, words), pa.ListArray.from_arrays(bounds, counts)], names=["words", "counts"])
 
 
+def _sample(table: pa.Table) -> Texts:
+    """The texts in the order of their ids, without the words that fewer than three of them have."""
+    rank = np.empty(table.num_rows, np.int32)
+    rank[np.argsort(table["doc_id"].to_numpy(), kind="stable")] = np.arange(table.num_rows)
+    sizes = np.concatenate([c.value_lengths().to_numpy() for c in table["words"].chunks])
+    row = np.repeat(rank, sizes)
+    word, count = (np.concatenate([c.flatten().to_numpy() for c in table[n].chunks]) for n in ("words", "counts"))
+    word = word.view(np.uint64)
+    length = np.bincount(row, count, table.num_rows)
+    ordered = np.sort(word)
+    common = ordered[:-2][ordered[2:] == ordered[:-2]]
+    common = common[np.append(True, common[1:] != common[:-1])[:len(common)]]
+    at = np.minimum(np.searchsorted(common, word), max(0, len(common) - 1))
+    kept = common[at] == word if len(common) else np.zeros(len(word), bool)
+    row, word, count = row[kept], word[kept], count[kept]
+    return Texts(table.num_rows, row, word, np.sqrt(count / length[row]))
+
+
 def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_column: str = "doc_id",
           text_column: str = "text", sample_per_class: int = SAMPLE_PER_CLASS) -> ToxicityChain:
     """Learn the 0/1 columns ``categories`` of ``labels`` in their order; the last one decides rejection.
@@ -187,18 +205,16 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_colu
     shares = {r[0]: r[1] for r in labels.groupBy(last).agg(F.count("*")).collect()}
     picked = [labels.where(last == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_per_class)
               for value in (0, 1)]
-    entries = F.arrow_udf(_entries, "words array<bigint>, counts array<bigint>")
+    entries = F.arrow_udf(_entries, "words array<bigint>, counts array<int>")
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).where("text is not null")
     table = (texts.join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
-             .withColumn("entries", entries("text")).select("doc_id", *categories, "entries.*")
-             .toPandas().sort_values("doc_id", kind="stable"))
-    if not len(table):
+             .withColumn("entries", entries("text")).select("doc_id", *categories, "entries.*").toArrow())
+    if not table.num_rows:
         return ToxicityChain(list(categories))
-    sizes = table.words.map(len).to_numpy()
-    sample = Texts.of(len(table), np.repeat(np.arange(len(table)), sizes),
-                      np.concatenate(table.words.to_list()).astype(np.int64).view(np.uint64),
-                      np.concatenate(table.counts.to_list()).astype(np.int64))
-    wanted = table[list(categories)].to_numpy(float)
+    sample = _sample(table)
+    order = np.argsort(table["doc_id"].to_numpy(), kind="stable")
+    wanted = np.column_stack([table[c].cast(pa.float64()).to_numpy() for c in categories])[order]
+    del table
     taken = {value: max(1, int((wanted[:, -1] == value).sum())) for value in (0, 1)}
     weight = np.array([shares.get(int(v), 0) / taken[int(v)] for v in wanted[:, -1]])
     return fit_chain(sample, wanted, weight, categories)
