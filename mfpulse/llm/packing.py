@@ -20,8 +20,8 @@ CAPACITY = 2048
 #: Quadratic cost of a token pair over the linear cost of a token, for layers 2048 wide:
 #: attention costs about 2 n^2 d and everything else 24 n d^2 operations.
 PAIR_COST = 1 / (12 * 2048)
-BLOCK_TOKENS = 1 << 21
-CACHED_WORDS = 500_000
+BLOCK_TOKENS = 1 << 20
+CACHED_WORDS = 200_000
 
 PACKED = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -140,7 +140,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_i
     null or empty text is that one id.  Other columns are ignored; repeated
     rows are packed each for itself.
 
-    Documents are packed where they are read, in blocks of about two million
+    Documents are packed where they are read, in blocks of about a million
     tokens, each padded by less than one sequence.  Nothing is shuffled, and a
     block that is lost is packed again in the same way.
     """
