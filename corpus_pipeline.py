@@ -33,10 +33,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document of the smallest id from every group of near duplicates."""
-    groups = simhash.near_duplicate_groups(docs)
-    first = keep(groups.where("doc_id = component_id").select("doc_id").distinct(), "pipeline-first-documents")
-    return docs.join(first, "doc_id", "left_semi")
+    """The document of the smallest id from every group of near duplicates; rows without an id stay.
+
+    The ids to drop are joined, not those to keep: they are far fewer, so the
+    texts are seldom shuffled.
+    """
+    groups = simhash.near_duplicate_groups(docs).where("doc_id is not null")
+    copies = groups.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copy"))
+    return docs.join(keep(copies.where("copy").select("doc_id"), "pipeline-copies"), "doc_id", "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

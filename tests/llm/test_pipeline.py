@@ -15,3 +15,13 @@ def test_stages_keep_the_columns_and_drop_rows(spark, sf001):
 def test_run_packs_what_is_left(spark, sf001):
     rows = corpus_pipeline.run(spark, sf001)
     assert {"doc_id", "ids", "sequence_id", "offset"} <= set(rows.columns) and rows.count() > 500
+
+
+def test_one_document_of_each_group_stays(spark):
+    # Made-up texts: 2 and 3 repeat 1, and one row has no id.
+    text = " ".join(f"word{n}" for n in range(60))
+    other = " ".join(f"term{n}" for n in range(60))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, text.upper()), (4, other), (4, text), (None, "no id at all")],
+                                 "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").select("doc_id").collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["1", "4", "4", "None"]
