@@ -11,6 +11,10 @@ PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Whitespace removed around values: space, tab, newline, vertical tab, form feed, carriage return.
 WHITESPACE = " \t\n\x0b\f\r"
 
+# Characters that lower-casing leaves alone but case folding turns into ASCII letters.
+FOLDS_TO_ASCII = {c: c.casefold() for c in map(chr, range(0x80, 0x10000))
+                  if c.lower() == c != c.casefold() and any("a" <= f <= "z" for f in c.casefold())}
+
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing whitespace (tabs and newlines too)."""
@@ -28,8 +32,11 @@ def decimal_value(col: Column) -> Column:
 
 
 def casefold(col: Column) -> Column:
-    """Case folding for matching tokens (Unicode lower case)."""
-    return F.lower(col)
+    """Unicode case folding, as far as ASCII letters can come of it ('ß' gives 'ss')."""
+    folded = F.lower(col)
+    for char, letters in FOLDS_TO_ASCII.items():
+        folded = F.replace(folded, F.lit(char), F.lit(letters))
+    return F.when(F.octet_length(col) == F.char_length(col), F.lower(col)).otherwise(folded)
 
 
 def category_token(col: Column) -> Column:

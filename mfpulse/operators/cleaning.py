@@ -53,7 +53,7 @@ def nav_usable(nav_history: DataFrame) -> DataFrame:
 
 
 def nav_latest_versions(nav_history: DataFrame) -> DataFrame:
-    """The latest published readable version per (fund, date), positive or not.
+    """The latest published readable version per (fund, date), positive or not, and how many ``versions`` there were.
 
     Rows are clustered by fund once; the aggregation and every later
     per-fund window reuse that partitioning instead of shuffling again.
@@ -61,7 +61,7 @@ def nav_latest_versions(nav_history: DataFrame) -> DataFrame:
     return (nav_usable(nav_history)
             .repartition("amfi_code")
             .groupBy("amfi_code", "date")
-            .agg(F.max_by("nav", "published_at").alias("nav")))
+            .agg(F.max_by("nav", "published_at").alias("nav"), F.count(F.lit(1)).alias("versions")))
 
 
 def nav_dedup(nav_history: DataFrame) -> DataFrame:
@@ -70,7 +70,11 @@ def nav_dedup(nav_history: DataFrame) -> DataFrame:
     A bad latest version removes the date even when an earlier version was
     positive, because versions are resolved before the positivity rule.
     """
-    return nav_latest_versions(nav_history).filter(F.col("nav") > 0)
+    return positive_navs(nav_latest_versions(nav_history))
+
+
+def positive_navs(latest: DataFrame) -> DataFrame:
+    return latest.filter(F.col("nav") > 0).select("amfi_code", "date", "nav")
 
 
 def nav_calendar_fill(clean_nav: DataFrame) -> DataFrame:
@@ -101,15 +105,15 @@ def daily_returns(clean_nav: DataFrame) -> DataFrame:
 def nav_cleaning_counts(nav_history: DataFrame) -> DataFrame:
     """One row: rows in, unusable, older duplicates, non-positive, rows out and filled days."""
     raw = nav_history.agg(F.count(F.lit(1)).alias("nav_rows_in"))
-    usable = nav_usable(nav_history).agg(F.count(F.lit(1)).alias("_usable"))
-    latest = nav_latest_versions(nav_history)
-    per_fund = (latest.filter(F.col("nav") > 0).groupBy("amfi_code")
-                .agg((F.datediff(F.max("date"), F.min("date")) + 1).alias("_span"),
-                     F.count(F.lit(1)).alias("_rows")))
-    kept = latest.agg(F.count(F.lit(1)).alias("_keys"),
-                      F.count_if(F.col("nav") <= 0).alias("nav_nonpositive"))
-    filled = per_fund.agg(F.coalesce(F.sum(F.col("_span") - F.col("_rows")), F.lit(0)).alias("nav_filled"))
-    out = raw.crossJoin(usable).crossJoin(kept).crossJoin(filled)
+    good = F.col("nav") > 0
+    per_fund = nav_latest_versions(nav_history).groupBy("amfi_code").agg(
+        F.sum("versions").alias("_usable"), F.count(F.lit(1)).alias("_keys"), F.count_if(good).alias("_rows"),
+        (F.datediff(F.max(F.when(good, F.col("date"))), F.min(F.when(good, F.col("date")))) + 1).alias("_span"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    out = raw.crossJoin(per_fund.agg(
+        total(F.col("_usable")).alias("_usable"), total(F.col("_keys")).alias("_keys"),
+        total(F.col("_keys") - F.col("_rows")).alias("nav_nonpositive"),
+        total(F.col("_span") - F.col("_rows")).alias("nav_filled")))
     return out.select(
         "nav_rows_in",
         (F.col("nav_rows_in") - F.col("_usable")).alias("nav_unusable"),
@@ -161,7 +165,7 @@ def classify_transactions(transactions: DataFrame) -> DataFrame:
     return staged.withColumn("reject_reason", reason)
 
 
-def _kept_transactions(classified: DataFrame) -> DataFrame:
+def kept_transactions(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reject_reason").isNull()).select(
         "investor_id", F.col("_date").alias("transaction_date"), "amfi_code",
         F.col("_type").alias("transaction_type"), F.col("_amount").cast("long").alias("amount_inr"),
@@ -176,7 +180,7 @@ def clean_transactions(transactions: DataFrame) -> DataFrame:
     amount is truncated toward zero after the positivity test, so '0.5'
     passes as 0 (and is reported by the load's constraint check).
     """
-    return _kept_transactions(classify_transactions(transactions))
+    return kept_transactions(classify_transactions(transactions))
 
 
 def rejected_transactions(transactions: DataFrame) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mfpulse.operators import quality as ops
 from mfpulse.plans.base_sql import date_key_sql, with_base
 from mfpulse.plans.context import FundData
+from mfpulse.session import run_folder
 from mfpulse.sources import payloads
 from mfpulse.sources.schemas import RAW_TABLES, column_types
+from mfpulse.sources.sinks import SUMMARY_SCHEMA, counted_write, export_reports
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +19,16 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.raw_source_profile(FundData(spark, data_dir).raw.all())
+    """Profile of every raw table; the reports on fund attributes and codes are written beside it."""
+    data = FundData(spark, data_dir)
+    export_reports(spark, code_reports(data), run_folder(spark, "source-profile"))
+    return ops.raw_source_profile(data.raw.all())
+
+
+def code_reports(data: FundData) -> dict[str, DataFrame]:
+    master, nav = data.raw.fund_master, data.raw.nav_history
+    return {"attribute_domains": ops.attribute_domains(master), "code_shape_profile": ops.code_shape_profile(master, nav),
+            "code_coverage": ops.code_coverage(master, nav)}
 
 
 def attribute_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +74,29 @@ def scheme_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nav_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.nav_payload_records(FundData(spark, data_dir).payloads)
+    """Land the payloads in a new folder and return the NAV rows written there."""
+    root = run_folder(spark, "nav-payloads")
+    ingest_nav_payloads(spark, data_dir, root)
+    return spark.read.schema(payloads.RECORD_SCHEMA).parquet(f"{root}/nav_records").select(
+        *[c.split()[0] for c in payloads.RECORD_SCHEMA.split(", ")])
+
+
+def ingest_nav_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land NAV service payloads: flattened rows in one folder per scheme,
+    failed payloads quarantined with their first failure, and name
+    mismatches written as warnings.  Returns (report, rows, path).
+    """
+    output_dir = output_dir or run_folder(spark, "nav-payloads")
+    parsed = FundData(spark, data_dir).payloads
+    records = payloads.nav_payload_records(parsed).hint("rebalance", "scheme_code")
+    warnings = payloads.scheme_name_match(parsed).filter(~F.col("name_matches"))
+    rows = []
+    for report, df, folder, key in (("nav_records", records, "nav_records", "scheme_code"),
+                                    ("failed_payloads", payloads.failed_payloads(parsed), "quarantine", None),
+                                    ("name_warnings", warnings, "name_warnings", None)):
+        path = f"{output_dir}/{folder}"
+        rows.append((report, counted_write(df, path, "parquet", key), path))
+    return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
 # ---------------------------------------------------------- relational form

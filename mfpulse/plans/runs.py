@@ -8,7 +8,7 @@ shared checkpoint root) and returns a small summary DataFrame.
 from __future__ import annotations
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mfpulse.operators import cleaning, investors, quality, reporting, validation
@@ -19,32 +19,12 @@ from mfpulse.plans.base_sql import with_base
 from mfpulse.plans.context import FundData
 from mfpulse.plans.quality import STAR_CTES
 from mfpulse.session import run_folder
-from mfpulse.sources import payloads
-from mfpulse.sources.sinks import VersionedTables, write_csv, write_parquet
-
-SUMMARY_SCHEMA = "report string, rows bigint, path string"
-
+from mfpulse.sources.sinks import VersionedTables, counted_write, export_reports
 
 class RunFailed(RuntimeError):
     """A stage of a run found data that must not be published."""
 
 
-def _counted_write(df: DataFrame, path: str, fmt: str = "csv", partition_by=None) -> int:
-    """Write ``df`` and return its row count, observed during the write itself."""
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if fmt == "csv":
-        write_csv(observed, path, partition_by)
-    else:
-        write_parquet(observed, path, partition_by)
-    return int(obs.get["rows"])
-
-
-def export_reports(spark: SparkSession, reports: dict[str, DataFrame], folder: str, fmt: str = "csv") -> DataFrame:
-    rows = [(name, _counted_write(df, f"{folder}/{name}", fmt), f"{folder}/{name}") for name, df in reports.items()]
-    return spark.createDataFrame(rows, SUMMARY_SCHEMA)
-
-
 # ------------------------------------------------------------ warehouse load
 
 SOURCE_AS_GIVEN = ("fund_master", "portfolio_holdings", "aum_by_fund_house", "benchmark_indices",
@@ -74,10 +54,10 @@ def load_warehouse(spark: SparkSession, data_dir: str, warehouse_root: str) -> D
     version = tables.new_version()
     expected = {}
     for name, df in {**sources, **star}.items():
-        expected[name] = _counted_write(df, tables.table_path(version, name), "parquet")
-    _counted_write(cleaning.rejected_transactions(raw.investor_transactions),
+        expected[name] = counted_write(df, tables.table_path(version, name), "parquet")
+    counted_write(cleaning.rejected_transactions(raw.investor_transactions),
                    f"{warehouse_root}/quarantine/{version}/rejected_transactions", "parquet")
-    _counted_write(validation.cleaning_errors(raw.investor_transactions, raw.scheme_performance, raw.all()),
+    counted_write(validation.cleaning_errors(raw.investor_transactions, raw.scheme_performance, raw.all()),
                    f"{warehouse_root}/quarantine/{version}/cleaning_errors", "parquet")
     written = {name: spark.read.parquet(tables.table_path(version, name)) for name in expected}
     counts = {name: df.count() for name, df in written.items()}
@@ -243,26 +223,6 @@ def final_report_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_figures(FundData(spark, data_dir))
 
 
-# ---------------------------------------------------------- payload landing
-
-def ingest_nav_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land NAV service payloads: flattened rows in one folder per scheme,
-    failed payloads quarantined with their first failure, and name
-    mismatches written as warnings.  Returns (report, rows, path).
-    """
-    root = output_dir or run_folder(spark, "nav-payloads")
-    parsed = FundData(spark, data_dir).payloads
-    rows = [
-        ("nav_records", _counted_write(payloads.nav_payload_records(parsed), f"{root}/nav_records", "parquet",
-                                       partition_by="scheme_code"), f"{root}/nav_records"),
-        ("failed_payloads", _counted_write(payloads.failed_payloads(parsed), f"{root}/quarantine", "parquet"),
-         f"{root}/quarantine"),
-        ("name_warnings", _counted_write(payloads.scheme_name_match(parsed).filter(~F.col("name_matches")),
-                                         f"{root}/name_warnings", "parquet"), f"{root}/name_warnings"),
-    ]
-    return spark.createDataFrame(rows, SUMMARY_SCHEMA)
-
-
 # ------------------------------------------------------------- full refresh
 
 RUN_SCHEMA = "stage string, status string, detail string, path string"
@@ -279,9 +239,7 @@ def full_refresh_run(spark: SparkSession, data_dir: str, output_dir: str | None
     stages = [
         ("source_profile", lambda path: export_reports(spark, {
             "raw_source_profile": quality.raw_source_profile(data.raw.all()),
-            "attribute_domains": quality.attribute_domains(data.raw.fund_master),
-            "code_shape_profile": quality.code_shape_profile(data.raw.fund_master, data.raw.nav_history),
-            "code_coverage": quality.code_coverage(data.raw.fund_master, data.raw.nav_history)}, path)),
+            **quality_jobs.code_reports(data)}, path)),
         ("clean_and_load", lambda path: _require_loaded(load_warehouse(spark, data_dir, path))),
         ("analytics", lambda path: export_reports(spark, analytics_reports(data), path)),
         ("performance", lambda path: performance_scorecard_report(spark, data_dir, path)),

@@ -7,28 +7,46 @@ name check and the flattening all read that parsed form.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mfpulse.functions.text import decimal_value, name_tokens, strip_ws
 
 RECORD_DATE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 WHOLE_NUMBER = r"^-?[0-9]+\z"
+RECORD_SCHEMA = ("payload_id bigint, scheme_code bigint, requested_scheme_name string, scheme_name string, "
+                 "date date, nav double")
+
+
+def _whole_object(body: Column) -> Column:
+    """Whether the text is one JSON object and nothing else.
+
+    The JSON functions stop reading where the first value ends.  Wrapped as
+    the only item of a list and as the only field of an object, the text
+    parses both ways only if nothing follows that value.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    closed = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull()
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone & closed, F.lit(False))
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Payload rows with the JSON fields the checks need, plus the first failure."""
+    """Payload rows with the JSON fields the checks need, plus the first failure.
+
+    ``meta`` and ``data`` are read by type, so a text that merely spells an
+    object or a list is neither, and each record is read for itself.
+    """
     body = F.col("body")
-    meta = F.get_json_object(body, "$.meta")
-    data = F.get_json_object(body, "$.data")
     staged = payloads.select(
         "payload_id", "requested_code", "requested_name", "fetched_at",
-        F.json_object_keys(body).isNotNull().alias("_is_object"),
-        F.json_object_keys(meta).isNotNull().alias("_meta_object"),
-        F.json_array_length(data).cast("long").alias("records"),
-        F.from_json(data, "array<map<string,string>>").alias("_records"),
+        _whole_object(body).alias("_is_object"),
+        F.from_json(body, "meta map<string,string>, data array<string>").alias("_parts"),
         F.get_json_object(body, "$.meta.scheme_code").alias("_code_text"),
         F.get_json_object(body, "$.meta.scheme_name").alias("_name"))
+    staged = staged.select(
+        "*", F.col("_parts.meta").isNotNull().alias("_meta_object"),
+        F.when(F.col("_parts.data").isNotNull(), F.size("_parts.data")).cast("long").alias("records"),
+        F.transform("_parts.data", lambda r: F.from_json(r, "map<string,string>")).alias("_records")).drop("_parts")
     recs = F.col("_records")
     has_date = F.exists(recs, lambda r: F.map_contains_key(r, "date"))
     has_nav = F.exists(recs, lambda r: F.map_contains_key(r, "nav"))

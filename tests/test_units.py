@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from mfpulse.functions.dates import month_start
 from mfpulse.functions.ordering import exact_quantiles, metric_ranks, with_row_numbers
 from mfpulse.functions.stats import COMPOUNDED_DAILY_RF
+from mfpulse.functions.text import casefold
 from mfpulse.operators import cleaning, investors, performance, portfolio, reporting, risk
+from mfpulse.operators.validation import DataValidationError
+from mfpulse.plans import cleaning as cleaning_jobs
+from mfpulse.sources import payloads
 
 D = dt.date
 
@@ -245,7 +249,7 @@ def test_validation_report_and_strict_check(spark, sf001):
 def test_payload_landing_writes_per_scheme_folders(spark, sf001):
     import os
     import tempfile
-    from mfpulse.plans.runs import ingest_nav_payloads
+    from mfpulse.plans.quality import ingest_nav_payloads
     out = os.path.join(tempfile.mkdtemp(prefix="payloads-"), "landing")
     summary = {r.report: r.rows for r in ingest_nav_payloads(spark, sf001, out).collect()}
     folders = [f for f in os.listdir(os.path.join(out, "nav_records")) if f.startswith("scheme_code=")]
@@ -295,3 +299,52 @@ def test_tracking_without_common_dates_is_an_error(spark):
     series, _ = performance.tracking_window(panel, closes, panel.select("date"), panel.select("amfi_code"))
     with pytest.raises(Exception, match="common dates"):
         series.collect()
+
+
+def test_payloads_are_judged_by_json_type(spark):
+    # Made-up service answers, some broken on purpose.
+    record = '{"date": "02-01-2024", "nav": "10.5"}'
+    meta = '{"scheme_code": 7, "scheme_name": "A"}'
+    good = f'{{"meta": {meta}, "data": [{record}]}}'
+    spelled = '"{\\"scheme_code\\": 7}"'
+    cases = {
+        good: (None, 1), f" {good}\n": (None, 1),
+        f'{{"meta": {meta}, "data": [5, null, {record}]}}': (None, 3),
+        f"{good} and more": ("not_object", None), f"{good}]": ("not_object", None), f"{good}}}": ("not_object", None),
+        f"{good},{good}": ("not_object", None), f"[{good}]": ("not_object", None), "": ("not_object", None),
+        f'{{"meta": {meta}, "data": "[1, 2]"}}': ("no_meta_or_data", None),
+        f'{{"meta": {spelled}, "data": [{record}]}}': ("no_meta_or_data", 1),
+        f'{{"meta": {meta}, "data": {{}}}}': ("no_meta_or_data", None),
+        f'{{"meta": {meta}, "data": []}}': ("no_records", 0),
+        f'{{"meta": {meta}, "data": [{{"date": "02-01-2024"}}]}}': ("missing_fields", 1),
+        f'{{"meta": {{}}, "data": [{record}]}}': ("code_mismatch", 1),
+    }
+    rows = [(n, 7, "A", None, body) for n, body in enumerate([*cases, None])]
+    parsed = payloads.parse_payloads(spark.createDataFrame(
+        rows, "payload_id long, requested_code long, requested_name string, fetched_at timestamp, body string"))
+    got = {r.payload_id: (r.failure, r.records) for r in payloads.nav_payload_audit(parsed).collect()}
+    assert [got[n] for n in range(len(rows))] == [*cases.values(), ("not_object", None)]
+    assert payloads.nav_payload_records(parsed).where("nav = 10.5").count() == 3
+
+
+def test_case_folding_reaches_ascii_letters(spark):
+    texts = ["Straße", "GROẞ", "ſip", "ﬁve", "Plain", "É", None]
+    df = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "n int, t string")
+    got = {r.n: r.f for r in df.select("n", casefold(F.col("t")).alias("f")).collect()}
+    assert [got[n] for n in range(len(texts))] == [t and t.casefold() for t in texts]
+
+
+def test_clean_nav_without_rows_is_an_error(spark, tmp_path):
+    nav_frame(spark, [(1, D(2024, 1, 1), "0", ts(1)), (1, D(2024, 1, 2), "N.A.", ts(2))]).write.parquet(f"{tmp_path}/nav_history.parquet")
+    with pytest.raises(DataValidationError, match="clean NAV history is empty"):
+        cleaning_jobs.nav_dedup(spark, str(tmp_path))
+
+
+def test_rejected_transactions_are_set_aside_by_reason(spark, sf001, caplog):
+    with caplog.at_level("INFO", "mfpulse.plans.cleaning"):
+        cleaning_jobs.clean_transactions(spark, sf001)
+    raw = spark.read.parquet(f"{sf001}/investor_transactions.parquet")
+    expected = {r.reject_reason: r["count"] for r in cleaning.rejected_transactions(raw).groupBy("reject_reason").count().collect()}
+    bad, path = caplog.records[-1].args
+    assert bad == expected["bad_amount"]
+    assert {reason: spark.read.parquet(f"{path}/reject_reason={reason}").count() for reason in expected} == expected
