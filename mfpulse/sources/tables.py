@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,8 +18,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One raw table, ``<data_dir>/<name>.parquet`` (a file or a folder of files)."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One raw table, ``<data_dir>/<name>.parquet`` (a file or a folder of files).
+
+    Where there is none, the CSV export ``<name>.csv`` is read, whose name may
+    begin with a number as in ``02_nav_history.csv``.
+    """
+    try:
+        return spark.read.parquet(table_path(data_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return csv_dataset_scan(spark, f"{data_dir.rstrip('/')}/{{{name},[0-9]*[_-]{name}}}.csv", name)
 
 
 class RawTables:

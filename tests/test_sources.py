@@ -4,8 +4,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from mfpulse.plans import analytics, dashboard
 from mfpulse.sources.schemas import RAW_TABLES, column_types
 from mfpulse.sources.sinks import VersionedTables, upsert_batch, write_csv
 from mfpulse.sources.tables import csv_dataset_scan, dataset_name, read_table
@@ -62,3 +64,18 @@ def test_half_written_commit_is_done_again(spark):
     assert tables.is_committed(7) and tables.read("t").collect() == updates.collect()
     upsert_batch(tables, "t", updates.limit(0), ["id"], 7, "id int, v string")
     assert tables.read("t").count() == 1
+
+
+def test_jobs_read_a_folder_of_csv_exports(spark, sf001, tmp_path):
+    for number, name in ((1, "fund_master"), (2, "nav_history"), (None, "scheme_performance")):
+        file = f"{name}.csv" if number is None else f"{number:02d}_{name}.csv"
+        write_csv(read_table(spark, sf001, name), f"{tmp_path}/{file}")
+    for job in (analytics.var_cvar, dashboard.fund_screen):
+        expected, got = job(spark, sf001), job(spark, str(tmp_path))
+        assert got.dtypes == expected.dtypes and expected.count() > 0
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        read_table(spark, str(tmp_path), "fund_master")
