@@ -106,6 +106,10 @@ class FundData:
                 "fact_transactions": self.fact_transactions, "fact_performance": self.fact_performance,
                 "fact_aum": self.fact_aum}
 
+    def stored_star_tables(self) -> dict[str, DataFrame]:
+        """The star schema written once, for checks that read every table several times."""
+        return {name: self.materialize(df) for name, df in self.star_tables().items()}
+
     # performance study
     @cached_property
     def calendar(self) -> DataFrame:

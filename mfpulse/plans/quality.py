@@ -46,11 +46,11 @@ def code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.foreign_key_check(FundData(spark, data_dir).star_tables())
+    return ops.foreign_key_check(FundData(spark, data_dir).stored_star_tables())
 
 
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.constraint_check(FundData(spark, data_dir).star_tables())
+    return ops.constraint_check(FundData(spark, data_dir).stored_star_tables())
 
 
 def dataset_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
