@@ -260,16 +260,18 @@ def nav_staleness(panel: DataFrame, calendar: DataFrame, funds: DataFrame, max_l
     A fund's last panel date is the last market date carrying its NAV; its
     position in the numbered calendar (one row per market day, broadcast)
     gives the lag to the latest market date with an equi-join.  Funds more
-    than ``max_lag`` market days behind are flagged stale.
+    than ``max_lag`` market days behind are flagged stale, and so are listed
+    funds without any NAV, whose date and lag are null.
     """
     numbered = calendar.select("date", F.row_number().over(Window.orderBy("date")).alias("_pos"))
     last = numbered.agg(F.max("_pos").alias("_last_pos"), F.max("date").alias("last_market_date"))
     per_fund = panel.groupBy("amfi_code").agg(F.max("date").alias("date"))
-    placed = attach_scalars(per_fund.join(F.broadcast(numbered), "date"), last)
+    listed = funds.filter(F.col("amfi_code").isNotNull()).select("amfi_code", "scheme_name")
+    placed = attach_scalars(per_fund.join(F.broadcast(numbered), "date").join(listed, "amfi_code", "full"), last)
     behind = (F.col("_last_pos") - F.col("_pos")).cast("long")
-    return (placed.join(funds.select("amfi_code", "scheme_name"), "amfi_code", "left")
-            .select("amfi_code", "scheme_name", F.col("date").alias("latest_nav_date"), "last_market_date",
-                    behind.alias("market_days_behind"), (behind > max_lag).alias("stale")))
+    return placed.select(
+        "amfi_code", "scheme_name", F.col("date").alias("latest_nav_date"), "last_market_date",
+        behind.alias("market_days_behind"), F.coalesce(behind > max_lag, F.lit(True)).alias("stale"))
 
 
 def normalize_codes(df: DataFrame, column: str) -> DataFrame:

@@ -364,8 +364,9 @@ SELECT 'sharpe_rank_range', CAST(max(sharpe_rank) AS DOUBLE),
 """, STUDY_CTES)
 
 NAV_STALENESS_SQL = with_base("""
-SELECT l.amfi_code, f.scheme_name, l.d AS latest_nav_date, (SELECT max(date) FROM market_dates) AS last_market_date,
-       (SELECT count(*) FROM market_dates m WHERE m.date > l.d) AS market_days_behind,
-       (SELECT count(*) FROM market_dates m WHERE m.date > l.d) > 5 AS stale
-FROM (SELECT amfi_code, max(date) AS d FROM panel GROUP BY amfi_code) l LEFT JOIN dim_fund f USING (amfi_code)
+SELECT amfi_code, f.scheme_name, l.d AS latest_nav_date, (SELECT max(date) FROM market_dates) AS last_market_date,
+       CASE WHEN l.d IS NOT NULL THEN (SELECT count(*) FROM market_dates m WHERE m.date > l.d) END AS market_days_behind,
+       l.d IS NULL OR (SELECT count(*) FROM market_dates m WHERE m.date > l.d) > 5 AS stale
+FROM (SELECT amfi_code, max(date) AS d FROM panel GROUP BY amfi_code) l
+FULL JOIN (SELECT * FROM dim_fund WHERE amfi_code IS NOT NULL) f USING (amfi_code)
 """)

@@ -15,7 +15,7 @@ from mfpulse.functions.dates import month_start
 from mfpulse.functions.ordering import exact_quantiles, metric_ranks, with_row_numbers
 from mfpulse.functions.stats import COMPOUNDED_DAILY_RF
 from mfpulse.functions.text import casefold
-from mfpulse.operators import cleaning, investors, performance, portfolio, reporting, risk
+from mfpulse.operators import cleaning, investors, performance, portfolio, quality, reporting, risk
 from mfpulse.operators.validation import DataValidationError
 from mfpulse.plans import cleaning as cleaning_jobs
 from mfpulse.sources import payloads
@@ -348,3 +348,12 @@ def test_rejected_transactions_are_set_aside_by_reason(spark, sf001, caplog):
     bad, path = caplog.records[-1].args
     assert bad == expected["bad_amount"]
     assert {reason: spark.read.parquet(f"{path}/reject_reason={reason}").count() for reason in expected} == expected
+
+
+def test_listed_funds_without_nav_are_stale(spark):
+    days = spark.createDataFrame([(D(2024, 1, d),) for d in range(1, 11)], "date date")
+    panel = spark.createDataFrame([(1, D(2024, 1, 10)), (2, D(2024, 1, 3))], "amfi_code bigint, date date")
+    funds = spark.createDataFrame([(1, "A"), (3, "C")], "amfi_code bigint, scheme_name string")
+    got = {r.amfi_code: (r.scheme_name, r.market_days_behind, r.stale)
+           for r in quality.nav_staleness(panel, days, funds).collect()}
+    assert got == {1: ("A", 0, False), 2: (None, 7, True), 3: ("C", None, True)}
