@@ -62,3 +62,36 @@ def slope_p_value(r_squared: Column, n: Column) -> Column:
     beta = F.reflect(F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta"),
                      x, a, F.lit(0.5))
     return F.when(valid, beta.cast("double"))
+
+
+def money_weighted_return(flows: Column) -> Column:
+    """The annual rate at which payments grow to their worth; null without payments.
+
+    ``flows`` lists structs of ``years`` until the end (above 0), the amount
+    ``paid`` (above 0) and its ``worth`` at the end.  Newton steps on the
+    logarithm of the grown payments find the rate.  That curve rises and is
+    convex, so the steps settle from any start; they end once they stand still.
+    """
+    worth = F.aggregate(flows, F.lit(0.0), lambda total, f: total + f["worth"])
+    years = F.transform(flows, lambda f: f["years"])
+
+    def step(growth: Column) -> Column:
+        # Scaled by the largest power, so that no exponential overflows.
+        scale = F.greatest(growth * F.array_max(years), growth * F.array_min(years))
+        start = F.struct(F.lit(0.0).alias("grown"), F.lit(0.0).alias("slope"))
+
+        def add(total: Column, f: Column) -> Column:
+            grown = f["paid"] * F.exp(growth * f["years"] - scale)
+            return F.struct((total["grown"] + grown).alias("grown"),
+                            (total["slope"] + grown * f["years"]).alias("slope"))
+
+        return F.aggregate(flows, start, add, lambda total: growth - (
+            scale + F.log(total["grown"]) - F.log(worth)) * total["grown"] / total["slope"])
+
+    def advance(last: Column, _: Column) -> Column:
+        settled = F.abs(last[0] - last[1]) <= 1e-13 * (1 + F.abs(last[0]))
+        return F.when(settled, last).otherwise(F.array(step(last[0]), last[0]))
+
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(100)), F.array(F.lit(0.0), F.lit(math.inf)), advance,
+                        lambda last: F.expm1(last[0]))
+    return F.when(F.size(flows) > 0, found)

@@ -77,6 +77,34 @@ def positive_navs(latest: DataFrame) -> DataFrame:
     return latest.filter(F.col("nav") > 0).select("amfi_code", "date", "nav")
 
 
+def nav_restatement_impact(nav_history: DataFrame, clean_tx: DataFrame) -> DataFrame:
+    """NAVs corrected after their first publication, and the units that investors' accounts are off by.
+
+    A NAV also prices the days without one that follow it.  Transactions are
+    summed per fund and day before they meet those days.
+    """
+    good = F.col("nav") > 0
+    versions = nav_usable(nav_history).repartition("amfi_code").groupBy("amfi_code", "date").agg(
+        F.min_by("nav", F.when(good, F.col("published_at"))).alias("first_nav"),
+        F.max_by("nav", "published_at").alias("final_nav"), F.max("published_at").alias("corrected_at"))
+    priced = versions.filter(F.col("final_nav") > 0).withColumn("_next", F.lead("date").over(fund_window()))
+    last_day = F.coalesce(F.date_sub("_next", 1), F.col("date"))
+    days = priced.filter(F.col("first_nav") != F.col("final_nav")).select(
+        "amfi_code", "date", "first_nav", "final_nav", "corrected_at",
+        F.explode(F.sequence("date", last_day)).alias("transaction_date"))
+    sale = F.col("transaction_type") == "Redemption"
+    traded = clean_tx.groupBy("amfi_code", "transaction_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.when(~sale, F.col("amount_inr"))).alias("bought"),
+        F.sum(F.when(sale, F.col("amount_inr"))).alias("sold"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    key = ["amfi_code", "date", "first_nav", "final_nav", "corrected_at"]
+    sums = days.join(traded, ["amfi_code", "transaction_date"], "left").groupBy(*key).agg(
+        total("rows").alias("transactions"), total("bought").alias("purchases_inr"),
+        total("sold").alias("redemptions_inr"))
+    return sums.withColumn("units_due", (F.col("purchases_inr") - F.col("redemptions_inr"))
+                           * (1 / F.col("final_nav") - 1 / F.col("first_nav")))
+
+
 def nav_calendar_fill(clean_nav: DataFrame) -> DataFrame:
     """Every calendar day between each fund's first and last date, NAV carried forward.
 

@@ -274,8 +274,13 @@ def nav_staleness(panel: DataFrame, calendar: DataFrame, funds: DataFrame, max_l
         behind.alias("market_days_behind"), F.coalesce(behind > max_lag, F.lit(True)).alias("stale"))
 
 
+def fund_code(text: F.Column) -> F.Column:
+    """A fund id as written in an export: white space around it removed, '123.00' read as '123', null if blank."""
+    space = r"[\s\p{Z}\x0b\x1c-\x1f\x85]+"
+    stripped = F.regexp_replace(text, rf"^{space}|{space}\z", "")
+    return F.nullif(F.regexp_replace(stripped, r"^([0-9]+)\.0+\z", "$1"), F.lit(""))
+
+
 def normalize_codes(df: DataFrame, column: str) -> DataFrame:
-    """Distinct fund ids read from text: trimmed, blanks and NULLs dropped, '123.00' read as '123'."""
-    text = F.btrim(F.col(column).cast("string"), F.lit(" \t\n\x0b\f\r"))
-    code = F.regexp_replace(text, r"^([0-9]+)\.0+$", "$1")
-    return df.select(code.alias("code")).filter(F.col("code").isNotNull() & (F.col("code") != "")).distinct()
+    """The distinct fund ids of a text column."""
+    return df.select(fund_code(F.col(column).cast("string")).alias("code")).filter(F.col("code").isNotNull()).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mfpulse.functions.stats import SIMPLE_DAILY_RF
-from mfpulse.operators import investors, risk
+from mfpulse.operators import cleaning, investors, portfolio, positions, risk
 from mfpulse.plans.base_sql import with_base
 from mfpulse.plans.context import FundData
 from mfpulse.plans.performance import STUDY_CTES
@@ -68,6 +68,35 @@ def approx_distinct_investors_by_state(spark: SparkSession, data_dir: str) -> Da
     return investors.approx_distinct_investors_by_state(FundData(spark, data_dir).transactions)
 
 
+def investor_capital_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each investor holds in each fund, its cost and value, and the gains of sales, oldest units first."""
+    data = FundData(spark, data_dir)
+    return positions.investor_capital_gains(data.transactions, data.nav_filled)
+
+
+def sip_plan_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money-weighted annual return of each investor's SIP instalments in a fund."""
+    data = FundData(spark, data_dir)
+    return positions.sip_plan_return(data.transactions, data.nav_filled)
+
+
+def sip_miss_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which regular SIP investors are likely to miss an instalment, to reach them before they stop."""
+    return positions.sip_miss_forecast(FundData(spark, data_dir).transactions)
+
+
+def nav_restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected NAVs, and the units owed to the accounts of investors who dealt on them."""
+    data = FundData(spark, data_dir)
+    return cleaning.nav_restatement_impact(data.raw.nav_history, data.transactions)
+
+
+def coheld_fund_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far funds bought by the same investors hold the same stocks."""
+    data = FundData(spark, data_dir)
+    return portfolio.coheld_fund_overlap(data.transactions, data.raw.portfolio_holdings)
+
+
 ANALYTICS_CTES = STUDY_CTES + f""",
 labels AS (SELECT DISTINCT amfi_code, scheme_name, risk_grade FROM scheme_performance),
 var_q AS (SELECT amfi_code, quantile_cont(daily_return, 0.05) AS v, count(*) AS n, min(date) AS s, max(date) AS e
@@ -221,3 +250,44 @@ FROM (SELECT amfi_code, CAST(date_trunc('month', transaction_date) AS DATE) AS m
 WHERE inflow > 0
 GROUP BY month
 """)
+
+NAV_RESTATEMENT_IMPACT_SQL = with_base("""
+SELECT v.amfi_code, v.date, v.first_nav, v.final_nav, v.corrected_at, count(t.amount_inr) AS transactions,
+       CAST(coalesce(sum(t.amount_inr) FILTER (WHERE t.transaction_type <> 'Redemption'), 0) AS BIGINT) AS purchases_inr,
+       CAST(coalesce(sum(t.amount_inr) FILTER (WHERE t.transaction_type = 'Redemption'), 0) AS BIGINT) AS redemptions_inr,
+       coalesce(sum(CASE t.transaction_type WHEN 'Redemption' THEN -t.amount_inr ELSE t.amount_inr END), 0)
+         * (1 / v.final_nav - 1 / v.first_nav) AS units_due
+FROM restated v LEFT JOIN tx t ON t.amfi_code = v.amfi_code AND t.transaction_date BETWEEN v.date AND v.last_day
+GROUP BY v.amfi_code, v.date, v.first_nav, v.final_nav, v.corrected_at
+""", """
+first_versions AS (
+  SELECT amfi_code, date, arg_min(nav, published_at) AS first_nav FROM nav_usable
+  WHERE nav > 0 AND amfi_code IS NOT NULL AND date IS NOT NULL GROUP BY amfi_code, date
+),
+last_versions AS (
+  SELECT amfi_code, date, max(published_at) AS corrected_at FROM nav_usable
+  WHERE nav IS NOT NULL AND amfi_code IS NOT NULL AND date IS NOT NULL GROUP BY amfi_code, date
+),
+restated AS (
+  SELECT s.amfi_code, s.obs_date AS date, f.first_nav, s.nav AS final_nav, l.corrected_at,
+         CAST(s.obs_date + CAST(s.span_days - 1 AS INTEGER) AS DATE) AS last_day
+  FROM nav_spans s JOIN first_versions f ON f.amfi_code = s.amfi_code AND f.date = s.obs_date
+  JOIN last_versions l ON l.amfi_code = s.amfi_code AND l.date = s.obs_date
+  WHERE f.first_nav <> s.nav
+)
+""")
+
+COHELD_FUND_OVERLAP_SQL = with_base("""
+SELECT p.fund_a, p.fund_b, p.common_investors, count(b.stock_symbol) AS common_stocks,
+       coalesce(sum(least(a.weight_pct, b.weight_pct)) FILTER (WHERE b.stock_symbol IS NOT NULL), 0) AS overlap_pct
+FROM coheld p JOIN disclosed a ON a.amfi_code = p.fund_a
+LEFT JOIN disclosed b ON b.amfi_code = p.fund_b AND b.stock_symbol = a.stock_symbol
+GROUP BY p.fund_a, p.fund_b, p.common_investors
+""", """
+disclosed AS (SELECT DISTINCT amfi_code, stock_symbol, weight_pct FROM portfolio_holdings
+              WHERE weight_pct IS NOT NULL AND NOT isnan(weight_pct)),
+buyers AS (SELECT DISTINCT investor_id, amfi_code FROM tx WHERE transaction_type IN ('SIP', 'Lumpsum')
+           AND amfi_code IN (SELECT amfi_code FROM disclosed)),
+coheld AS (SELECT a.amfi_code AS fund_a, b.amfi_code AS fund_b, count(*) AS common_investors
+           FROM buyers a JOIN buyers b ON a.investor_id = b.investor_id AND a.amfi_code < b.amfi_code GROUP BY 1, 2)
+""")

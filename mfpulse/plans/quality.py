@@ -10,8 +10,8 @@ from mfpulse.plans.base_sql import date_key_sql, with_base
 from mfpulse.plans.context import FundData
 from mfpulse.session import run_folder
 from mfpulse.sources import payloads
-from mfpulse.sources.schemas import RAW_TABLES, column_types
-from mfpulse.sources.sinks import SUMMARY_SCHEMA, counted_write, export_reports
+from mfpulse.sources.schemas import EXPORT_SCHEMAS, RAW_TABLES, column_types
+from mfpulse.sources.sinks import SUMMARY_SCHEMA, counted_write, export_reports, write_parquet
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +99,21 @@ def ingest_nav_payloads(spark: SparkSession, data_dir: str, output_dir: str | No
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
+def fetched_nav_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published NAVs merged with the fetched ones, written as a table of its own and read back."""
+    data = FundData(spark, data_dir)
+    merged = payloads.merge_fetched_navs(data.nav_clean, payloads.fetched_navs(data.payloads))
+    return spark.read.parquet(write_parquet(merged, run_folder(spark, "merged-navs")))
+
+
+def normalize_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct fund ids in the text exports, to profile the code columns before they are typed."""
+    raw = FundData(spark, data_dir).raw
+    parts = [ops.normalize_codes(getattr(raw, name), "scheme_code").select(F.lit(name).alias("table_name"), "code")
+             for name in EXPORT_SCHEMAS]
+    return parts[0].unionByName(parts[1])
+
+
 # ---------------------------------------------------------- relational form
 
 def _fields(table: str):
@@ -308,3 +323,26 @@ FROM (SELECT payload_id, code_txt, requested_name, name_txt,
              regexp_replace(json_extract_string(r, '$.nav'), '^\s+|\s+$', '', 'g') AS n
       FROM (SELECT *, unnest(json_extract(body, '$.data[*]')) AS r FROM pl_audit WHERE failure IS NULL))
 """, PAYLOAD_CTES)
+
+FETCHED_NAV_MERGE_SQL = with_base("""
+SELECT amfi_code, date, coalesce(h.nav, f.nav) AS nav, h.nav AS history_nav, f.nav AS fetched_nav,
+       CASE WHEN f.nav IS NULL THEN 'history_only' WHEN h.nav IS NULL THEN 'fetched_only'
+            WHEN abs(h.nav - f.nav) > 0.0001 * h.nav THEN 'differ' ELSE 'agree' END AS status
+FROM nav_clean h FULL JOIN fetched f USING (amfi_code, date)
+""", PAYLOAD_CTES.rstrip() + f""",
+flattened AS ({NAV_PAYLOAD_INGEST_SQL}),
+fetched AS (
+  SELECT r.scheme_code AS amfi_code, r.date, r.nav
+  FROM flattened r JOIN (SELECT DISTINCT payload_id, fetched_at FROM nav_payloads) p USING (payload_id)
+  WHERE r.date IS NOT NULL AND r.nav > 0
+  QUALIFY row_number() OVER (PARTITION BY r.scheme_code, r.date ORDER BY p.fetched_at DESC, payload_id DESC, r.nav DESC) = 1
+)
+""")
+
+NORMALIZE_CODES_SQL = r"""
+SELECT DISTINCT table_name, regexp_replace(code, '^([0-9]+)\.0+$', '\1') AS code
+FROM (SELECT table_name, regexp_replace(scheme_code, '^\s+|\s+$', '', 'g') AS code
+      FROM (SELECT 'fund_master_export' AS table_name, scheme_code FROM fund_master_export
+            UNION ALL SELECT 'nav_history_export', scheme_code FROM nav_history_export))
+WHERE code <> ''
+"""

@@ -76,19 +76,40 @@ def scheme_name_match(parsed: DataFrame) -> DataFrame:
                            (F.size(missing) == 0).alias("name_matches"))
 
 
-def nav_payload_records(parsed: DataFrame) -> DataFrame:
-    """One row per record of each accepted payload; unparseable fields become NULL."""
+def nav_payload_records(parsed: DataFrame, *also: str) -> DataFrame:
+    """One row per record of each accepted payload, with further payload columns; unparseable fields become NULL."""
     accepted = parsed.filter(F.col("failure").isNull())
     rows = accepted.select(
         "payload_id", F.col("_code_text").cast("long").alias("scheme_code"),
         F.col("requested_name").alias("requested_scheme_name"),
-        F.coalesce(F.col("_name"), F.lit("")).alias("scheme_name"),
+        F.coalesce(F.col("_name"), F.lit("")).alias("scheme_name"), *also,
         F.explode("_records").alias("_r"))
     date_text = strip_ws(F.col("_r")["date"])
     return rows.select(
         "payload_id", "scheme_code", "requested_scheme_name", "scheme_name",
         F.when(date_text.rlike(RECORD_DATE), F.try_to_date(date_text, "dd-MM-yyyy")).alias("date"),
-        decimal_value(F.col("_r")["nav"]).alias("nav"))
+        decimal_value(F.col("_r")["nav"]).alias("nav"), *also)
+
+
+def fetched_navs(parsed: DataFrame) -> DataFrame:
+    """The NAV of each fund and date by its latest fetch."""
+    records = nav_payload_records(parsed, "fetched_at").filter(F.col("date").isNotNull() & (F.col("nav") > 0))
+    return records.groupBy(F.col("scheme_code").alias("amfi_code"), "date").agg(
+        F.max(F.struct("fetched_at", "payload_id", "nav"))["nav"].alias("fetched_nav"))
+
+
+def merge_fetched_navs(clean_nav: DataFrame, fetched: DataFrame, tolerance: float = 0.0001) -> DataFrame:
+    """Published NAVs with their gaps filled from the web service, and whether both agree.
+
+    A published value is never replaced.  Values differ when they are further
+    apart than ``tolerance`` times the published one.
+    """
+    published, other = F.col("history_nav"), F.col("fetched_nav")
+    status = (F.when(other.isNull(), "history_only").when(published.isNull(), "fetched_only")
+              .when(F.abs(published - other) > tolerance * published, "differ").otherwise("agree"))
+    return clean_nav.withColumnRenamed("nav", "history_nav").join(fetched, ["amfi_code", "date"], "full").select(
+        "amfi_code", "date", F.coalesce(published, other).alias("nav"), "history_nav", "fetched_nav",
+        status.alias("status"))
 
 
 def failed_payloads(parsed: DataFrame) -> DataFrame:

@@ -38,6 +38,16 @@ RAW_SCHEMAS = {
 
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
+# Untyped text exports of another system, with its own column names.
+EXPORT_SCHEMAS = {
+    "fund_master_export": (
+        "line_no BIGINT, scheme_code STRING, amc_name STRING, scheme_name STRING, scheme_category STRING, "
+        "scheme_sub_category STRING, plan STRING, launch_date STRING, benchmark STRING, expense_ratio_pct STRING, "
+        "exit_load_pct STRING, min_sip_amount STRING, min_lumpsum_amount STRING, fund_manager STRING, "
+        "risk_grade STRING, sebi_category_code STRING"),
+    "nav_history_export": "line_no BIGINT, scheme_code STRING, date STRING, nav STRING",
+}
+
 # The thirteen reported metric columns of the performance snapshot.
 PERFORMANCE_METRICS = (
     "return_1yr_pct", "return_3yr_pct", "return_5yr_pct", "benchmark_3yr_pct", "alpha", "beta",

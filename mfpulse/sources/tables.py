@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mfpulse.functions.text import strip_ws
-from mfpulse.sources.schemas import RAW_SCHEMAS, RAW_TABLES
+from mfpulse.sources.schemas import EXPORT_SCHEMAS, RAW_SCHEMAS, RAW_TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,7 +44,7 @@ class RawTables:
         self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_SCHEMAS:
+        if name in RAW_SCHEMAS or name in EXPORT_SCHEMAS:
             if name not in self._frames:
                 self._frames[name] = read_table(self.spark, self.data_dir, name)
             return self._frames[name]
@@ -69,7 +69,7 @@ def csv_dataset_scan(spark: SparkSession, path: str, name: str) -> DataFrame:
     so a malformed cell becomes NULL instead of failing the scan; columns
     that stay text keep their exact spelling.
     """
-    schema = StructType.fromDDL(RAW_SCHEMAS[name])
+    schema = StructType.fromDDL((RAW_SCHEMAS | EXPORT_SCHEMAS)[name])
     raw = (spark.read.option("header", True).option("mode", "PERMISSIVE")
            .option("inferSchema", False).csv(path))
     cols = []

@@ -9,13 +9,13 @@ import os
 import duckdb
 import pandas as pd
 
-from mfpulse.sources.schemas import RAW_TABLES
+from mfpulse.sources.schemas import EXPORT_SCHEMAS, RAW_TABLES
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in RAW_TABLES:
+    for name in (*RAW_TABLES, *EXPORT_SCHEMAS):
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
