@@ -54,7 +54,7 @@ def _repeats(rows: DataFrame, mean_lines: int) -> DataFrame:
                   "chunk-hashes")
     # grouping by the lines themselves compares the bytes: unequal chunks of equal hash part here
     place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_key", "number")
-    first = (chunks.join(shared, "hash", "left_semi").groupBy(F.array_join("lines", "\n").alias("passage"))
+    first = (chunks.join(shared.hint("merge"), "hash", "left_semi").groupBy(F.array_join("lines", "\n").alias("passage"))
              .agg(F.min(place).alias("first")).select("first.row_key", "first.number"))
     again = places.join(shared, "hash", "left_semi").join(keep(first, "chunk-first"), ["row_key", "number"], "left_anti")
     return keep(again.groupBy("row_key").agg(F.collect_list("number").alias("numbers")), "chunk-repeats")
@@ -69,11 +69,15 @@ def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column
     Rows of equal id and text count as one document and are edited alike.
     Null texts stay null, and a document may end up empty.  All columns are
     kept, and ``removed_column`` says how many lines went.
+
+    The texts are shuffled twice, at every size: the lists they are joined
+    with grow with the corpus, so no plan counts on broadcasting them.
     """
     key = F.xxhash64(id_column, text_column)
     repeats = _repeats(docs.select(key.alias("row_key"), F.col(id_column).alias("id"), F.col(text_column).alias("text")),
                        mean_lines)
-    edited = docs.select(key.alias("row_key"), F.struct("*").alias("doc")).join(repeats, "row_key", "left")
+    edited = docs.select(key.alias("row_key"), F.struct("*").alias("doc")).join(
+        repeats.hint("merge"), "row_key", "left")
     text, numbers = F.col("doc")[text_column], F.col("numbers")
     left = F.flatten(F.filter(chunks_of(text, mean_lines), lambda _, i: ~F.array_contains(numbers, i)))
     kept = edited.select("doc", F.when(numbers.isNotNull(), left).alias("left")).select(
