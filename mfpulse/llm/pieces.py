@@ -121,21 +121,23 @@ class PieceModel:
     def _matches(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each piece begins in the text, from a suffix array as deep as the longest piece."""
         alphabet = np.unique(codes)
-        dense = np.concatenate([np.searchsorted(alphabet, codes) + 1, np.zeros(self.longest, np.int64)]).astype(">u4")
-        kind = f"S{4 * self.longest}"
-        suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(dense, self.longest)[:len(codes)])
-        suffixes = suffixes.view(kind).ravel()
-        order = np.argsort(suffixes, kind="stable")
-        suffixes = suffixes[order]
+        # Symbols take as few bytes as the text allows, and eight bytes are sorted at a time.
+        symbol = np.dtype(next(t for t in (">u1", ">u2", ">u4") if len(alphabet) < np.iinfo(t).max))
+        depth = -(-self.longest // 8) * 8
+        kind = f"S{symbol.itemsize * depth}"
+        dense = np.concatenate([np.searchsorted(alphabet, codes) + 1, np.zeros(depth, np.int64)]).astype(symbol)
+        suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(dense, depth)[:len(codes)])
+        order = np.lexsort(suffixes.view(">u8").astype(np.uint64).T[::-1])
+        suffixes = suffixes.view(kind).ravel()[order]
         pieces = np.array(self.pieces)
-        low = np.zeros((len(pieces), self.longest), ">u4")
-        high = np.full((len(pieces), self.longest), 0xFFFFFFFF, ">u4")
+        low = np.zeros((len(pieces), depth), symbol)
+        high = np.full((len(pieces), depth), np.iinfo(symbol).max, symbol)
         lengths = np.array([len(self.text[i]) for i in pieces])
-        inside = np.arange(self.longest) < lengths[:, None]
+        inside = np.arange(depth) < lengths[:, None]
         spelled = np.frombuffer("".join(self.text[i] for i in pieces).encode("utf-32-le"), np.uint32)
         place = np.searchsorted(alphabet, spelled)
         missing = alphabet[np.minimum(place, len(alphabet) - 1)] != spelled
-        low[inside] = high[inside] = place + 1
+        low[inside] = high[inside] = np.where(missing, 0, place + 1)
         absent = np.zeros(low.shape, bool)
         absent[inside] = missing
         first = np.searchsorted(suffixes, low.view(kind).ravel())
