@@ -1,4 +1,4 @@
-"""Remove multi-line passages that repeat anywhere in the corpus, cut by content."""
+"""Remove multi-line passages that repeat anywhere in the corpus."""
 
 from __future__ import annotations
 
@@ -9,63 +9,65 @@ from pyspark.sql import functions as F
 
 from mfpulse.llm.tables import keep
 
-#: One line in this many ends a chunk.
-MEAN_LINES = 3
-
 
 def _with(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, also inside the functions that run for each element."""
     return F.transform(F.array(value), body)[0]
 
 
-def chunks_of(text: Column, mean_lines: int = MEAN_LINES) -> Column:
-    """The text's lines as an array of chunks, each an array of lines.
+def _passage(lines: Column, start: Column, stop: Column) -> Column:
+    return F.slice(lines, start + 1, stop - start + 1)
 
-    A hash rolls over each line and the one before it, and where it is
-    divisible by ``mean_lines`` the chunk ends.  The cuts depend on the lines
-    around them alone, so a passage is cut alike wherever it stands.
-    """
-    def cut(lines: Column) -> Column:
-        return _with(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _with(
-            F.size(hashes), lambda size: _with(ends(hashes, size), lambda found: spans(lines, found))))
 
-    def ends(hashes: Column, size: Column) -> Column:
-        before = F.slice(F.concat(F.array(F.lit(0).cast("long")), hashes), F.lit(1), size)
-        rolled = F.zip_with(hashes, before, lambda now, earlier: F.pmod(F.xxhash64(now, earlier), F.lit(mean_lines)))
-        return F.filter(F.transform(rolled, lambda rest, i: F.when((rest == 0) | (i == size - 1), i + 1)),
-                        lambda end: end.isNotNull())
+def pairs_of(text: Column) -> Column:
+    """Every two neighbouring lines of the text, as an array of ``start, stop, hash``.
 
-    def spans(lines: Column, found: Column) -> Column:
-        starts = F.concat(F.array(F.lit(0)), F.slice(found, F.lit(1), F.size(found) - 1))
-        return F.zip_with(starts, found, lambda start, end: F.slice(lines, start + 1, end - start))
+    Lines are counted from 0.  Blank lines are no neighbours: they belong to
+    the pair around them.  The pairs overlap, so a passage of two lines or more
+    is made of the same pairs wherever it stands.
+    """
+    def pair(lines: Column) -> Column:
+        filled = F.filter(F.transform(lines, lambda line, i: F.when(F.trim(line, F.lit(" \t\r")) != "", i)),
+                          lambda i: i.isNotNull())
+        return _with(filled, lambda at: F.zip_with(
+            F.slice(at, F.lit(1), F.greatest(F.size(at) - 1, F.lit(0))), F.slice(at, F.lit(2), F.size(at)),
+            lambda start, stop: F.struct(start.alias("start"), stop.alias("stop"),
+                                         F.xxhash64(_passage(lines, start, stop)).alias("hash"))))
 
-    return _with(F.split(text, "\n", -1), cut)
+    return _with(F.split(text, "\n", -1), pair)
 
 
-def _repeats(rows: DataFrame, mean_lines: int) -> DataFrame:
-    """``row_key, numbers``: the chunks to remove from each document, counted from 0.
+def _repeats(rows: DataFrame) -> DataFrame:
+    """``row_key, gone``: the pairs to remove from each document, as ``start, stop``.
 
     ``rows`` has the columns row_key, id and text.
     """
-    chunks = rows.select("row_key", "id", F.posexplode(chunks_of(F.col("text"), mean_lines)).alias("number", "lines"))
-    chunks = chunks.where(F.size("lines") > 1).withColumn("hash", F.xxhash64("lines"))
-    places = keep(chunks.select("row_key", "number", "hash").distinct(), "chunk-places")
+    places = keep(rows.select("row_key", F.inline(pairs_of(F.col("text")))).distinct(), "line-pairs")
     shared = keep(places.groupBy("hash").agg(F.count("*").alias("copies")).where("copies > 1").select("hash"),
-                  "chunk-hashes")
-    # grouping by the lines themselves compares the bytes: unequal chunks of equal hash part here
-    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_key", "number")
-    first = (chunks.join(shared.hint("merge"), "hash", "left_semi").groupBy(F.array_join("lines", "\n").alias("passage"))
-             .agg(F.min(place).alias("first")).select("first.row_key", "first.number"))
-    again = places.join(shared, "hash", "left_semi").join(keep(first, "chunk-first"), ["row_key", "number"], "left_anti")
-    return keep(again.groupBy("row_key").agg(F.collect_list("number").alias("numbers")), "chunk-repeats")
+                  "line-pair-hashes")
+    places = keep(places.join(shared.hint("merge"), "hash", "left_semi"), "line-pairs-shared")
+    marked = places.groupBy("row_key").agg(F.collect_list(F.struct("start", "stop", "hash")).alias("places"))
+    passages = _with(F.split("text", "\n", -1), lambda lines: F.transform("places", lambda p: F.struct(
+        F.array_join(_passage(lines, p["start"], p["stop"]), "\n").alias("passage"), p.alias("place"))))
+    # grouping by the lines themselves compares the bytes: unequal pairs of equal hash part here
+    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_key", "place")
+    first = (rows.join(marked.hint("merge"), "row_key").select("row_key", "id", F.inline(passages))
+             .groupBy("passage").agg(F.min(place).alias("first")).select("first.row_key", "first.place.*"))
+    # in a run of equal lines the second pair shares a line with the first, so it is no further copy
+    first = keep(first.select("row_key", "hash", F.explode(F.array("start", "stop")).alias("start")), "line-pairs-first")
+    again = places.join(first.hint("merge"), ["row_key", "start", "hash"], "left_anti")
+    return keep(again.groupBy("row_key").agg(F.collect_list(F.struct("start", "stop")).alias("gone")), "line-repeats")
 
 
 def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                         mean_lines: int = MEAN_LINES, removed_column: str = "removed_lines") -> DataFrame:
-    """``docs`` without chunks of two lines or more that another place in the corpus holds byte for byte.
-
-    The first place keeps the chunk: that of the smallest id, rows without an
-    id last, and in a document the topmost.  Single-line chunks always stay.
+                         removed_column: str = "removed_lines") -> DataFrame:
+    """``docs`` without passages of two lines or more that an earlier place in the corpus holds byte for byte.
+
+    Earlier is the smaller id, rows without an id come last, and in a document
+    the upper place.  A line goes if it and a neighbour stand together at an
+    earlier place, so the first place of every line stays.  Blank lines do not
+    count as lines of a passage, but go with the passage around them; a single
+    line that repeats between others stays.
     Rows of equal id and text count as one document and are edited alike.
     Null texts stay null, and a document may end up empty.  All columns are
     kept, and ``removed_column`` says how many lines went.
@@ -74,13 +76,14 @@ def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column
     with grow with the corpus, so no plan counts on broadcasting them.
     """
     key = F.xxhash64(id_column, text_column)
-    repeats = _repeats(docs.select(key.alias("row_key"), F.col(id_column).alias("id"), F.col(text_column).alias("text")),
-                       mean_lines)
+    repeats = _repeats(docs.select(key.alias("row_key"), F.col(id_column).alias("id"), F.col(text_column).alias("text")))
     edited = docs.select(key.alias("row_key"), F.struct("*").alias("doc")).join(
         repeats.hint("merge"), "row_key", "left")
-    text, numbers = F.col("doc")[text_column], F.col("numbers")
-    left = F.flatten(F.filter(chunks_of(text, mean_lines), lambda _, i: ~F.array_contains(numbers, i)))
-    kept = edited.select("doc", F.when(numbers.isNotNull(), left).alias("left")).select(
+    text = F.col("doc")[text_column]
+    gone = F.flatten(F.transform("gone", lambda pair: F.sequence(pair["start"], pair["stop"])))
+    left = _with(F.split(text, "\n", -1), lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: lines[i]))
+    kept = edited.select("doc", F.when(F.col("gone").isNotNull(), left).alias("left")).select(
         "doc", F.when(F.col("left").isNull(), text).otherwise(F.array_join("left", "\n")).alias("kept"),
         F.when(F.col("left").isNull(), 0).otherwise(F.size(F.split(text, "\n", -1)) - F.size("left")).alias("removed"))
     columns = [(F.col("kept") if c == text_column else F.col("doc")[c]).alias(c) for c in docs.columns

@@ -1,8 +1,8 @@
 import random
 
-from pyspark.sql import functions as F
+import pytest
 
-from mfpulse.llm.line_chunks import chunks_of, drop_repeated_chunks
+from mfpulse.llm.line_chunks import drop_repeated_chunks
 
 
 def texts():
@@ -15,32 +15,48 @@ def texts():
         if doc % 2:
             at = rng.randrange(len(own))
             own[at:at] = passage
+        if doc % 5 == 0:
+            own += rng.choices(["again", "and again", "", " "], k=9)
         rows.append((doc, "\n".join(own)))
-    return rows + [(50, None), (51, ""), (52, "\n\n\n"), (53, rows[1][1]), (None, rows[0][1]), (2, rows[2][1])]
+    return rows + [(50, None), (51, ""), (52, "\n\n\n"), (53, rows[1][1]), (None, rows[0][1]), (2, rows[2][1]),
+                   (54, "\n\n\n"), (55, "run\nrun\nrun"), (56, "run\nrun\nrun\nrun\nrun"), (57, "go\ngo\ngo\ngo\nend")]
+
+
+def without_repeats(rows):
+    """The text of each row by its id and text, from a walk over all line pairs in order."""
+    first, left = {}, {}
+    for doc, text in sorted({r for r in rows if r[1] is not None}, key=lambda r: (r[0] is None, r[0] or 0)):
+        lines = text.split("\n")
+        at, gone = [i for i, line in enumerate(lines) if line.strip()], set()
+        for start, stop in zip(at, at[1:]):
+            place = first.setdefault(tuple(lines[start:stop + 1]), (doc, start, stop))
+            if place[0] != doc or start not in place[1:]:
+                gone.update(range(start, stop + 1))
+        left[doc, text] = "\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone)
+    return left
 
 
 def test_repeats_go_and_first_places_stay(spark):
     rows = texts()
     docs = spark.createDataFrame([(i, t, "clash", 7) for i, t in rows], "doc_id long, text string, numbers string, row_key int")
-    cut = docs.select("doc_id", "text", chunks_of(F.col("text")).alias("chunks")).collect()
-    assert all(r.text is None or "\n".join(line for c in r.chunks for line in c) == r.text for r in cut)
-    seen, want = {}, []
-    order = sorted(cut, key=lambda r: (r.doc_id is None, r.doc_id or 0))
-    for r in order:
-        left = []
-        for number, chunk in enumerate(r.chunks or []):
-            if len(chunk) == 1 or seen.setdefault(tuple(chunk), (r.doc_id, r.text, number)) == (r.doc_id, r.text, number):
-                left += chunk
-        want.append((r.doc_id, None if r.text is None else "\n".join(left)))
     got = drop_repeated_chunks(docs)
     assert got.columns == ["doc_id", "text", "numbers", "row_key", "removed_lines"]
+    left = without_repeats(rows)
     key = lambda r: (r[0] is None, r[0] or 0, r[1] or "")
-    assert sorted([(r.doc_id, r.text) for r in got.collect()], key=key) == sorted(want, key=key)
-    removed = {r.doc_id: r.removed_lines for r in got.collect()}
-    kept = {i: sum(map(len, (c for c in r.chunks or []))) - removed[i] for i, r in ((r.doc_id, r) for r in cut)}
-    left = {i: len(t.split("\n")) if t else 0 for i, t in want}
-    assert removed[1] == 0 and removed[3] >= 8
-    assert all(kept[i] == left[i] for i in range(3, 40))
+    got = sorted([(r.doc_id, r.text, r.removed_lines) for r in got.collect()], key=key)
+    assert got == sorted([(i, *left.get((i, t), (None, 0))) for i, t in rows], key=key)
+    removed, text = {r[0]: r[2] for r in got}, {r[0]: r[1] for r in got}
+    assert removed[1] == 0 and all(removed[i] >= 12 for i in range(3, 40, 2))
+    assert text[52] == text[54] == "\n\n\n" and text[55] == "run\nrun\nrun" and text[56] == "" and text[57] == "go\ngo\nend"
+
+
+@pytest.mark.parametrize("size", [2, 3, 4, 5])
+def test_short_passages_go_whole_whatever_stands_around_them(spark, size):
+    passages = [[f"passage {p} line {i}" for i in range(size)] for p in range(20)]
+    rows = [(100 * copy + p, "\n".join([f"before {copy} {p}", *lines, f"after {copy} {p}"]))
+            for p, lines in enumerate(passages) for copy in range(3)]
+    got = {r.doc_id: r.text for r in drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: t if i < 100 else f"before {i // 100} {i % 100}\nafter {i // 100} {i % 100}" for i, t in rows}
 
 
 def test_empty_table(spark):
