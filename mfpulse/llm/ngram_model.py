@@ -40,7 +40,7 @@ BEFORE, END = np.uint64(0x5EED), np.uint64(0xE0D)
 BLOCKS = ("block long, doc_id array<long>, learn array<boolean>, length array<int>, words array<long>, "
           "tokens array<int>, frequent array<long>, times array<long>, all_tokens long, tokens_learned long, docs_learned long")
 QUESTIONS = "shard long, block long, contexts array<long>, seen array<int>, followers array<int>, next array<int>, times array<int>"
-ANSWERS = "block long, shard long, known_words long, known_frequent array<long>, seen array<long>, codes array<short>"
+ANSWERS = "block long, shard long, known_words long, seen array<long>, codes array<short>"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -199,6 +199,21 @@ class Questions:
         self.seen = own[self.context]
 
 
+def _count_learned(spread: dict[int, int]):
+    """How often each of the spread words occurs in the training texts of a block."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.array(list(spread), np.uint64)
+        for batch in batches:
+            for row in range(batch.num_rows):
+                words, tokens, length, learn = (batch.column(n)[row].values.to_numpy(zero_copy_only=False)
+                                                for n in ("words", "tokens", "length", "learn"))
+                times = np.bincount(tokens, np.repeat(learn, length), len(words)).astype(np.int64)
+                found = np.isin(words.view(np.uint64), wanted) & (times > 0)
+                yield pa.record_batch([pa.array(words[found]), pa.array(times[found])], names=["word", "times"])
+
+    return run
+
+
 def _ask(shards: int, spread: dict[int, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,8 +233,12 @@ def _ask(shards: int, spread: dict[int, int]):
     return run
 
 
-def _answer(spread: dict[int, int], prior: float):
-    """Build the trie of a shard from the counts of all blocks, then look up the pairs of every block."""
+def _answer(totals: dict[int, int], prior: float):
+    """Build the trie of a shard from the counts of all blocks, then look up the pairs of every block.
+
+    ``totals``: how often the words occur whose followers are spread over
+    shards.  A shard hears of them only from blocks with a follower for it.
+    """
     def run(key: tuple, asked: pa.Table) -> pa.Table:
         asked = asked.combine_chunks()
         column = {n: asked[n].combine_chunks() for n in ("contexts", "seen", "followers", "next", "times")}
@@ -227,6 +246,8 @@ def _answer(spread: dict[int, int], prior: float):
         words = flat["contexts"].view(np.uint64)
         contexts, number = np.unique(words, return_inverse=True)
         seen = np.bincount(number, flat["seen"], len(contexts)).astype(np.int64)
+        frequent = np.isin(contexts, np.array(list(totals), np.uint64))
+        seen[frequent] = [totals[word] for word in contexts[frequent].tolist()]
         follower = flat["next"].view(np.uint32).astype(np.uint64)
         learned = flat["times"] > 0
         pair = (np.repeat(number, flat["followers"]).astype(np.uint64) << np.uint64(32)) | follower
@@ -235,11 +256,9 @@ def _answer(spread: dict[int, int], prior: float):
         at = trie.context(words)
         codes = trie.code((np.repeat(at, flat["followers"]).astype(np.uint64) << np.uint64(32)) | follower)
         sizes = [column[n].value_lengths().to_numpy() for n in ("contexts", "next")]
-        frequent = np.isin(contexts, np.array(list(spread), np.uint64))
-        counted, named = np.zeros(asked.num_rows, np.int64), [[] for _ in range(asked.num_rows)]
+        counted = np.zeros(asked.num_rows, np.int64)
         counted[0] = int((seen[~frequent] > 0).sum())
-        named[0] = contexts[frequent & (seen > 0)].view(np.int64).tolist()
-        return pa.table([asked["block"], asked["shard"], pa.array(counted), pa.array(named, pa.list_(pa.int64())), _lists(seen[at], sizes[0], pa.int64()),
+        return pa.table([asked["block"], asked["shard"], pa.array(counted), _lists(seen[at], sizes[0], pa.int64()),
                          _lists(codes, sizes[1], pa.int16())], names=[c.split()[0] for c in ANSWERS.split(", ")])
 
     return run
@@ -297,9 +316,12 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
         F.sum("word.times").alias("times")).where(F.col("times") * FREQUENT >= everything)
     spread = {np.int64(r[0]).view(np.uint64).item(): min(shards, -(-2 * shards * r[1] // everything)) for r in often.collect()}
     spread[int(BEFORE)] = min(shards, 8)
+    learned = blocks.select("words", "tokens", "length", "learn").mapInArrow(_count_learned(spread), "word long, times long")
+    totals = dict.fromkeys(spread, 0) | {np.int64(r[0]).view(np.uint64).item(): r[1] for r in learned.groupBy("word").agg(
+        F.sum("times")).collect()} | {int(BEFORE): documents}
+    known = sum(times > 0 for word, times in totals.items() if word not in (int(BEFORE), int(END)))
     questions = blocks.select("block", "words", "tokens", "length", "learn").mapInArrow(_ask(shards, spread), QUESTIONS)
-    answers = keep(questions.groupBy("shard").applyInArrow(_answer(spread, prior), ANSWERS), "ngram-answers")
-    known = answers.select(F.explode("known_frequent").alias("word")).where(F.col("word") != int(BEFORE)).distinct().count()
+    answers = keep(questions.groupBy("shard").applyInArrow(_answer(totals, prior), ANSWERS), "ngram-answers")
     words = (answers.agg(F.sum("known_words")).first()[0] or 0) + known + min(1, documents)
     scores = (blocks.select("block", "doc_id", "learn", "length", "words", "tokens").groupBy("block")
               .cogroup(answers.groupBy("block"))

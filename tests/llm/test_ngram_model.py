@@ -55,6 +55,19 @@ def test_scores_equal_plain_counts(spark, sf001, monkeypatch):
     assert np.allclose([g[5] for g in got], [w[5] for w in want], rtol=1e-3)
 
 
+def test_frequent_words_are_counted_over_all_blocks(spark, monkeypatch):
+    """Copies have few different followers, so most blocks ask only some of the shards that a frequent word is spread over."""
+    monkeypatch.setattr(module, "BLOCK_TOKENS", 50)
+    texts = [" ".join(f"the w{copy} x{(copy * 7 + n) % 90}" for n in range(8)) for copy in range(40)]
+    rows = [(i, texts[i // 5], i % 7 != 2) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, known boolean").repartition(20, "doc_id")
+    got = sorted(tuple(r) for r in score_texts(docs, F.col("known")).drop("held_out").collect())
+    want = sorted(brute(rows, module.PRIOR_TOKENS))
+    assert [g[:4] for g in got] == [w[:4] for w in want]
+    assert np.allclose([g[4] for g in got], [w[4] for w in want], rtol=1e-10)
+    assert np.allclose([g[5] for g in got], [w[5] for w in want], rtol=1e-3)
+
+
 def test_model_beats_single_words_on_held_out_documents(spark, sf001):
     rows = document_scores(spark, sf001).toPandas()
     unseen = rows[rows.held_out]
