@@ -160,7 +160,7 @@ def build_index(vectors: DataFrame, id_column: str, vector_column: str, copies:
 def _search(nearest: int):
     def run(key: tuple, index: pa.Table, queries: pa.Table) -> pa.Table:
         ask, asked, answers, scores = queries["query_id"].to_numpy(), [], [], []
-        for shard in index.to_pylist():
+        for shard in index.to_pylist() if len(ask) else []:
             points = np.frombuffer(shard["points"], np.float32).reshape(shard["size"], -1)
             vectors = np.frombuffer(shard["vectors"], np.float64).reshape(shard["size"], -1)
             edges = np.frombuffer(shard["edges"], np.int32).reshape(shard["size"], -1)

@@ -45,3 +45,4 @@ def test_copies_lengths_and_unusable_vectors(spark):
         assert ([r.vec_id for r in mine], [r.score for r in mine]) == exact(ids, vectors, ids.index(query))
     assert {r.query_id for r in got} == {3, 21}
     assert nearest_vectors(table.limit(0), table.limit(0)).count() == 0
+    assert nearest_vectors(table.where("vec_id >= 100"), table).count() == 0
