@@ -33,14 +33,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document of the smallest id from every group of near duplicates; rows without an id stay.
+    """One row from every group of near duplicates: that of the smallest id, rows without an id last.
 
-    The ids to drop are joined, not those to keep: they are far fewer, so the
-    texts are seldom shuffled.
+    Among rows of equal id, or without one, a hash of their content decides.
+    Rows are numbered and written first, as neither ids nor contents tell
+    repeated rows apart.  The rows to drop are joined, not those to keep: they
+    are far fewer, so the texts are seldom shuffled.
     """
-    groups = simhash.near_duplicate_groups(docs).where("doc_id is not null")
-    copies = groups.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copy"))
-    return docs.join(keep(copies.where("copy").select("doc_id"), "pipeline-copies"), "doc_id", "left_anti")
+    rows = keep(docs.withColumn("row", F.monotonically_increasing_id()), "pipeline-rows")
+    groups = keep(simhash.near_duplicate_groups(rows, "row").select(F.col("doc_id").alias("row"), "component_id"),
+                  "pipeline-groups")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("content"), "row")
+    chosen = (rows.select("row", rank.alias("rank")).join(groups, "row").groupBy("component_id")
+              .agg(F.min("rank").alias("first")).select("first.row"))
+    copies = keep(rows.select("row").join(keep(chosen, "pipeline-chosen"), "row", "left_anti"), "pipeline-copies")
+    return rows.join(copies, "row", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

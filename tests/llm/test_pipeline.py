@@ -18,10 +18,10 @@ def test_run_packs_what_is_left(spark, sf001):
 
 
 def test_one_document_of_each_group_stays(spark):
-    # Made-up texts: 2 and 3 repeat 1, and one row has no id.
+    # Made-up texts: 2, 3 and one row of id 4 repeat 1, whole rows repeat, and some have no id.
     text = " ".join(f"word{n}" for n in range(60))
     other = " ".join(f"term{n}" for n in range(60))
-    docs = spark.createDataFrame([(1, text), (2, text), (3, text.upper()), (4, other), (4, text), (None, "no id at all")],
-                                 "doc_id long, text string")
-    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").select("doc_id").collect()
-    assert sorted(str(r.doc_id) for r in kept) == ["1", "4", "4", "None"]
+    docs = spark.createDataFrame([(2, text), (1, text), (1, text), (3, text.upper()), (4, other), (4, text), (None, text),
+                                  (None, "no id at all"), (None, "no id at all")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, text), (4, other), (None, "no id at all")]
