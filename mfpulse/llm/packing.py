@@ -26,7 +26,7 @@ CACHED_WORDS = 200_000
 PACKED = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def _byte_alphabet() -> dict[int, str]:
+def byte_alphabet() -> dict[int, str]:
     """The character that byte-level vocabularies write for each byte: itself if printable, else the next from 256."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = (b for b in range(256) if b not in printable)
@@ -46,7 +46,7 @@ class WordIds:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.alphabet = _byte_alphabet()
+        self.alphabet = byte_alphabet()
         self.packed = [n.to_bytes(4, "little") for n in range(self.tokenizer.get_vocab_size())]
         self.known: dict[bytes, bytes] = {}
         self.letters: dict[bytes, bytes | None] = {}
