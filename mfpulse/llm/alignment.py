@@ -11,13 +11,14 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,106 +27,143 @@ from tokenizers import Tokenizer
 
 from mfpulse.llm.packing import byte_alphabet
 from mfpulse.llm.tables import keep
+from mfpulse.llm.words import text_slices
 
 BYTE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 BLOCK_BYTES = 4 << 20
-CACHE_BYTES = 96 << 20
-#: What a remembered word takes beside its own bytes.
-ENTRY_BYTES = 600
 
 COUNTS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 ALIGNED = f"block long, {COUNTS}, pairs binary, times binary"
 PAIRS = "block long, pair long, docs long"
 SCORED = f"{COUNTS}, n_best long, count_sum long"
 
-#: Spaces within plain text, where a token of either tokenizer always begins.
-WORD_START = re.compile(r"(?<=[!-~\w]) (?=[!-~\w])")
-SPACE_MARK = "▁"
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The fast encoder overflows its stack on long runs of white space.
+LONG_SPACE = re.compile(r"\s{2000}")
+
+
+@dataclass
+class Alignment:
+    """Per text: numbers of ids, groups and links, and a hash of the groups; and its distinct links with their numbers."""
+
+    counts: list[tuple[int, int, int, int, str]]
+    links: list[tuple[np.ndarray, np.ndarray]]
+
+
+def _ranks(tokenizer: Tokenizer) -> dict[bytes, int]:
+    """The bytes of every ordinary id of a byte-level tokenizer, whose ids are in the order of their merges."""
+    byte_of = {character: byte for byte, character in byte_alphabet().items()}
+    special = tokenizer.get_added_tokens_decoder()
+    return {bytes(map(byte_of.get, token)): number for token, number in tokenizer.get_vocab().items() if number not in special}
 
 
 class Aligner:
-    """Aligned ids of texts, remembered word by word.
+    """Aligns the ids of two tokenizers; each text is read with a space before it.
 
-    Each text is read with a space before it.  A link between two ids is
-    numbered ``id_a * size_b + id_b``.
+    A link between two ids is numbered ``id_a * size_b + id_b``.
     """
 
     def __init__(self, byte_path: str, piece_path: str):
         self.tokenizer = Tokenizer.from_file(byte_path)
         self.tokenizer.encode_special_tokens = True
+        ranks = _ranks(self.tokenizer)
+        self.encoder = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.pieces = SentencePieceProcessor(model_file=piece_path)
-        byte_of = {character: byte for byte, character in byte_alphabet().items()}
-        self.bytes_a = [b""] * self.tokenizer.get_vocab_size()
-        for token, number in self.tokenizer.get_vocab().items():
-            self.bytes_a[number] = bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
-        size = self.pieces.vocab_size()
-        names = self.pieces.id_to_piece(list(range(size)))
-        self.bytes_b = [bytes([int(name[1:-1], 16)]) if self.pieces.is_byte(i) else name.replace(SPACE_MARK, " ").encode()
-                        for i, name in enumerate(names)]
-        plain = {self.bytes_b[i]: i for i in range(size) if not self.pieces.is_byte(i) and not self.pieces.is_control(i)}
+        self.size_a, self.size_b = self.tokenizer.get_vocab_size(), self.pieces.vocab_size()
+        self.bytes_b = [bytes([int(name[1:-1], 16)]) if self.pieces.is_byte(i) else name.replace("▁", " ").encode()
+                        for i, name in enumerate(self.pieces.id_to_piece(list(range(self.size_b))))]
+        plain = {name: i for i, name in enumerate(self.bytes_b) if not self.pieces.is_byte(i) and not self.pieces.is_control(i)}
         #: The id of the second tokenizer with the same bytes, or -1.
-        self.same = np.array([plain.get(b, -1) for b in self.bytes_a])
-        crossing = any(SPACE_MARK in name.lstrip(SPACE_MARK) for name in names)
-        self.words = (lambda text: [text]) if crossing else WORD_START.split
-        self.known: dict[str, tuple] = {}
-        self.held = 0
-
-    def _groups(self, a: list[int], b: list[int]) -> Iterator[tuple[list[int], list[int]]]:
-        """Cut both lists wherever tokens of both end at the same byte."""
-        i = j = ahead = 0
-        while i < len(a):
-            first_a, first_b = i, j
-            while i == first_a or ahead:
-                if ahead <= 0 and i < len(a):
-                    ahead += len(self.bytes_a[a[i]])
-                    i += 1
-                else:
-                    ahead -= len(self.bytes_b[b[j]])
-                    j += 1
-            yield a[first_a:i], b[first_b:j]
-
-    def _aligned(self, word: str, b: list[int]) -> tuple:
-        a = self.tokenizer.encode(" " + word, add_special_tokens=False).ids
-        spelled = (" " + word).encode()
-        if b"".join([self.bytes_a[i] for i in a]) != spelled or b"".join([self.bytes_b[i] for i in b]) != spelled:
-            return 1, 0, 0, 0, 0, b"", b"", b""
-        written, links, total = [], Counter(), 0
-        for group_a, group_b in self._groups(a, b):
-            written.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
-            total += len(group_a) * len(group_b)
-            times_b = Counter(group_b).items()
-            for one, times in Counter(group_a).items():
-                for other, more in times_b:
-                    links[one * len(self.bytes_b) + other] += times * more
-        return (0, len(a), len(b), len(written), total, ";".join(written).encode(),
-                np.array([*links], np.int64).tobytes(), np.array([*links.values()], np.int64).tobytes())
-
-    def align(self, text: str | None) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
-        """Numbers of ids, groups and links, a hash of the groups, and the distinct links with their numbers."""
-        words = self.words(text) if text else []
-        if self.held > CACHE_BYTES:
-            self.known.clear()
-            self.held = 0
-        new = list(set(words).difference(self.known))
-        for word, ids in zip(new, self.pieces.encode(new, num_threads=1) if new else []):
-            entry = self.known[word] = self._aligned(word, ids)
-            self.held += 4 * len(word) + sum(map(len, entry[5:])) + ENTRY_BYTES
-        none = np.empty(0, np.int64)
-        if not words:
-            return 0, 0, 0, 0, "", none, none
-        differs, n_a, n_b, groups, links, written, pairs, times = zip(*map(self.known.__getitem__, words))
-        if any(differs):
-            return 0, 0, 0, 0, "", none, none
-        pairs, place = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_inverse=True)
-        times = np.bincount(place, np.frombuffer(b"".join(times), np.int64)).astype(np.int64)
-        digest = hashlib.sha256(b";".join(written)).hexdigest()
-        return sum(n_a), sum(n_b), sum(groups), sum(links), digest, pairs, times
+        self.same = np.full(self.size_a, -1)
+        self.lengths_a = np.zeros(self.size_a, np.int64)
+        for name, number in ranks.items():
+            self.same[number] = plain.get(name, -1)
+            self.lengths_a[number] = len(name)
+        self.lengths_b = np.array(list(map(len, self.bytes_b)))
+        #: Every id as it is written within a group, and at the end of its side of a group.
+        self.written = [f"{i}{mark}".encode() for size, end in ((self.size_a, "|"), (self.size_b, ";"))
+                        for i in range(size) for mark in (",", end)]
+
+    def _encode(self, text: str) -> np.ndarray:
+        if LONG_SPACE.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int64)
+        return np.array(self.encoder.encode_ordinary(text), np.int64)
+
+    def align(self, texts: list[str | None]) -> Alignment:
+        result = Alignment([(0, 0, 0, 0, "")] * len(texts), [(np.empty(0, np.int64),) * 2] * len(texts))
+        rows, a, b = [], [], []
+        some = [row for row, text in enumerate(texts) if text]
+        for row, ids in zip(some, self.pieces.encode([texts[row] for row in some], num_threads=1) if some else []):
+            spelled = " " + texts[row]
+            if b"".join(map(self.bytes_b.__getitem__, ids)) == spelled.encode():
+                rows.append(row)
+                a.append(self._encode(spelled))
+                b.append(np.array(ids, np.int64))
+        if rows:
+            self._link(rows, a, b, result)
+        return result
+
+    def _link(self, rows: list[int], a: list[np.ndarray], b: list[np.ndarray], result: Alignment) -> None:
+        """Align all texts as if they were one: each ends at the same byte in both."""
+        n_a, n_b = (np.array(list(map(len, side))) for side in (a, b))
+        a, b = np.concatenate(a), np.concatenate(b)
+        ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
+        reached = np.zeros((2, ends_a[-1] + 1), bool)
+        reached[0, ends_a] = reached[1, ends_b] = True
+        last_a, last_b = reached[1, ends_a], reached[0, ends_b]
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        in_a, in_b = np.bincount(group_a), np.bincount(group_b)
+        first_a, first_b = np.cumsum(in_a) - in_a, np.cumsum(in_b) - in_b
+        text = np.repeat(np.arange(len(rows)), n_a)[first_a]
+
+        alone = (in_a == 1) & (in_b == 1)
+        single = text[alone], a[first_a[alone]], b[first_b[alone]], np.ones(alone.sum(), np.int64)
+        several = self._products(text, ~alone, (group_a, a), (group_b, b))
+        texts, one, other, times = (np.concatenate(part) for part in zip(single, several))
+        size = self.size_a * self.size_b
+        links, place = np.unique(texts * size + one * self.size_b + other, return_inverse=True)
+        times = np.bincount(place, times).astype(np.int64)
+        cuts = np.searchsorted(links, np.arange(1, len(rows)) * size)
+
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + first_b[group_a]] = 2 * a + last_a
+        order[np.arange(len(b)) + (first_a + in_a)[group_b]] = 2 * (self.size_a + b) + last_b
+        groups = np.bincount(text, minlength=len(rows)).tolist()
+        linked = np.add.reduceat(in_a * in_b, np.searchsorted(text, np.arange(len(rows)))).tolist()
+        written = np.split(order, np.cumsum(n_a + n_b)[:-1])
+        for at, (row, found, number) in enumerate(zip(rows, np.split(links % size, cuts), np.split(times, cuts))):
+            digest = hashlib.sha256(b"".join(map(self.written.__getitem__, written[at].tolist()))[:-1]).hexdigest()
+            result.counts[row] = int(n_a[at]), int(n_b[at]), groups[at], linked[at], digest
+            result.links[row] = found, number
+
+    @staticmethod
+    def _products(text: np.ndarray, wanted: np.ndarray, *sides: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, ...]:
+        """Links of the wanted groups: text, both ids, and how often they meet.
+
+        Repeated ids of a group are counted first, so long runs of the same
+        few tokens stay small.
+        """
+        groups, ids, times, counts = [], [], [], []
+        for group, side in sides:
+            here = wanted[group]
+            size = int(side.max()) + 1
+            distinct, number = np.unique(group[here] * size + side[here], return_counts=True)
+            groups.append(distinct // size)
+            ids.append(distinct % size)
+            times.append(number)
+            counts.append(np.bincount(groups[-1], minlength=len(text)))
+        firsts = [np.cumsum(count) - count for count in counts]
+        partners = counts[1][groups[0]]
+        one = np.repeat(np.arange(len(ids[0])), partners)
+        group = groups[0][one]
+        other = firsts[1][group] + np.arange(len(one)) - np.repeat(np.cumsum(partners) - partners, partners)
+        return text[group], ids[0][one], ids[1][other], times[0][one] * times[1][other]
 
 
 @lru_cache(maxsize=1)
 def aligner(byte_path: str, piece_path: str) -> Aligner:
-    """One per Python worker, so that its tasks share the words already seen."""
+    """One per Python worker, as loading takes longer than a small task."""
     return Aligner(byte_path, piece_path)
 
 
@@ -181,19 +219,20 @@ def align_tokenizers(docs: DataFrame, byte_path: str, piece_path: str, id_column
     counts of its links, however many documents hold them.
     """
     tools = aligner(byte_path, piece_path)
-    same, size_b = tools.same, len(tools.bytes_b)
+    same, size_b = tools.same, tools.size_b
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align, block, held = aligner(byte_path, piece_path).align, TaskContext.get().partitionId() << 32, 0
         rows = []
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                *counts, pairs, times = align(text.as_py())
-                rows.append((block, doc, *counts, pairs.tobytes(), times.tobytes()))
-                held += 16 * len(pairs) + 200
-                if held >= block_bytes:
-                    yield _batch(rows, ALIGNED)
-                    rows, held, block = [], 0, block + 1
+            for part, *_ in text_slices(batch.column(1)):
+                found = align(batch.column(1)[part].to_pylist())
+                for doc, counts, (pairs, times) in zip(batch.column(0)[part].to_pylist(), found.counts, found.links):
+                    rows.append((block, doc, *counts, pairs.tobytes(), times.tobytes()))
+                    held += 16 * len(pairs) + 200
+                    if held >= block_bytes:
+                        yield _batch(rows, ALIGNED)
+                        rows, held, block = [], 0, block + 1
         if rows:
             yield _batch(rows, ALIGNED)
 
