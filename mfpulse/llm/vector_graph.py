@@ -31,24 +31,29 @@ def distances_to(points: np.ndarray, queries: np.ndarray) -> Distances:
     return lambda rows, at: squares[at] - 2 * np.einsum("qnd,qd->qn", points[at], queries[rows]) + own[rows, None]
 
 
-def beam_search(away: Distances, edges: np.ndarray, entry: int, count: int, beam: int) -> np.ndarray:
+def beam_search(away: Distances, edges: np.ndarray, entry: int, count: int, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """Walk the graph greedily for ``count`` queries at once.
 
     Each query keeps the ``beam`` closest points met and visits the closest one
-    not yet visited until all are.  Returns the points that they hold in the
-    end, closest first; unused places are -1.
+    not yet visited until all are.  A point is met once only, so the search ends
+    also where many are equally close.  Returns the points that they hold in the
+    end, closest first, and their distances; unused places are -1.
     """
     active = np.arange(count)
     found = np.full((count, beam), -1)
     far = np.full((count, beam), np.inf, np.float32)
     done = np.zeros((count, beam), bool)
+    met = np.zeros((count, len(edges)), bool)
     found[:, 0] = entry
+    met[:, entry] = True
     far[:, 0] = away(active, found[:, :1])[:, 0]
     while len(active):
         nearest = np.where(done[active] | (found[active] < 0), np.inf, far[active]).argmin(axis=1)
         done[active, nearest] = True
         fresh = edges[found[active, nearest]]
-        known = (fresh[:, :, None] == found[active][:, None, :]).any(axis=2) | (fresh < 0)
+        known = met[active[:, None], fresh] | (fresh < 0)
+        row, place = np.nonzero(~known)
+        met[active[row], fresh[row, place]] = True
         reached = np.where(known, np.inf, away(active, fresh)).astype(np.float32)
         everything = np.concatenate([far[active], reached], axis=1)
         best = np.argpartition(everything, beam - 1, axis=1)[:, :beam]
@@ -56,7 +61,8 @@ def beam_search(away: Distances, edges: np.ndarray, entry: int, count: int, beam
         found[active] = np.take_along_axis(np.concatenate([found[active], np.where(known, -1, fresh)], axis=1), best, 1)
         done[active] = np.take_along_axis(np.concatenate([done[active], known], axis=1), best, 1)
         active = active[(~done[active] & (found[active] >= 0)).any(axis=1)]
-    return np.take_along_axis(found, np.argsort(far, axis=1, kind="stable"), 1)
+    order = np.argsort(far, axis=1, kind="stable")
+    return np.take_along_axis(found, order, 1), np.take_along_axis(far, order, 1)
 
 
 def robust_prune(table: np.ndarray, own: np.ndarray, candidates: np.ndarray, relaxation: float, degree: int) -> np.ndarray:
@@ -102,7 +108,7 @@ def build_graph(points: np.ndarray) -> tuple[np.ndarray, int]:
         order = rng.permutation(n)
         for start in range(0, n, BATCH):
             own = order[start:start + BATCH]
-            met = beam_search(lambda rows, at: table[own[rows, None], at], edges, entry, len(own), BUILD_BEAM)
+            met, _ = beam_search(lambda rows, at: table[own[rows, None], at], edges, entry, len(own), BUILD_BEAM)
             edges[own] = robust_prune(table, own, np.concatenate([met, edges[own]], axis=1), relaxation, DEGREE)
             _link_back(table, edges, own, relaxation)
     return edges, entry
@@ -157,6 +163,20 @@ def build_index(vectors: DataFrame, id_column: str, vector_column: str, copies:
                 .groupBy("shard").applyInArrow(_index_shard, INDEX), "graph-index")
 
 
+def _settle_ties(best: np.ndarray, far: np.ndarray, nearest: int, vectors: np.ndarray, queries: np.ndarray,
+                 firsts: np.ndarray) -> np.ndarray:
+    """Where all that a search still holds is as close as its last answer, more points may be; the smallest ids win.
+
+    These searches are compared with every point of the shard.
+    """
+    last = far[:, min(nearest, far.shape[1] - 1)]
+    tied = np.flatnonzero(np.isfinite(far[:, -1]) & (far[:, -1] - last <= 1e-5 * np.maximum(1, np.abs(last))))
+    for row in tied:
+        scores = np.einsum("nd,d->n", vectors, queries[row])
+        best[row] = np.lexsort((firsts, -scores))[:best.shape[1]]
+    return best
+
+
 def _search(nearest: int):
     def run(key: tuple, index: pa.Table, queries: pa.Table) -> pa.Table:
         ask, asked, answers, scores = queries["query_id"].to_numpy(), [], [], []
@@ -164,20 +184,22 @@ def _search(nearest: int):
             points = np.frombuffer(shard["points"], np.float32).reshape(shard["size"], -1)
             vectors = np.frombuffer(shard["vectors"], np.float64).reshape(shard["size"], -1)
             edges = np.frombuffer(shard["edges"], np.int32).reshape(shard["size"], -1)
-            wanted = matrix(queries["vector"])
+            wanted, firsts = matrix(queries["vector"]), np.array([ids[0] for ids in shard["ids"]])
             for start in range(0, len(ask), BATCH):
                 block = wanted[start:start + BATCH]
                 flat = np.column_stack([block, np.zeros(len(block))]).astype(np.float32)
                 # the scale of a query does not change what is nearest, but far ones would blur the distances
                 flat *= np.float32(np.linalg.norm(points[0])) / np.maximum(np.linalg.norm(flat, axis=1, keepdims=True), 1e-30)
-                met = beam_search(distances_to(points, flat), edges, shard["entry"], len(flat),
-                                  max(SEARCH_BEAM, nearest + 1))
+                met, far = beam_search(distances_to(points, flat), edges, shard["entry"], len(flat),
+                                       max(SEARCH_BEAM, nearest + 1))
                 exact = np.where(met >= 0, np.einsum("qnd,qd->qn", vectors[met], block), -np.inf)
-                best = np.argsort(-exact, axis=1, kind="stable")[:, :nearest + 1]
+                best = np.lexsort((firsts[met], -exact), axis=1)[:, :nearest + 1]
+                best = _settle_ties(np.take_along_axis(met, best, 1), far, nearest, vectors, block, firsts)
+                exact = np.einsum("qnd,qd->qn", vectors[best], block)
                 for row, choice in enumerate(best):
                     mine = int(ask[start + row])
-                    hits = sorted((-exact[row, c], i) for c in choice if met[row, c] >= 0
-                                  for i in shard["ids"][met[row, c]] if i != mine)[:nearest]
+                    hits = sorted((-score, i) for point, score in zip(choice, exact[row]) if point >= 0
+                                  for i in shard["ids"][point] if i != mine)[:nearest]
                     asked += [mine] * len(hits)
                     answers += [i for _, i in hits]
                     scores += [-s for s, _ in hits]

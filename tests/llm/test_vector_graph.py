@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from mfpulse.llm import vector_graph as module
 from mfpulse.llm.vector_graph import embedding_neighbours, nearest_vectors
@@ -28,7 +29,7 @@ def test_graph_recall_needs_only_part_of_the_points():
     points = rng.standard_normal((3000, 24)).astype(np.float32)
     edges, entry = module.build_graph(points)
     queries = rng.standard_normal((100, 24)).astype(np.float32)
-    met = module.beam_search(module.distances_to(points, queries), edges, entry, len(queries), 64)
+    met, _ = module.beam_search(module.distances_to(points, queries), edges, entry, len(queries), 64)
     far = ((points[None] - queries[:, None]) ** 2).sum(axis=2).argsort(axis=1)
     assert np.mean([len(set(a[:10]) & set(b[:10])) for a, b in zip(met, far)]) > 9
 
@@ -46,3 +47,21 @@ def test_copies_lengths_and_unusable_vectors(spark):
     assert {r.query_id for r in got} == {3, 21}
     assert nearest_vectors(table.limit(0), table.limit(0)).count() == 0
     assert nearest_vectors(table.where("vec_id >= 100"), table).count() == 0
+
+
+@pytest.mark.parametrize("kind", ["equal scores", "one-hot", "zeros and ones"])
+def test_ties_end_and_go_to_the_smaller_id(spark, kind):
+    rng = np.random.default_rng(4)
+    vectors = {"equal scores": np.column_stack([np.ones(300), rng.standard_normal(300), np.zeros(300)]),
+               "one-hot": np.eye(300), "zeros and ones": np.column_stack([rng.integers(0, 2, (300, 12)), np.ones(300)])}[kind]
+    ids = rng.permutation(1000)[:300]
+    table = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, vectors)], "vec_id long, embedding array<double>")
+    queries = [(int(ids[0]), [1.0, 0.0, 0.0])] if kind == "equal scores" else [
+        (int(i), v.tolist()) for i, v in zip(ids[:10], vectors)]
+    asked = spark.createDataFrame(queries, table.schema)
+    got = {}
+    for r in sorted(nearest_vectors(asked, table).collect(), key=lambda r: r["rank"]):
+        got.setdefault(r.query_id, []).append((-r.score, r.vec_id))
+    for query, vector in queries:
+        scores = vectors @ np.array(vector)
+        assert got[query] == sorted((-s, int(i)) for s, i in zip(scores, ids) if i != query)[:20]
