@@ -31,8 +31,8 @@ from mfpulse.llm.words import LOWER, mix, span_hashes, text_slices, word_spans
 BLOCK_TOKENS = 1 << 20
 #: Weight of the word's own frequency in the smoothing, in tokens.
 PRIOR_TOKENS = 200.0
-#: Steps of the quantised probabilities in a unit of log10.
-STEPS = 4000
+#: Steps of the quantised probabilities in a unit of log10; 16 bits then reach below one in any 64-bit count.
+STEPS = 1700
 #: A word with a larger share of all tokens is spread over several shards; there are fewer than this many.
 FREQUENT = 4096
 BEFORE, END = np.uint64(0x5EED), np.uint64(0xE0D)
@@ -105,7 +105,7 @@ class Trie:
     def __init__(self, contexts: np.ndarray, seen: np.ndarray, pairs: np.ndarray, times: np.ndarray, prior: float):
         self.contexts, self.followers = EliasFano(contexts), EliasFano(pairs)
         share = times / (seen[(pairs >> np.uint64(32)).astype(np.int64)] + prior)
-        codes = np.clip(np.rint(-np.log10(share) * STEPS), 0, 32_000) + 1
+        codes = np.clip(np.rint(-np.log10(share) * STEPS), 0, 32_766) + 1
         self.codes = mmap.mmap(-1, max(1, 2 * len(codes)))
         self.codes.write(codes.astype(np.int16).tobytes())
 

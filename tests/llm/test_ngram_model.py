@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mfpulse.llm import ngram_model as module
-from mfpulse.llm.ngram_model import EliasFano, document_scores, score_texts
+from mfpulse.llm.ngram_model import STEPS, EliasFano, Trie, document_scores, score_texts
 
 
 @pytest.mark.parametrize("top", [5, 300, 1 << 20, (1 << 64) - 1])
@@ -79,3 +79,9 @@ def test_nothing_learned_and_an_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert score_texts(docs, F.lit(None).cast("boolean")).first().n_known == 0
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_rare_followers_of_very_frequent_words_keep_their_probability():
+    pair = np.array([(0 << 32) | 7], np.uint64)
+    trie = Trie(np.array([5], np.uint64), np.array([10 ** 18]), pair, np.array([1]), 1.0)
+    assert (trie.code(pair)[0] - 1) / STEPS == pytest.approx(18, abs=1 / STEPS)
