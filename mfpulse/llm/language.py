@@ -18,8 +18,6 @@ DIMENSION = 16
 EPOCHS = 8
 LEARNING_RATE = 0.5
 SAMPLE_PER_LANGUAGE = 800
-#: More names of languages than there are in use; the rarest beyond that are not learned.
-MOST_LANGUAGES = 10_000
 #: Share of rightly identified texts that calibration may reject.
 REJECTED_SHARE = 0.001
 
@@ -137,8 +135,8 @@ def train(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
     rows = docs.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where(
         "text is not null and lang is not null")
     picked = F.rand(seed=11) < sample_per_language / F.col("rows")
-    languages = rows.groupBy("lang").agg(F.count("*").alias("rows")).orderBy(F.desc("rows"), "lang").limit(MOST_LANGUAGES)
-    sample = rows.join(F.broadcast(languages), "lang").where(picked)
+    languages = rows.groupBy("lang").agg(F.count("*").alias("rows"))
+    sample = rows.join(languages, "lang").where(picked)
     words = F.filter(F.split("text", r"\s+"), lambda w: w != "")
     excerpt = lambda part, length: F.array_join(
         F.slice(words, 1 + F.floor(F.size(words) * part).cast("int"), F.lit(length)), " ")
