@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15 | 1
 
 LOWER = np.arange(256, dtype=np.uint8)
