@@ -1,93 +1,33 @@
-"""Each fund's most recent valid NAV, maintained from the NAV feed read as a stream.
+"""Each fund's most recent valid NAV, from the NAV feed read as a stream.
 
-The per-fund state holds the latest published version of every date the
-fund has seen (bounded by the calendar, not by the feed), so corrections
-that arrive weeks late replace the old value and count once.  State lives
-in the stream's checkpointed state store; per-fund results are merged into
-a versioned table once per micro-batch.
+The stream keeps the latest published version of every fund and date in a
+table (:mod:`mfpulse.streaming.nav_upsert`), so corrections that arrive weeks
+late replace the old value and count once.  A fund's latest NAV is read off
+that table, whose rows are few per fund however long the feed is.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from mfpulse.operators.cleaning import nav_usable
 from mfpulse.plans.base_sql import with_base
-from mfpulse.session import run_folder
-from mfpulse.sources.sinks import VersionedTables, upsert_batch
-from mfpulse.streaming.common import table_stream
-
-LATEST_TABLE = "nav_latest"
-OUTPUT_SCHEMA = "amfi_code long, latest_date date, nav double, rows long"
-STATE_SCHEMA = "days array<int>, published array<long>, navs array<double>"
-_EPOCH = pd.Timestamp("1970-01-01")
-
-# The state function runs on executors; ship this module with it so the
-# executors need pandas but not this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _fold_fund(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a fund's new versions into its state and emit its current summary."""
-    frames = [b[["day", "published", "nav"]] for b in batches]
-    if state.exists:
-        days, published, navs = state.get
-        frames.insert(0, pd.DataFrame({"day": list(days), "published": list(published), "nav": list(navs)}))
-    versions = pd.concat(frames, ignore_index=True)
-    versions = versions.sort_values(["day", "published"], kind="stable").drop_duplicates("day", keep="last")
-    state.update((versions["day"].astype(int).tolist(), versions["published"].astype("int64").tolist(),
-                  versions["nav"].astype(float).tolist()))
-    positive = versions[versions["nav"] > 0]
-    if positive.empty:
-        out = {"amfi_code": [key[0]], "latest_date": [None], "nav": [None], "rows": [0]}
-    else:
-        last = positive.loc[positive["day"].idxmax()]
-        out = {"amfi_code": [key[0]], "latest_date": [(_EPOCH + pd.Timedelta(days=int(last["day"]))).date()],
-               "nav": [float(last["nav"])], "rows": [len(positive)]}
-    yield pd.DataFrame(out)
-
-
-def latest_per_fund(stream: DataFrame) -> DataFrame:
-    rows = nav_usable(stream).select(
-        "amfi_code", F.datediff("date", F.lit("1970-01-01")).alias("day"),
-        F.unix_micros("published_at").alias("published"), "nav")
-    return rows.groupBy("amfi_code").applyInPandasWithState(
-        _fold_fund, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-
-def start_nav_latest(spark: SparkSession, source_folder: str, target_root: str, checkpoint: str,
-                     files_per_batch: int | None = None):
-    stream = table_stream(spark, source_folder, "nav_history", files_per_batch)
-    tables = VersionedTables(spark, target_root)
+from mfpulse.streaming import nav_upsert
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(tables, LATEST_TABLE, batch, ["amfi_code"], batch_id, OUTPUT_SCHEMA)
 
-    return latest_per_fund(stream).writeStream.outputMode("update").option(
-        "checkpointLocation", checkpoint).foreachBatch(merge).start()
+def latest_per_fund(clean_nav: DataFrame) -> DataFrame:
+    return clean_nav.groupBy("amfi_code").agg(
+        F.max("date").alias("latest_date"), F.max_by("nav", "date").alias("nav"), F.count(F.lit(1)).alias("rows"))
 
 
 def read_latest(spark: SparkSession, target_root: str) -> DataFrame:
-    latest = VersionedTables(spark, target_root).read_or_empty(LATEST_TABLE, OUTPUT_SCHEMA)
-    return latest.filter(F.col("rows") > 0)
+    """Each fund's latest NAV as of the last committed batch of a running or stopped NAV stream."""
+    return latest_per_fund(nav_upsert.read_clean_nav(spark, target_root))
 
 
 def nav_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream over the whole NAV feed of ``data_dir`` and return each fund's latest NAV."""
-    root = run_folder(spark, "nav-latest")
-    query = start_nav_latest(spark, data_dir, f"{root}/table", f"{root}/checkpoint")
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return read_latest(spark, f"{root}/table")
+    return latest_per_fund(nav_upsert.nav_incremental_upsert(spark, data_dir))
 
 
 NAV_STREAM_LATEST_SQL = with_base("""

@@ -8,7 +8,8 @@ clean view and an older version can never resurrect it.  The stream
 checkpoint records which input files were processed, and each batch is
 committed once under its batch id, so stopping and restarting at any point
 ends equal to a full rebuild.  Readers always see the last committed
-version.
+version.  The target is split by fund, and a batch rewrites only the parts
+of the funds that it has rows for.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from mfpulse.operators.cleaning import nav_usable
 from mfpulse.plans.base_sql import with_base
 from mfpulse.session import run_folder
-from mfpulse.sources.sinks import VersionedTables, upsert_batch
+from mfpulse.sources.sinks import VersionedTables, read_upserted, upsert_batch
 from mfpulse.streaming.common import table_stream
 
 VERSIONS_TABLE = "nav_versions"
@@ -50,7 +51,7 @@ def start_nav_upsert(spark: SparkSession, source_folder: str, target_root: str,
 
 def read_clean_nav(spark: SparkSession, target_root: str) -> DataFrame:
     """The readable clean NAV view of the target: positive latest versions only."""
-    versions = VersionedTables(spark, target_root).read_or_empty(VERSIONS_TABLE, VERSIONS_SCHEMA)
+    versions = read_upserted(VersionedTables(spark, target_root), VERSIONS_TABLE, VERSIONS_SCHEMA)
     return versions.filter(F.col("nav") > 0).select("amfi_code", "date", "nav")
 
 

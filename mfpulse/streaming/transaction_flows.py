@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from mfpulse.operators.cleaning import clean_transactions
 from mfpulse.plans.base_sql import with_base
 from mfpulse.session import run_folder
-from mfpulse.sources.sinks import VersionedTables, upsert_batch
+from mfpulse.sources.sinks import VersionedTables, read_upserted, upsert_batch
 from mfpulse.streaming.common import table_stream
 
 FLOWS_TABLE = "daily_flows"
 FLOWS_SCHEMA = "transaction_date date, transaction_type string, transactions bigint, amount_inr bigint"
 KEYS = ["transaction_date", "transaction_type"]
+#: A few rows a day for all funds together.
+FLOWS_PARTS = 1
 
 
 def daily_flows(clean: DataFrame) -> DataFrame:
@@ -36,14 +38,14 @@ def start_daily_flows(spark: SparkSession, source_folder: str, target_root: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(tables, FLOWS_TABLE, batch.select("transaction_date", "transaction_type", "transactions",
-                                                       "amount_inr"), KEYS, batch_id, FLOWS_SCHEMA)
+                                                       "amount_inr"), KEYS, batch_id, FLOWS_SCHEMA, parts=FLOWS_PARTS)
 
     return (daily_flows(clean_transactions(stream)).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint).foreachBatch(merge).start())
 
 
 def read_daily_flows(spark: SparkSession, target_root: str) -> DataFrame:
-    return VersionedTables(spark, target_root).read_or_empty(FLOWS_TABLE, FLOWS_SCHEMA)
+    return read_upserted(VersionedTables(spark, target_root), FLOWS_TABLE, FLOWS_SCHEMA)
 
 
 def transaction_stream_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
