@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from mfpulse.functions.text import strip_ws
 from mfpulse.operators.quality import fund_code
 from mfpulse.sources.schemas import RAW_TABLES, column_types
-from mfpulse.sources.tables import dataset_name
 
 DATASETS = tuple(name for name in RAW_TABLES if name != "nav_payloads")
 
@@ -27,6 +27,13 @@ ALIASES = {"fund_master": FUND_ALIASES, "nav_history": FUND_ALIASES}
 # Columns that the feed adds on receipt; an export may lack them.
 RECEIPT_COLUMNS = {"source_line", "published_at", "received_at"}
 
+_NUMBER_PREFIX = re.compile(r"^\d+[_-]*")
+
+
+def dataset_name(file_stem: str) -> str:
+    """Dataset name of a file stem: a leading number and separators are dropped."""
+    return _NUMBER_PREFIX.sub("", file_stem)
+
 
 @dataclass(frozen=True)
 class ExportColumn:
@@ -50,16 +57,35 @@ class ExportColumn:
         return self.text if self.dtype == "string" else self.text.try_cast(self.dtype)
 
 
+def _receipt(dtype: str) -> Column:
+    """What stands in for a missing receipt column: the line's place, or when its file was written.
+
+    A later line counts as a microsecond later, so of two versions of a row the
+    last one is the newest, and a newer file comes after an older one.
+    """
+    line = F.monotonically_increasing_id()
+    if dtype != "timestamp":
+        return line.cast(dtype)
+    return F.timestamp_micros(F.unix_micros("_metadata.file_modification_time") + line.bitwiseAND((1 << 33) - 1))
+
+
 @dataclass(frozen=True)
 class Export:
     """One dataset of the folder: its rows as text and how its columns are read."""
 
+    dataset: str
     rows: DataFrame
     columns: list[ExportColumn]
 
     def typed(self) -> DataFrame:
         return self.rows.select(*[c.value.alias(c.name) for c in self.columns])
 
+    def table(self) -> DataFrame:
+        """The dataset with exactly its raw table's columns, receipt columns filled in where the export lacks them."""
+        found = {c.name: c.value for c in self.columns}
+        return self.rows.select(*[(found[name] if name in found else _receipt(dtype)).alias(name)
+                                  for name, dtype in column_types(self.dataset)])
+
 
 def find_datasets(spark: SparkSession, folder: str) -> dict[str, str]:
     """Paths of the CSV exports in a folder by dataset name; an export is a file or a folder of part files.
@@ -85,7 +111,7 @@ def read_export(spark: SparkSession, path: str, dataset: str) -> Export:
     missing = types.keys() - RECEIPT_COLUMNS - set(names.values())
     if missing:
         raise ValueError(f"{dataset} in {path} lacks the columns {sorted(missing)}")
-    return Export(rows, [ExportColumn(name, source, types.get(name, "string")) for source, name in names.items()])
+    return Export(dataset, rows, [ExportColumn(name, source, types.get(name, "string")) for source, name in names.items()])
 
 
 def load_exports(spark: SparkSession, folder: str) -> dict[str, Export]:

@@ -59,7 +59,7 @@ PERFORMANCE_METRICS = (
 def column_types(table: str) -> list[tuple[str, str]]:
     """(column, Spark type name) pairs of a raw table, in file order."""
     pairs = []
-    for item in RAW_SCHEMAS[table].split(","):
+    for item in (RAW_SCHEMAS | EXPORT_SCHEMAS)[table].split(","):
         name, dtype = item.split()
         pairs.append((name, dtype.lower()))
     return pairs

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from mfpulse.functions.text import strip_ws
+from mfpulse.sources.exports import read_export
 from mfpulse.sources.schemas import EXPORT_SCHEMAS, RAW_SCHEMAS, RAW_TABLES
 
 
@@ -21,14 +17,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table, ``<data_dir>/<name>.parquet`` (a file or a folder of files).
 
     Where there is none, the CSV export ``<name>.csv`` is read, whose name may
-    begin with a number as in ``02_nav_history.csv``.
+    begin with a number as in ``02_nav_history.csv``.  Its columns may have the
+    names of another system; one that is missing is an error.
     """
     try:
         return spark.read.parquet(table_path(data_dir, name))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    return csv_dataset_scan(spark, f"{data_dir.rstrip('/')}/{{{name},[0-9]*[_-]{name}}}.csv", name)
+    return read_export(spark, f"{data_dir.rstrip('/')}/{{{name},[0-9]*[_-]{name}}}.csv", name).table()
 
 
 class RawTables:
@@ -52,36 +49,3 @@ class RawTables:
 
     def all(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in RAW_TABLES}
-
-
-_PREFIX = re.compile(r"^\d+[_-]*")
-
-
-def dataset_name(file_stem: str) -> str:
-    """Dataset name of a file stem: a leading number and separators are dropped."""
-    return _PREFIX.sub("", file_stem)
-
-
-def csv_dataset_scan(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one CSV export of a known dataset with its registered types.
-
-    Every column is read as text and converted with ``try_cast`` semantics,
-    so a malformed cell becomes NULL instead of failing the scan; columns
-    that stay text keep their exact spelling.
-    """
-    schema = StructType.fromDDL((RAW_SCHEMAS | EXPORT_SCHEMAS)[name])
-    raw = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-           .option("inferSchema", False).csv(path))
-    cols = []
-    for field in schema.fields:
-        if field.name not in raw.columns:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-            continue
-        c = F.col(f"`{field.name}`")
-        if field.dataType.simpleString() == "string":
-            cols.append(c.alias(field.name))
-        elif field.dataType.simpleString() == "date":
-            cols.append(F.try_to_date(strip_ws(c), "yyyy-MM-dd").alias(field.name))
-        else:
-            cols.append(strip_ws(c).try_cast(field.dataType).alias(field.name))
-    return raw.select(*cols)

@@ -8,9 +8,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from mfpulse.plans import analytics, dashboard
+from mfpulse.plans.cleaning import NAV_DEDUP_SQL
+from mfpulse.plans.context import FundData
+from mfpulse.sources.exports import dataset_name, read_export
 from mfpulse.sources.schemas import RAW_TABLES, column_types
-from mfpulse.sources.sinks import VersionedTables, upsert_batch, write_csv
-from mfpulse.sources.tables import csv_dataset_scan, dataset_name, read_table
+from mfpulse.sources.sinks import VersionedTables, read_upserted, upsert_batch, write_csv
+from mfpulse.sources.tables import read_table
+from tests.duckdb_check import assert_same
 
 TEXT_SAFE = ("fund_master", "aum_by_fund_house", "benchmark_indices", "monthly_sip_inflows", "category_inflows",
              "industry_folio_count", "portfolio_holdings")
@@ -21,7 +25,7 @@ def test_csv_export_and_scan_round_trip(spark, sf001, name):
     original = read_table(spark, sf001, name)
     folder = os.path.join(tempfile.mkdtemp(prefix="csv-"), name)
     write_csv(original, folder)
-    back = csv_dataset_scan(spark, folder, name)
+    back = read_export(spark, folder, name).table()
     assert back.schema == original.schema
     # CSV cannot tell an empty string from NULL; every other value must come back exactly.
     expected = original.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c)
@@ -61,9 +65,33 @@ def test_half_written_commit_is_done_again(spark):
     assert not tables.is_committed(7)
     updates = spark.createDataFrame([(1, "new")], "id int, v string")
     upsert_batch(tables, "t", updates, ["id"], 7, "id int, v string")
-    assert tables.is_committed(7) and tables.read("t").collect() == updates.collect()
+    assert tables.is_committed(7) and read_upserted(tables, "t", "id int, v string").collect() == updates.collect()
     upsert_batch(tables, "t", updates.limit(0), ["id"], 7, "id int, v string")
-    assert tables.read("t").count() == 1
+    assert read_upserted(tables, "t", "id int, v string").count() == 1
+
+
+def test_upsert_rewrites_only_the_parts_it_touches(spark, tmp_path):
+    tables, schema = VersionedTables(spark, str(tmp_path)), "id int, day int, v string"
+    rows = [(i, day, "old") for i in range(50) for day in (1, 2)]
+    upsert_batch(tables, "t", spark.createDataFrame(rows, schema), ["id", "day"], 0, schema, parts=8)
+    first = {r.part: r.version for r in tables.read("t_parts").collect()}
+    upsert_batch(tables, "t", spark.createDataFrame([(7, 2, "new"), (7, 3, "new")], schema), ["id", "day"], 1, schema, parts=8)
+    second = {r.part: r.version for r in tables.read("t_parts").collect()}
+    assert len(first) == 8 and sum(first[part] != second[part] for part in first) == 1
+    expected = {(i, day): v for i, day, v in rows} | {(7, 2): "new", (7, 3): "new"}
+    assert {(r.id, r.day): r.v for r in read_upserted(tables, "t", schema).collect()} == expected
+    upsert_batch(tables, "t", spark.createDataFrame([], schema), ["id", "day"], 2, schema, parts=8)
+    assert read_upserted(tables, "t", schema).count() == len(expected)
+
+
+def test_jobs_read_plain_exports_of_another_system(spark, odd, tmp_path):
+    """The feed has no receipt times, so the last line of a fund's date is its newest version."""
+    feed = read_table(spark, odd, "nav_history").orderBy("published_at").coalesce(1)
+    write_csv(feed.select(F.col("amfi_code").cast("string").alias("scheme_code"), "date", "nav"), f"{tmp_path}/02_nav_history.csv")
+    assert_same(FundData(spark, str(tmp_path)).nav_clean, NAV_DEDUP_SQL, odd)
+    write_csv(feed.select("amfi_code", "date"), f"{tmp_path}/other/nav_history.csv")
+    with pytest.raises(ValueError, match="lacks the columns"):
+        FundData(spark, f"{tmp_path}/other").nav_clean
 
 
 def test_jobs_read_a_folder_of_csv_exports(spark, sf001, tmp_path):
