@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from mfpulse.functions.dates import date_key
 from mfpulse.functions.ordering import with_row_numbers
-from mfpulse.functions.stats import is_finite, nan_to_null, round_half_up
-from mfpulse.operators.cleaning import flag_performance
+from mfpulse.functions.stats import is_number, nan_to_null, round_half_up
+from mfpulse.operators.cleaning import MONTHLY_TABLES, flag_performance, with_valid_month
 from mfpulse.sources.schemas import PERFORMANCE_METRICS
 
 DIM_FUND_COLUMNS = ("amfi_code", "fund_house", "scheme_name", "category", "sub_category", "plan",
@@ -80,7 +80,11 @@ def fact_transactions(clean_tx: DataFrame) -> DataFrame:
 
 
 def fact_performance(performance: DataFrame) -> DataFrame:
-    return flag_performance(performance).select("amfi_code", *PERFORMANCE_METRICS, "anomaly_flags")
+    return flagged_performance(flag_performance(performance))
+
+
+def flagged_performance(flagged: DataFrame) -> DataFrame:
+    return flagged.select("amfi_code", *PERFORMANCE_METRICS, "anomaly_flags")
 
 
 def fact_aum(aum: DataFrame) -> DataFrame:
@@ -88,6 +92,22 @@ def fact_aum(aum: DataFrame) -> DataFrame:
                       "aum_crore", "num_schemes")
 
 
+def star_schema(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The dimensions and facts of the cleaned source tables, which carry filled NAVs and flagged performance."""
+    dated = [sources["fund_master"].select("launch_date"), sources["portfolio_holdings"].select("portfolio_date"),
+             sources["investor_transactions"].select("transaction_date"),
+             *[sources[name].select("date") for name in ("nav_history", "aum_by_fund_house", "benchmark_indices")],
+             *[with_valid_month(sources[name]).select("month_start") for name in MONTHLY_TABLES]]
+    return {
+        "dim_fund": dim_fund(sources["fund_master"]),
+        "dim_date": dim_date(dated),
+        "fact_nav": fact_nav(sources["nav_history"]),
+        "fact_transactions": fact_transactions(sources["investor_transactions"]),
+        "fact_performance": flagged_performance(sources["scheme_performance"]),
+        "fact_aum": fact_aum(sources["aum_by_fund_house"]),
+    }
+
+
 # --------------------------------------------------------- warehouse queries
 
 def _numbered_top(df: DataFrame, order: list, n: int, name: str = "rank") -> DataFrame:
@@ -138,7 +158,7 @@ def transactions_by_type(clean_tx: DataFrame) -> DataFrame:
 
 def low_expense_funds(funds: DataFrame, below: float = 1.0) -> DataFrame:
     e = F.col("expense_ratio_pct")
-    return (funds.filter(is_finite(e) & (e < below))
+    return (funds.filter(is_number(e) & (e < below))
             .select("amfi_code", "scheme_name", "fund_house", "expense_ratio_pct")
             .orderBy("expense_ratio_pct", "scheme_name", "amfi_code"))
 
@@ -147,7 +167,7 @@ def benchmark_outperformers(fact_perf: DataFrame, funds: DataFrame) -> DataFrame
     r, b = F.col("return_3yr_pct"), F.col("benchmark_3yr_pct")
     joined = fact_perf.select("amfi_code", "return_3yr_pct", "benchmark_3yr_pct").join(
         funds.select("amfi_code", "scheme_name"), "amfi_code")
-    return (joined.filter(is_finite(r) & is_finite(b) & (r > b))
+    return (joined.filter(is_number(r) & is_number(b) & (r > b))
             .select("amfi_code", "scheme_name", "return_3yr_pct", "benchmark_3yr_pct",
                     round_half_up(r - b, 2).alias("excess_return_pct")))
 

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mfpulse.operators import cleaning, investors, quality, reporting, validation
+from mfpulse.operators import cleaning, investors, quality, reporting, validation, warehouse
 from mfpulse.operators import performance as perf_ops
 from mfpulse.operators import risk as risk_ops
 from mfpulse.plans import quality as quality_jobs
@@ -32,38 +32,52 @@ SOURCE_AS_GIVEN = ("fund_master", "portfolio_holdings", "aum_by_fund_house", "be
 LOAD_SCHEMA = "table_name string, rows bigint, orphan_rows bigint, constraint_violations bigint, loaded boolean"
 
 
+def reconcile_counts(expected: dict[str, int], written: dict[str, int]) -> None:
+    """Fail where a table holds another number of rows than went into it."""
+    differing = {name: (rows, written.get(name)) for name, rows in expected.items() if written.get(name) != rows}
+    if differing:
+        raise RunFailed(f"tables with other row counts than expected: {differing}")
+
+
 def load_warehouse(spark: SparkSession, data_dir: str, warehouse_root: str) -> DataFrame:
     """Clean, model, verify and publish the warehouse, all tables or none.
 
-    Every table is written into a new version folder first; row counts
-    observed while writing are reconciled with the written files, foreign
-    keys and constraints are checked on the written star tables, and the
-    version is committed only when every count is zero.
+    Every table is written into a new version folder first: the cleaned
+    sources, then the star schema built from what was just written, so each raw
+    table is cleaned once.  Row counts observed while writing are reconciled
+    with the written files, foreign keys and constraints are checked on the
+    written star tables, and the version is committed only when every count is
+    zero.
     """
     data = FundData(spark, data_dir)
     raw = data.raw
-    validation.require_rows(data.nav_clean, "clean NAV history")
-    sources = {
+    transactions = data.materialize(cleaning.classify_transactions(raw.investor_transactions))
+    tables = VersionedTables(spark, warehouse_root)
+    version = tables.new_version()
+    written, expected = {}, {}
+
+    def write(frames: dict[str, DataFrame]) -> None:
+        for name, df in frames.items():
+            path = tables.table_path(version, name)
+            expected[name] = counted_write(df, path, "parquet")
+            written[name] = spark.read.schema(df.schema).parquet(path)
+
+    write({
         "src_nav_history": data.nav_filled,
-        "src_investor_transactions": data.transactions,
+        "src_investor_transactions": cleaning.kept_transactions(transactions),
         "src_scheme_performance": cleaning.flag_performance(raw.scheme_performance),
         **{f"src_{name}": getattr(raw, name) for name in SOURCE_AS_GIVEN},
-    }
-    star = data.star_tables()
-    tables = VersionedTables(spark, warehouse_root)
-    version = tables.new_version()
-    expected = {}
-    for name, df in {**sources, **star}.items():
-        expected[name] = counted_write(df, tables.table_path(version, name), "parquet")
-    counted_write(cleaning.rejected_transactions(raw.investor_transactions),
+    })
+    if not expected["src_nav_history"]:
+        raise validation.DataValidationError("clean NAV history is empty")
+    star = warehouse.star_schema({name.removeprefix("src_"): df for name, df in written.items()})
+    write(star)
+    counted_write(cleaning.rejected_rows(transactions),
                    f"{warehouse_root}/quarantine/{version}/rejected_transactions", "parquet")
     counted_write(validation.cleaning_errors(raw.investor_transactions, raw.scheme_performance, raw.all()),
                    f"{warehouse_root}/quarantine/{version}/cleaning_errors", "parquet")
-    written = {name: spark.read.parquet(tables.table_path(version, name)) for name in expected}
     counts = {name: df.count() for name, df in written.items()}
-    mismatched = [n for n in expected if expected[n] != counts[n]]
-    if mismatched:
-        raise RunFailed(f"written row counts differ from expected for {mismatched}")
+    reconcile_counts(expected, counts)
     written_star = {name: written[name] for name in star}
     orphans: dict[str, int] = {}
     for row in quality.foreign_key_check(written_star).collect():
