@@ -113,7 +113,8 @@ def exact_quantiles(df: DataFrame, value: str, probabilities: dict[str, float],
     same_group = F.lit(True)
     for g in groups:
         same_group = same_group & F.col(g).eqNullSafe(F.col(f"_mf_{g}"))
-    around = placed.join(targets, same_group & (holds(low) | holds(high)))
+    # without groups there is one wanted position per probability
+    around = placed.join(targets if groups else F.broadcast(targets), same_group & (holds(low) | holds(high)))
     share = F.col("_mf_h") - F.floor("_mf_h")
     found = around.groupBy(*groups, "q", "_mf_n", share.alias("_mf_share")).agg(
         F.min("_mf_v").alias("_mf_low"), F.max("_mf_v").alias("_mf_high"))

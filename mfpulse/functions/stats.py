@@ -35,6 +35,11 @@ def is_finite(col: Column) -> Column:
     return col.isNotNull() & ~F.isnan(col) & (F.abs(col) != float("inf"))
 
 
+def is_number(col: Column) -> Column:
+    """Neither NULL nor NaN; infinities are numbers."""
+    return col.isNotNull() & ~F.isnan(col)
+
+
 def nan_to_null(col: Column) -> Column:
     return F.when(~F.isnan(col), col)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mfpulse.functions import with_computed_once
 from mfpulse.functions.dates import parse_mixed_date, month_start, valid_month
-from mfpulse.functions.stats import is_finite
+from mfpulse.functions.stats import is_number
 from mfpulse.functions.text import category_token, decimal_value, lookup
 from mfpulse.sources.schemas import PERFORMANCE_METRICS
 
@@ -213,8 +213,11 @@ def clean_transactions(transactions: DataFrame) -> DataFrame:
 
 def rejected_transactions(transactions: DataFrame) -> DataFrame:
     """Raw rows that cleaning rejects, with the first failing rule."""
-    return (classify_transactions(transactions).filter(F.col("reject_reason").isNotNull())
-            .select(*TRANSACTION_COLUMNS, "reject_reason"))
+    return rejected_rows(classify_transactions(transactions))
+
+
+def rejected_rows(classified: DataFrame) -> DataFrame:
+    return classified.filter(F.col("reject_reason").isNotNull()).select(*TRANSACTION_COLUMNS, "reject_reason")
 
 
 def transaction_cleaning_counts(transactions: DataFrame) -> DataFrame:
@@ -264,11 +267,11 @@ def validate_numeric(performance: DataFrame, columns=PERFORMANCE_METRICS) -> Dat
 
 def _flag_expression() -> F.Column:
     sharpe, sortino, expense = F.col("sharpe_ratio"), F.col("sortino_ratio"), F.col("expense_ratio_pct")
-    in_range = is_finite(expense) & (expense >= 0.1) & (expense <= 2.5)
+    in_range = is_number(expense) & (expense >= 0.1) & (expense <= 2.5)
     return F.concat_ws(
         "|",
-        F.when(is_finite(sharpe) & (sharpe > 3), F.lit("sharpe_ratio_above_3")),
-        F.when(is_finite(sortino) & (sortino > 3), F.lit("sortino_ratio_above_3")),
+        F.when(is_number(sharpe) & (sharpe > 3), F.lit("sharpe_ratio_above_3")),
+        F.when(is_number(sortino) & (sortino > 3), F.lit("sortino_ratio_above_3")),
         F.when(~in_range, F.lit("expense_ratio_out_of_range")))
 
 
@@ -285,7 +288,7 @@ def anomaly_flags(performance: DataFrame) -> DataFrame:
 def cleaning_audit(nav_history: DataFrame, transactions: DataFrame, performance: DataFrame) -> DataFrame:
     """One row of counts: what NAV and transaction cleaning removed, filled and flagged."""
     perf = anomaly_flags(performance).agg(F.count_if(F.col("anomaly_flags") != "").alias("perf_flagged"))
-    expense = performance.select(F.col("expense_ratio_pct").alias("e")).filter(is_finite(F.col("e")))
+    expense = performance.select(F.col("expense_ratio_pct").alias("e")).filter(is_number(F.col("e")))
     bounds = expense.agg(F.min("e").alias("expense_min"), F.max("e").alias("expense_max"))
     return (nav_cleaning_counts(nav_history).crossJoin(transaction_cleaning_counts(transactions))
             .crossJoin(perf).crossJoin(bounds))

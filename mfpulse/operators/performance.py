@@ -444,10 +444,12 @@ def box_stats(values: DataFrame, groups: list[str], value: str = "v",
     # A value lies outside the whiskers exactly when it lies outside the fences
     # (each whisker is the most extreme value inside its fence), so one pass
     # finds both the whiskers and the outliers.
-    whiskers = values.select(*groups, v).join(quartiles, groups).groupBy(*groups).agg(
+    # Equal values are counted first, so a large group reaches the join as its distinct values.
+    counted = values.groupBy(*groups, v).agg(F.count(F.lit(1)).alias("_times"))
+    outside = F.when((v < lo_fence) | (v > hi_fence), F.col("_times")).otherwise(0)
+    whiskers = counted.join(quartiles, groups).groupBy(*groups).agg(
         F.min(F.when(v >= lo_fence, v)).alias("lower_whisker"),
-        F.max(F.when(v <= hi_fence, v)).alias("upper_whisker"),
-        F.count_if((v < lo_fence) | (v > hi_fence)).alias("outliers"))
+        F.max(F.when(v <= hi_fence, v)).alias("upper_whisker"), F.sum(outside).alias("outliers"))
     return quartiles.join(whiskers, groups).select(
         *groups, "observations", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers")
 

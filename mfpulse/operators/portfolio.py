@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mfpulse.functions.stats import is_finite
+from mfpulse.functions.stats import is_number
 from mfpulse.functions.text import casefold
 
 
@@ -18,7 +18,7 @@ def sector_hhi(holdings: DataFrame, funds: DataFrame, level: str = "sector") ->
     equity = funds.filter(casefold(F.col("category")) == "equity").select(
         "amfi_code", "scheme_name", "fund_house", "category")
     valid = holdings.filter(F.col("sector").isNotNull() & F.col(level).isNotNull()
-                            & is_finite(F.col("weight_pct"))).distinct()
+                            & is_number(F.col("weight_pct"))).distinct()
     by_sector = valid.groupBy("amfi_code", level).agg(F.sum("weight_pct").alias("_w"),
                                                       F.count(F.lit(1)).alias("_rows"))
     per_fund = by_sector.groupBy("amfi_code").agg(

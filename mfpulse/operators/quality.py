@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 from mfpulse.functions.ordering import exact_quantiles
 from mfpulse.functions.stats import is_finite
@@ -31,29 +31,34 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------- profiles
 
 def dataset_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per (table, column): type, rows, NULL (and NaN) count, blank texts and distinct values."""
-    parts = []
+    """Per (table, column): type, rows, NULL (and NaN) count, blank texts and distinct values.
+
+    Equal cells are counted before they are shuffled, and each is shuffled
+    alone rather than with the rest of its row.
+    """
+    columns, parts = [], []
     for table, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        columns = []
-        for field in df.schema.fields:
-            c = F.col(f"`{field.name}`")
-            missing = c.isNull() | F.isnan(c) if _is_float(field.dataType) else c.isNull()
-            blank = F.trim(c) == "" if isinstance(field.dataType, StringType) else F.lit(False)
-            present = F.when(~F.isnan(c), c) if _is_float(field.dataType) else c
-            i = len(columns)
-            aggs += [F.count_if(missing).alias(f"_n{i}"), F.count_if(blank).alias(f"_e{i}"),
-                     F.count_distinct(present).alias(f"_d{i}")]
-            columns.append((field.name, field.dataType.simpleString()))
-        stats = df.agg(*aggs)
-        rows = F.array(*[F.struct(F.lit(name).alias("column_name"), F.lit(dtype).alias("data_type"),
-                                  F.col(f"_n{i}").alias("null_count"), F.col(f"_e{i}").alias("empty_count"),
-                                  F.col(f"_d{i}").alias("distinct_values"))
-                         for i, (name, dtype) in enumerate(columns)])
-        parts.append(stats.select(F.lit(table).alias("table_name"), F.col("_rows").alias("rows"),
-                                  F.inline(rows)))
-    return _union_all(parts).select("table_name", "column_name", "data_type", "rows", "null_count",
-                                    "empty_count", "distinct_values")
+        fields = df.schema.fields
+        columns += [(table, f.name, f.dataType.simpleString()) for f in fields]
+        cells = df.select(F.explode(F.array(*[_cell(f) for f in fields])).alias("cell"))
+        parts.append(cells.select(F.lit(table).alias("table_name"), "cell.*"))
+    equal = _union_all(parts).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("cells"))
+    value, total = F.col("value"), lambda c: F.coalesce(F.sum(c), F.lit(0))
+    counts = equal.groupBy("table_name", "column_name").agg(
+        F.sum("cells").alias("rows"), total(F.when(value.isNull(), F.col("cells"))).alias("null_count"),
+        F.count(value).alias("distinct_values"), total(F.when(F.trim(value) == "", F.col("cells"))).alias("empty_count"))
+    listed = df.sparkSession.createDataFrame(columns, "table_name string, column_name string, data_type string")
+    return listed.join(counts, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", "data_type", *[F.coalesce(c, F.lit(0)).alias(c) for c in (
+            "rows", "null_count", "empty_count", "distinct_values")])
+
+
+def _cell(field: StructField) -> F.Column:
+    """The column's name and its value as text, null for NaN too."""
+    value = F.col(f"`{field.name}`")
+    if _is_float(field.dataType):
+        value = F.when(~F.isnan(value), value + F.lit(0.0))  # makes -0.0 equal 0.0
+    return F.struct(F.lit(field.name).alias("column_name"), value.cast("string").alias("value"))
 
 
 def raw_source_profile(tables: dict[str, DataFrame]) -> DataFrame:

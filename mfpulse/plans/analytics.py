@@ -124,7 +124,7 @@ scheme_sharpe AS (
   FROM scheme_stats s LEFT JOIN labels l USING (amfi_code)
 ),
 hhi_valid AS (
-  SELECT DISTINCT * FROM portfolio_holdings WHERE sector IS NOT NULL AND isfinite(weight_pct)
+  SELECT DISTINCT * FROM portfolio_holdings WHERE sector IS NOT NULL AND NOT isnan(weight_pct)
 ),
 hhi_sectors AS (SELECT amfi_code, sector, sum(weight_pct) AS w, count(*) AS n FROM hhi_valid GROUP BY 1, 2),
 hhi_funds AS (SELECT amfi_code, sum(w * w) AS hhi, count(*) AS sector_count, sum(n) AS holdings_count,

@@ -15,7 +15,7 @@ from mfpulse.functions.dates import month_start
 from mfpulse.functions.ordering import exact_quantiles, metric_ranks, with_row_numbers
 from mfpulse.functions.stats import COMPOUNDED_DAILY_RF
 from mfpulse.functions.text import casefold
-from mfpulse.operators import cleaning, investors, performance, portfolio, quality, reporting, risk
+from mfpulse.operators import cleaning, investors, performance, portfolio, quality, reporting, risk, warehouse
 from mfpulse.operators.validation import DataValidationError
 from mfpulse.plans import cleaning as cleaning_jobs
 from mfpulse.sources import payloads
@@ -357,3 +357,17 @@ def test_listed_funds_without_nav_are_stale(spark):
     got = {r.amfi_code: (r.scheme_name, r.market_days_behind, r.stale)
            for r in quality.nav_staleness(panel, days, funds).collect()}
     assert got == {1: ("A", 0, False), 2: (None, 7, True), 3: ("C", None, True)}
+
+
+def test_infinite_metrics_are_values(spark):
+    """Only NULL and NaN count as missing."""
+    inf, nan = float("inf"), float("nan")
+    rows = [(1, inf, 1.0, -inf), (2, nan, 1.0, nan), (3, None, inf, None), (4, 1.0, 1.0, 0.05)]
+    table = spark.createDataFrame(rows, "amfi_code long, sharpe_ratio double, sortino_ratio double, expense_ratio_pct double")
+    flags = {r.amfi_code: r.anomaly_flags for r in cleaning.anomaly_flags(table).collect()}
+    assert flags[1] == "sharpe_ratio_above_3|expense_ratio_out_of_range"
+    assert flags[3].startswith("sortino_ratio_above_3") and "sharpe_ratio" not in flags[2]
+    funds = table.select("amfi_code", F.lit("n").alias("scheme_name"), F.lit("h").alias("fund_house"), "expense_ratio_pct")
+    assert [r.amfi_code for r in warehouse.low_expense_funds(funds).collect()] == [1, 4]
+    returns = table.select("amfi_code", F.col("sharpe_ratio").alias("return_3yr_pct"), F.lit(0.0).alias("benchmark_3yr_pct"))
+    assert [r.amfi_code for r in warehouse.benchmark_outperformers(returns, funds).orderBy("amfi_code").collect()] == [1, 4]
