@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mfpulse.llm.tables import keep
 from mfpulse.llm.words import LOWER, PUNCTUATION, text_slices
 
 UNDETERMINED = "und"
@@ -135,7 +136,8 @@ def train(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
     rows = docs.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where(
         "text is not null and lang is not null")
     picked = F.rand(seed=11) < sample_per_language / F.col("rows")
-    languages = rows.groupBy("lang").agg(F.count("*").alias("rows"))
+    # a table of known size: Spark broadcasts it if it is small, which spares shuffling the texts
+    languages = keep(rows.groupBy("lang").agg(F.count("*").alias("rows")), "languages")
     sample = rows.join(languages, "lang").where(picked)
     words = F.filter(F.split("text", r"\s+"), lambda w: w != "")
     excerpt = lambda part, length: F.array_join(
