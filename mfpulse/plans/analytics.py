@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mfpulse.functions.stats import SIMPLE_DAILY_RF
 from mfpulse.operators import cleaning, investors, portfolio, positions, risk
@@ -15,8 +18,10 @@ def var_cvar(spark: SparkSession, data_dir: str) -> DataFrame:
     return FundData(spark, data_dir).var
 
 
-def rolling_sharpe(spark: SparkSession, data_dir: str, window: int = 90) -> DataFrame:
-    return risk.rolling_sharpe(FundData(spark, data_dir).observed_returns, window)
+def rolling_sharpe(spark: SparkSession, data_dir: str, window: int = 90, funds: Sequence[int] | None = None) -> DataFrame:
+    """``funds`` are fund codes; the default is all of them."""
+    returns = FundData(spark, data_dir).observed_returns
+    return risk.rolling_sharpe(returns if funds is None else returns.filter(F.col("amfi_code").isin(*funds)), window)
 
 
 def sharpe_by_scheme(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +46,8 @@ def investor_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return investors.investor_cohorts(data.transactions, data.dim_fund)
 
 
-def sip_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FundData(spark, data_dir).continuity
+def sip_continuity(spark: SparkSession, data_dir: str, min_sips: int = 6, gap_days: int = 35) -> DataFrame:
+    return investors.sip_continuity(FundData(spark, data_dir).transactions, min_sips, gap_days)
 
 
 def sip_continuity_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -199,8 +199,3 @@ class FundData:
     @cached_property
     def screen(self) -> DataFrame:
         return reporting.fund_screen(self.performance, self.dim_fund)
-
-    @cached_property
-    def indexed_nav(self) -> DataFrame:
-        selection = reporting.default_nav_selection(self.screen)
-        return reporting.indexed_nav(self.nav_filled, selection, self.dim_fund)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mfpulse.operators import reporting as ops
@@ -36,13 +38,23 @@ def scorecard_view(spark: SparkSession, data_dir: str, house=None, category=None
     return ops.scorecard_view(FundData(spark, data_dir).scorecard, house, category, plan, n)
 
 
-def indexed_nav(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FundData(spark, data_dir).indexed_nav
+def _indexed_nav(data: FundData, funds: Sequence[int] | None, years: int | None) -> DataFrame:
+    selection = (ops.default_nav_selection(data.screen) if funds is None else
+                 data.spark.createDataFrame([(code,) for code in funds], "amfi_code bigint"))
+    return ops.indexed_nav(data.nav_filled, selection, data.dim_fund, years)
+
+
+def indexed_nav(spark: SparkSession, data_dir: str, funds: Sequence[int] | None = None,
+                years: int | None = 3) -> DataFrame:
+    """``funds`` are fund codes; the default is the five with the highest reported 3-year return."""
+    return _indexed_nav(FundData(spark, data_dir), funds, years)
 
 
-def indexed_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+def indexed_benchmarks(spark: SparkSession, data_dir: str, names: Sequence[str] = ("NIFTY50", "NIFTY100"),
+                       funds: Sequence[int] | None = None, years: int | None = 3) -> DataFrame:
+    """Indices over the window that :func:`indexed_nav` shows for the same funds and years."""
     data = FundData(spark, data_dir)
-    return ops.indexed_benchmarks(data.raw.benchmark_indices, ops.nav_window(data.indexed_nav))
+    return ops.indexed_benchmarks(data.raw.benchmark_indices, ops.nav_window(_indexed_nav(data, funds, years)), names)
 
 
 def investor_kpis(spark: SparkSession, data_dir: str, states=None, ages=None, tiers=None) -> DataFrame:
@@ -78,9 +90,9 @@ def monthly_volume_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_volume_dense(FundData(spark, data_dir).transactions)
 
 
-def sip_vs_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def sip_vs_index(spark: SparkSession, data_dir: str, index: str = "NIFTY50") -> DataFrame:
     raw = FundData(spark, data_dir).raw
-    return ops.sip_vs_index(raw.monthly_sip_inflows, raw.benchmark_indices)
+    return ops.sip_vs_index(raw.monthly_sip_inflows, raw.benchmark_indices, index)
 
 
 def peak_sip_month(spark: SparkSession, data_dir: str) -> DataFrame:
