@@ -129,7 +129,7 @@ scheme_sharpe AS (
   FROM scheme_stats s LEFT JOIN labels l USING (amfi_code)
 ),
 hhi_valid AS (
-  SELECT DISTINCT * FROM portfolio_holdings WHERE sector IS NOT NULL AND NOT isnan(weight_pct)
+  SELECT DISTINCT * FROM portfolio_holdings WHERE sector IS NOT NULL AND (isfinite(weight_pct) OR isinf(weight_pct))
 ),
 hhi_sectors AS (SELECT amfi_code, sector, sum(weight_pct) AS w, count(*) AS n FROM hhi_valid GROUP BY 1, 2),
 hhi_funds AS (SELECT amfi_code, sum(w * w) AS hhi, count(*) AS sector_count, sum(n) AS holdings_count,
@@ -290,7 +290,7 @@ LEFT JOIN disclosed b ON b.amfi_code = p.fund_b AND b.stock_symbol = a.stock_sym
 GROUP BY p.fund_a, p.fund_b, p.common_investors
 """, """
 disclosed AS (SELECT DISTINCT amfi_code, stock_symbol, weight_pct FROM portfolio_holdings
-              WHERE weight_pct IS NOT NULL AND NOT isnan(weight_pct)),
+              WHERE weight_pct IS NOT NULL AND (isfinite(weight_pct) OR isinf(weight_pct))),
 buyers AS (SELECT DISTINCT investor_id, amfi_code FROM tx WHERE transaction_type IN ('SIP', 'Lumpsum')
            AND amfi_code IN (SELECT amfi_code FROM disclosed)),
 coheld AS (SELECT a.amfi_code AS fund_a, b.amfi_code AS fund_b, count(*) AS common_investors

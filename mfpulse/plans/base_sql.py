@@ -91,9 +91,9 @@ dim_fund AS (
 perf AS (SELECT DISTINCT * FROM scheme_performance),
 perf_flagged AS (
   SELECT *, concat_ws('|',
-      CASE WHEN NOT isnan(sharpe_ratio) AND sharpe_ratio > 3 THEN 'sharpe_ratio_above_3' END,
-      CASE WHEN NOT isnan(sortino_ratio) AND sortino_ratio > 3 THEN 'sortino_ratio_above_3' END,
-      CASE WHEN NOT coalesce(NOT isnan(expense_ratio_pct) AND expense_ratio_pct >= 0.1 AND expense_ratio_pct <= 2.5, false)
+      CASE WHEN (isfinite(sharpe_ratio) OR isinf(sharpe_ratio)) AND sharpe_ratio > 3 THEN 'sharpe_ratio_above_3' END,
+      CASE WHEN (isfinite(sortino_ratio) OR isinf(sortino_ratio)) AND sortino_ratio > 3 THEN 'sortino_ratio_above_3' END,
+      CASE WHEN NOT coalesce((isfinite(expense_ratio_pct) OR isinf(expense_ratio_pct)) AND expense_ratio_pct >= 0.1 AND expense_ratio_pct <= 2.5, false)
            THEN 'expense_ratio_out_of_range' END) AS anomaly_flags
   FROM perf
 ),

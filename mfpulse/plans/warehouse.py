@@ -156,14 +156,14 @@ TRANSACTIONS_BY_TYPE_SQL = with_base(f"SELECT transaction_type, {_AMOUNT_SUMMARY
 
 LOW_EXPENSE_FUNDS_SQL = with_base("""
 SELECT amfi_code, scheme_name, fund_house, expense_ratio_pct FROM dim_fund
-WHERE NOT isnan(expense_ratio_pct) AND expense_ratio_pct < 1.0
+WHERE (isfinite(expense_ratio_pct) OR isinf(expense_ratio_pct)) AND expense_ratio_pct < 1.0
 """)
 
 BENCHMARK_OUTPERFORMERS_SQL = with_base(f"""
 SELECT p.amfi_code, f.scheme_name, p.return_3yr_pct, p.benchmark_3yr_pct,
        {half_up('p.return_3yr_pct - p.benchmark_3yr_pct', 2)} AS excess_return_pct
 FROM perf_flagged p JOIN dim_fund f USING (amfi_code)
-WHERE NOT isnan(p.return_3yr_pct) AND NOT isnan(p.benchmark_3yr_pct) AND p.return_3yr_pct > p.benchmark_3yr_pct
+WHERE (isfinite(p.return_3yr_pct) OR isinf(p.return_3yr_pct)) AND (isfinite(p.benchmark_3yr_pct) OR isinf(p.benchmark_3yr_pct)) AND p.return_3yr_pct > p.benchmark_3yr_pct
 """)
 
 AUM_PERIOD_CHANGE_SQL = with_base(f"""
@@ -182,8 +182,8 @@ FROM nav_filled n JOIN dim_fund f USING (amfi_code) GROUP BY n.amfi_code, f.sche
 
 CATEGORY_AVG_RETURNS_SQL = with_base(f"""
 SELECT f.category, count(*) AS scheme_count,
-       {half_up('avg(CASE WHEN (NOT isnan(p.return_1yr_pct) OR isinf(p.return_1yr_pct)) THEN p.return_1yr_pct END)', 2)} AS avg_return_1yr_pct,
-       {half_up('avg(CASE WHEN (NOT isnan(p.return_3yr_pct) OR isinf(p.return_3yr_pct)) THEN p.return_3yr_pct END)', 2)} AS avg_return_3yr_pct,
-       {half_up('avg(CASE WHEN (NOT isnan(p.return_5yr_pct) OR isinf(p.return_5yr_pct)) THEN p.return_5yr_pct END)', 2)} AS avg_return_5yr_pct
+       {half_up('avg(CASE WHEN (isfinite(p.return_1yr_pct) OR isinf(p.return_1yr_pct)) THEN p.return_1yr_pct END)', 2)} AS avg_return_1yr_pct,
+       {half_up('avg(CASE WHEN (isfinite(p.return_3yr_pct) OR isinf(p.return_3yr_pct)) THEN p.return_3yr_pct END)', 2)} AS avg_return_3yr_pct,
+       {half_up('avg(CASE WHEN (isfinite(p.return_5yr_pct) OR isinf(p.return_5yr_pct)) THEN p.return_5yr_pct END)', 2)} AS avg_return_5yr_pct
 FROM perf_flagged p JOIN dim_fund f USING (amfi_code) GROUP BY f.category
 """)
