@@ -14,9 +14,13 @@ from sentencepiece import SentencePieceProcessor
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
+#: What a model remembers before it starts afresh.
 CACHED_SEGMENTS = 400_000
+CACHED_CHARACTERS = 8_000_000
 #: New segments that are indexed together.
 BATCH_CHARACTERS = 1 << 20
+#: Stretches of overlapping pieces that are longer are relaxed on their own.
+LONG_STRETCH = 512
 
 ENCODED = "ids array<int>, restored boolean"
 SEGMENT = re.compile(r" *[^ ]+| +")
@@ -55,6 +59,7 @@ class PieceModel:
             self.decoded[i] = bytes([b])
         self.apart_keys, self.apart = np.full(1, -1), np.zeros(1, bool)
         self.known: dict[str, bytes] = {}
+        self.known_characters = 0
 
     def _complete(self, piece: int, text: str, ids: dict[str, int], merges: dict[tuple[int, int], int]) -> bool:
         """Merge a piece's characters, best pair first; remember its last merge, and say if the piece comes out."""
@@ -146,6 +151,28 @@ class PieceModel:
         at = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
         return order[at], np.repeat(pieces, count)
 
+    def _relax_in_order(self, start: np.ndarray, piece: np.ndarray, end: np.ndarray, final: np.ndarray,
+                        back: np.ndarray) -> None:
+        """Fill ``final`` and ``back`` one match at a time, by end and the longest first.
+
+        Pieces overlap for long in texts of few different pieces only, so few pairs are compared.
+        """
+        ended = dict.fromkeys(start.tolist(), -1)
+        apart: dict[int, bool] = {}
+        solved = -1
+        for begin, new, stop in zip(start.tolist(), piece.tolist(), end.tolist()):
+            if stop == solved:
+                continue
+            before = ended[begin]
+            if before >= 0 and new >= 0:
+                pair = before * self.size + new
+                if pair not in apart:
+                    apart[pair] = bool(self._keep_apart(np.array([pair]))[0])
+                if not apart[pair]:
+                    continue
+            ended[stop], solved = new, stop
+            final[stop], back[stop] = new, begin
+
     def _encode_new(self, segments: list[str]) -> None:
         """Encode segments together and remember their ids."""
         joined = "\0".join(segments).replace(" ", SPACE) + "\0"
@@ -161,12 +188,20 @@ class PieceModel:
         unknown = np.flatnonzero(unmatched)
         start, piece = np.concatenate([start, unknown]), np.concatenate([piece, np.full(len(unknown), -2)])
         end = start + np.where(piece >= 0, spelled[piece], 1)
-        depth = end - np.repeat(begins, lengths + 1)[start]
+        # No merge crosses a place that lies inside no piece, so the text between two such places is encoded alone.
+        spans = np.bincount(start + 1, minlength=len(codes) + 1) - np.bincount(end, minlength=len(codes) + 1)
+        stretches = np.flatnonzero(np.cumsum(spans[:len(codes)]) == 0)
+        stretch = np.searchsorted(stretches, start, "right") - 1
+        depth = end - stretches[stretch]
         order = np.argsort(depth, kind="stable")
-        start, piece, end = start[order], piece[order], end[order]
-        steps = np.searchsorted(depth[order], np.arange(1, lengths.max(initial=0) + 2))
+        long = np.diff(stretches, append=len(codes))[stretch[order]] > LONG_STRETCH
         # the piece that ends at each place, and where it begins
         final, back = np.full(len(codes) + 1, -1), np.full(len(codes) + 1, -1)
+        alone, order = order[long], order[~long]
+        alone = alone[np.lexsort((start[alone], end[alone]))]
+        self._relax_in_order(start[alone], piece[alone], end[alone], final, back)
+        start, piece, end, depth = start[order], piece[order], end[order], depth[order]
+        steps = np.searchsorted(depth, np.arange(1, depth.max(initial=0) + 2))
         for a, b in zip(steps, steps[1:]):
             good = np.ones(b - a, bool)
             known = piece[a:b] >= 0
@@ -182,6 +217,7 @@ class PieceModel:
                     ids += [self.bytes[b] for b in reversed(joined[back[end]].encode("utf-8", "replace"))]
                 end = back[end]
             self.known[segment] = np.array(ids[::-1], "<i4").tobytes()
+        self.known_characters += len(joined)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit bytes.
@@ -190,8 +226,9 @@ class PieceModel:
         such spaces and equal segments are encoded once.
         """
         found = [SEGMENT.findall(f" {t.replace(SPACE, ' ')}") if t else [] for t in texts]
-        if len(self.known) > CACHED_SEGMENTS:
+        if len(self.known) > CACHED_SEGMENTS or self.known_characters > CACHED_CHARACTERS:
             self.known.clear()
+            self.known_characters = 0
         new, held = [], 0
         for segment in set().union(*found).difference(self.known):
             if "\0" in segment:

@@ -18,6 +18,15 @@ def test_ids_equal_the_library():
     assert got == [theirs.encode(t or "") for t in texts]
 
 
+def test_long_texts_without_spaces_equal_the_library():
+    ours, theirs = PieceModel(default_model()), SentencePieceProcessor(model_file=default_model())
+    rng = random.Random(5)
+    for letters in ("a", "=", " ", "ab", "acgt", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz", "日本語の文字列は長い。", "aé🙂\n"):
+        text = "".join(rng.choices(letters, k=20_001))
+        assert np.frombuffer(ours.encode([text, "x", text[:700]])[0], "<i4").tolist() == theirs.encode(text)
+        assert np.frombuffer(ours.encode([text[:700]])[0], "<i4").tolist() == theirs.encode(text[:700])
+
+
 def test_documents_equal_the_library_and_come_back(spark, sf001):
     theirs = SentencePieceProcessor(model_file=default_model())
     rows = document_pieces(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id").collect()
