@@ -23,7 +23,7 @@ def _passage(lines: Column, start: Column, stop: Column) -> Column:
 
 
 def _is_long(line: Column, words: int) -> Column:
-    return (F.length(line) >= 2 * words - 1) & (F.size(F.split(F.trim(line), r"\s+", words)) >= words)
+    return (F.length(line) >= 2 * words - 1) & (F.size(F.array_remove(F.split(line, " ", -1), "")) >= words)
 
 
 def chunks_of(text: Column, long_line_words: int = LONG_LINE_WORDS) -> Column:
