@@ -21,7 +21,9 @@ CAPACITY = 2048
 #: attention costs about 2 n^2 d and everything else 24 n d^2 operations.
 PAIR_COST = 1 / (12 * 2048)
 BLOCK_TOKENS = 1 << 20
+#: What the encoder remembers before it starts afresh.
 CACHED_WORDS = 200_000
+CACHED_BYTES = 8_000_000
 
 PACKED = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -50,6 +52,7 @@ class WordIds:
         self.packed = [n.to_bytes(4, "little") for n in range(self.tokenizer.get_vocab_size())]
         self.known: dict[bytes, bytes] = {}
         self.letters: dict[bytes, bytes | None] = {}
+        self.known_bytes = 0
 
     def _letters(self, word: bytes) -> bytes | None:
         if word.isalpha():
@@ -84,11 +87,13 @@ class WordIds:
 
     def encode(self, text: bytes) -> bytes:
         words = text.split()
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > CACHED_WORDS or self.known_bytes > CACHED_BYTES:
             self.known.clear()
             self.letters.clear()
+            self.known_bytes = 0
         for word in set(words).difference(self.known):
             self.known[word] = self._word(word)
+            self.known_bytes += len(word)
         return b"".join(map(self.known.__getitem__, words))
 
 
