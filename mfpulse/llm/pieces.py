@@ -188,10 +188,12 @@ class PieceModel:
         unknown = np.flatnonzero(unmatched)
         start, piece = np.concatenate([start, unknown]), np.concatenate([piece, np.full(len(unknown), -2)])
         end = start + np.where(piece >= 0, spelled[piece], 1)
-        # No merge crosses a place that lies inside no piece, so the text between two such places is encoded alone.
-        spans = np.bincount(start + 1, minlength=len(codes) + 1) - np.bincount(end, minlength=len(codes) + 1)
-        stretches = np.flatnonzero(np.cumsum(spans[:len(codes)]) == 0)
-        stretch = np.searchsorted(stretches, start, "right") - 1
+        stretches, stretch = begins, np.repeat(np.arange(len(lengths)), lengths + 1)[start]
+        if lengths.max(initial=0) > LONG_STRETCH:
+            # No merge crosses a place that lies inside no piece, so the text between two such places is encoded alone.
+            spans = np.bincount(start + 1, minlength=len(codes) + 1) - np.bincount(end, minlength=len(codes) + 1)
+            stretches = np.flatnonzero(np.cumsum(spans[:len(codes)]) == 0)
+            stretch = np.searchsorted(stretches, start, "right") - 1
         depth = end - stretches[stretch]
         order = np.argsort(depth, kind="stable")
         long = np.diff(stretches, append=len(codes))[stretch[order]] > LONG_STRETCH
