@@ -29,6 +29,8 @@ from mfpulse.llm.words import LOWER, mix, span_hashes, text_slices, word_spans
 
 #: Tokens of one block and, on average, of one shard.
 BLOCK_TOKENS = 1 << 20
+#: Blocks that a task holds in memory at once when it writes or reads them.
+BLOCKS_PER_FILE = 2
 #: Weight of the word's own frequency in the smoothing, in tokens.
 PRIOR_TOKENS = 200.0
 #: Steps of the quantised probabilities in a unit of log10; 16 bits then reach below one in any 64-bit count.
@@ -308,7 +310,7 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"))
-    blocks = keep(rows.mapInArrow(_to_blocks, BLOCKS), "ngram-blocks")
+    blocks = keep(rows.mapInArrow(_to_blocks, BLOCKS), "ngram-blocks", BLOCKS_PER_FILE)
     everything, tokens, documents = (n or 0 for n in blocks.agg(
         F.sum("all_tokens"), F.sum("tokens_learned"), F.sum("docs_learned")).first())
     shards = max(1, -(-everything // BLOCK_TOKENS))

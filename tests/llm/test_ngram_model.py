@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mfpulse.llm import ngram_model as module
 from mfpulse.llm.ngram_model import STEPS, EliasFano, Trie, document_scores, score_texts
+from mfpulse.llm.tables import keep
 
 
 @pytest.mark.parametrize("top", [5, 300, 1 << 20, (1 << 64) - 1])
@@ -85,3 +86,12 @@ def test_rare_followers_of_very_frequent_words_keep_their_probability():
     pair = np.array([(0 << 32) | 7], np.uint64)
     trie = Trie(np.array([5], np.uint64), np.array([10 ** 18]), pair, np.array([1]), 1.0)
     assert (trie.code(pair)[0] - 1) / STEPS == pytest.approx(18, abs=1 / STEPS)
+
+
+def test_a_task_holds_few_blocks_at_once(spark, monkeypatch):
+    limits = {}
+    monkeypatch.setattr(module, "keep", lambda df, purpose, *limit: limits.update({purpose: limit}) or keep(df, purpose, *limit))
+    assert score_texts(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), F.lit(True)).count() == 1
+    assert limits["ngram-blocks"] == (module.BLOCKS_PER_FILE,)
+    files = keep(spark.range(0, 9, 1, 1), "test", 2).groupBy(F.input_file_name()).count().collect()
+    assert sorted(f["count"] for f in files) == [1, 2, 2, 2, 2]
