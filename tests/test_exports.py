@@ -2,7 +2,7 @@
 
 import pytest
 
-from mfpulse.sources.exports import ALIASES, DATASETS, RECEIPT_COLUMNS, export_report, load_exports
+from mfpulse.sources.exports import ALIASES, DATASETS, RECEIPT_COLUMNS, export_report, load_exports, read_export
 from mfpulse.sources.schemas import column_types
 
 # Made-up fund lines with deliberately malformed cells.
@@ -52,3 +52,16 @@ def test_missing_column_or_dataset_fails(spark, tmp_path):
     (folder / "extra.csv").write_text("a\n1\n")
     with pytest.raises(ValueError, match="expected the datasets"):
         load_exports(spark, str(folder))
+
+
+def test_only_line_breaks_in_cells_keep_a_file_whole(spark, tmp_path):
+    rows = [f'"7","2020-01-{day:02d}","1{day}"' for day in range(1, 31)]
+    (tmp_path / "plain.csv").write_text("\n".join(["scheme_code,date,nav", *rows]) + "\n")
+    (tmp_path / "broken.csv").write_text("\n".join(["scheme_code,date,nav", *rows, '"7\n","2020-01-31","2"']) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 200)
+    try:
+        plain, broken = (read_export(spark, f"{tmp_path}/{name}.csv", "nav_history").typed() for name in ("plain", "broken"))
+        assert plain.rdd.getNumPartitions() > 1 == broken.rdd.getNumPartitions()
+        assert (plain.distinct().count(), broken.distinct().count()) == (30, 31)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
