@@ -125,16 +125,20 @@ load_rows AS (
 # ------------------------------------------------------------- report runs
 
 def analytics_reports(data: FundData) -> dict[str, DataFrame]:
-    tx = data.transactions
+    """The risk and investor reports; what several of them read is cleaned and written once."""
+    tx = data.materialize(data.transactions.select(
+        "investor_id", "transaction_date", "amfi_code", "transaction_type", "amount_inr"))
+    returns = data.materialize(data.observed_returns)
+    continuity = data.materialize(investors.sip_continuity(tx))
     return {
-        "daily_returns": data.observed_returns,
-        "var_cvar": data.var,
-        "rolling_sharpe": risk_ops.rolling_sharpe(data.observed_returns),
+        "daily_returns": returns,
+        "var_cvar": risk_ops.var_cvar(returns, data.performance),
+        "rolling_sharpe": risk_ops.rolling_sharpe(returns),
         "investor_cohorts": investors.investor_cohorts(tx, data.dim_fund),
-        "sip_continuity": data.continuity,
-        "sip_continuity_summary": investors.sip_continuity_summary(data.continuity),
+        "sip_continuity": continuity,
+        "sip_continuity_summary": investors.sip_continuity_summary(continuity),
         "sector_hhi": data.hhi,
-        "sharpe_by_scheme": data.sharpe_by_scheme,
+        "sharpe_by_scheme": risk_ops.sharpe_by_scheme(returns, data.performance),
     }
 
 

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 from mfpulse.plans import runs
+from mfpulse.plans.context import FundData
 
 
 def test_full_refresh_stops_at_failed_load(spark, sf001):
@@ -22,3 +23,9 @@ def test_report_runs_write_every_report(spark, sf001):
                             "sip_continuity_summary", "sector_hhi", "sharpe_by_scheme"}
     for name, rows in summary.items():
         assert spark.read.option("header", True).csv(os.path.join(out, name)).count() == rows
+
+
+def test_analytics_reports_share_their_cleaned_inputs(spark, sf001):
+    reports = runs.analytics_reports(FundData(spark, sf001))
+    read = [file for df in reports.values() for file in df.inputFiles()]
+    assert read and not [f for f in read if "investor_transactions" in f or "nav_history" in f]
