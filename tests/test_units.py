@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mfpulse.functions.dates import month_start
 from mfpulse.functions.ordering import exact_quantiles, metric_ranks, with_row_numbers
-from mfpulse.functions.stats import COMPOUNDED_DAILY_RF
+from mfpulse.functions.stats import COMPOUNDED_DAILY_RF, money_weighted_return
 from mfpulse.functions.text import casefold
 from mfpulse.operators import cleaning, investors, performance, portfolio, quality, reporting, risk, warehouse
 from mfpulse.operators.validation import DataValidationError
@@ -371,3 +371,7 @@ def test_infinite_metrics_are_values(spark):
     assert [r.amfi_code for r in warehouse.low_expense_funds(funds).collect()] == [1, 4]
     returns = table.select("amfi_code", F.col("sharpe_ratio").alias("return_3yr_pct"), F.lit(0.0).alias("benchmark_3yr_pct"))
     assert [r.amfi_code for r in warehouse.benchmark_outperformers(returns, funds).orderBy("amfi_code").collect()] == [1, 4]
+
+
+def test_a_plan_is_summed_up_once_for_all_steps():
+    assert str(money_weighted_return(F.col("flows"))).count("array_max") == 1
