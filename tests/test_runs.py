@@ -4,6 +4,7 @@ import os
 import tempfile
 
 from mfpulse.plans import runs
+from mfpulse.plans.cleaning import clean_transactions
 from mfpulse.plans.context import FundData
 
 
@@ -29,3 +30,7 @@ def test_analytics_reports_share_their_cleaned_inputs(spark, sf001):
     reports = runs.analytics_reports(FundData(spark, sf001))
     read = [file for df in reports.values() for file in df.inputFiles()]
     assert read and not [f for f in read if "investor_transactions" in f or "nav_history" in f]
+
+
+def test_clean_rows_are_not_sorted_by_reason(spark, sf001):
+    assert not [f for f in clean_transactions(spark, sf001).inputFiles() if "reject_reason=" in f]
