@@ -124,14 +124,12 @@ def _bags(texts: pa.Array) -> pa.Array:
     return pa.array(bags, pa.struct([("buckets", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))]))
 
 
-def train(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
-          sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Learn the languages named in ``docs`` from about ``sample_per_language`` rows of each, picked at random.
+def _sampled_bags(docs: DataFrame, text_column: str, lang_column: str, sample_per_language: int) -> DataFrame:
+    """``lang, source, buckets, counts`` of the sampled texts and their excerpts.
 
-    Every sampled text is learned from whole and through two short excerpts,
-    so that short texts are known too.  A fifth of the sample is set aside to
-    calibrate the probabilities and the threshold for rejection.  Rows without
-    a text or language are left out; without any row the model knows nothing.
+    Declared non-deterministic, the function that counts subwords runs once for
+    both the filter on its result and the result.  Otherwise each task would
+    run it twice, in two Python processes that stay in memory afterwards.
     """
     rows = docs.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where(
         "text is not null and lang is not null")
@@ -143,10 +141,23 @@ def train(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
     excerpt = lambda part, length: F.array_join(
         F.slice(words, 1 + F.floor(F.size(words) * part).cast("int"), F.lit(length)), " ")
     pieces = F.explode(F.array("text", excerpt(1 / 3, 2), excerpt(2 / 3, 6)))
-    bag = F.arrow_udf(_bags, "buckets array<int>, counts array<int>")
-    table = (sample.select("lang", F.xxhash64("text").alias("source"), pieces.alias("piece"))
-             .select("lang", "source", bag("piece").alias("bag")).select("lang", "source", "bag.*")
-             .where(F.size("buckets") > 0).toArrow().combine_chunks().sort_by([("source", "ascending"), ("lang", "ascending")]))
+    bag = F.arrow_udf(_bags, "buckets array<int>, counts array<int>").asNondeterministic()
+    return (sample.select("lang", F.xxhash64("text").alias("source"), pieces.alias("piece"))
+            .select("lang", "source", bag("piece").alias("bag")).select("lang", "source", "bag.*")
+            .where(F.size("buckets") > 0))
+
+
+def train(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
+          sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
+    """Learn the languages named in ``docs`` from about ``sample_per_language`` rows of each, picked at random.
+
+    Every sampled text is learned from whole and through two short excerpts,
+    so that short texts are known too.  A fifth of the sample is set aside to
+    calibrate the probabilities and the threshold for rejection.  Rows without
+    a text or language are left out; without any row the model knows nothing.
+    """
+    bags = _sampled_bags(docs, text_column, lang_column, sample_per_language)
+    table = bags.toArrow().combine_chunks().sort_by([("source", "ascending"), ("lang", "ascending")])
     if not table.num_rows:
         return LanguageModel([], np.zeros((1, 1)))
     languages, wanted = np.unique(table["lang"].to_numpy().astype(str), return_inverse=True)

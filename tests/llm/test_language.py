@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from mfpulse.llm.language import LanguageModel, document_languages, language_of, subwords, train
+from mfpulse.llm.language import LanguageModel, _sampled_bags, document_languages, language_of, subwords, train
 from mfpulse.llm.words import text_slices
 
 
@@ -39,3 +39,11 @@ def test_nothing_to_learn_from(spark):
     model = train(docs)
     assert docs.select(language_of(F.col("text"), model)["lang_pred"]).first()[0] == "und"
     assert docs.limit(0).select(language_of(F.col("text"), model)).count() == 0
+
+
+def test_subwords_of_the_sample_are_counted_once(spark):
+    docs = spark.createDataFrame([("some words", "en"), ("des mots", "fr")], "text string, lang string")
+    bags = _sampled_bags(docs, "text", "lang", 10)
+    plan = bags._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert {r.lang for r in bags.collect()} == {"en", "fr"}
