@@ -157,6 +157,16 @@ def test_row_numbers_are_contiguous(spark):
     assert [(r.k, r.id) for r in ordered] == sorted((r.k, r.id) for r in numbered)
 
 
+def test_numbering_shuffles_rows_once(spark):
+    df = spark.range(0, 3000).select((F.col("id") * 7 % 3001).alias("k"), F.col("id").alias("other"))
+    numbered = with_row_numbers(df, ["k"], "n", partitions=4, leave_out=["k"])
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    # the written rows are shuffled only to count them per partition
+    assert plan.count("Exchange hashpartitioning(_mf_part") == 1
+    assert numbered.columns == ["other", "n"]
+    assert [r.other * 7 % 3001 for r in numbered.orderBy("n").collect()] == sorted(i * 7 % 3001 for i in range(3000))
+
+
 def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(7)
     values = [(int(g), float(v)) for g, v in zip(rng.integers(0, 3, 900), rng.normal(size=900))]
